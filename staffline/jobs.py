@@ -183,3 +183,213 @@ def interview_context(spark, feed_dir):
     return _interview_context(stored_tables(spark, feed_dir))
 
 
+# -- reports on the stored tables -------------------------------------------------------------
+
+def _report(name):
+    from staffline.plans import reports, skills
+
+    fn = getattr(reports, name, None) or getattr(skills, name)
+
+    def job(spark, feed_dir):
+        return fn(stored_tables(spark, feed_dir))
+
+    job.__name__ = name
+    job.__doc__ = fn.__doc__
+    return job
+
+
+recruiter_funnel = _report("recruiter_funnel")
+job_funnel = _report("job_funnel")
+company_hiring_summary = _report("company_hiring_summary")
+conversion_by_category_seniority = _report("conversion_by_category_seniority")
+days_to_interview = _report("days_to_interview")
+offer_vs_posted_range = _report("offer_vs_posted_range")
+pay_bands = _report("pay_bands")
+top_companies_by_applications = _report("top_companies_by_applications")
+applications_by_country = _report("applications_by_country")
+candidate_age_at_application = _report("candidate_age_at_application")
+service_revenue = _report("service_revenue")
+non_provider_services = _report("non_provider_services")
+recruiter_weekly_interviews = _report("recruiter_weekly_interviews")
+monthly_applications_by_category = _report("monthly_applications_by_category")
+sample_applications_per_job = _report("sample_applications_per_job")
+skill_supply = _report("skill_supply")
+skill_demand = _report("skill_demand")
+skill_gap = _report("skill_gap")
+approx_top_skills = _report("approx_top_skills")
+
+
+def offers_valid_on_date(spark, feed_dir, on: dt.date = REPORT_DATE):
+    from staffline.plans import reports
+
+    return reports.offers_valid_on_date(stored_tables(spark, feed_dir), on)
+
+
+def active_jobs_on_date(spark, feed_dir, on: dt.date = REPORT_DATE):
+    from staffline.plans import reports
+
+    return reports.active_jobs_on_date(stored_tables(spark, feed_dir), on)
+
+
+def match_candidates_to_jobs(spark, feed_dir, on: dt.date = REPORT_DATE):
+    from staffline.plans import skills
+
+    return skills.match_candidates_to_jobs(stored_tables(spark, feed_dir), on)
+
+
+# -- status history ---------------------------------------------------------------------------
+
+def latest_application_status(spark, feed_dir):
+    from staffline.plans import history
+
+    return history.latest_application_status(Feeds(spark, feed_dir), stored_tables(spark, feed_dir))
+
+
+def merge_application_status(spark, feed_dir):
+    """Rewrite a copy of the stored applications with each pair's latest status."""
+    from staffline.operators.materialize import materialize
+    from staffline.plans import history
+
+    wh = copy_of_stored(spark, feed_dir, LOAD_ORDER)
+    merged = materialize(history.merged_application_status(Feeds(spark, feed_dir), loads.warehouse_tables(wh)))
+    wh.replace("applications", merged)
+    return wh.read("applications")
+
+
+def application_status_history(spark, feed_dir):
+    from staffline.plans import history
+
+    return history.application_status_history(Feeds(spark, feed_dir), stored_tables(spark, feed_dir))
+
+
+def late_applications(spark, feed_dir):
+    from staffline.plans import history
+
+    return history.late_applications(Feeds(spark, feed_dir))
+
+
+def incremental_load_applications(spark, feed_dir, cut: dt.datetime = dt.datetime(2024, 1, 1)):
+    """Load applications in two batches split at ``cut`` by arrival time into one table."""
+    from pyspark.sql import functions as F
+
+    parents = stored_tables(spark, feed_dir)
+    target = warehouse(spark, feed_dir, "incremental", fresh=True)
+    feeds = Feeds(spark, feed_dir)
+    feed = feeds["application_feed"]
+    for batch in [feed.filter(F.col("received_at") < F.lit(cut)), feed.filter(F.col("received_at") >= F.lit(cut))]:
+        rows = loads.applications_rows(feeds, parents, feed=batch)
+        loads.load_table(target, "applications", rows, LOAD_DATE)
+    return target.read("applications")
+
+
+# -- feed quality -----------------------------------------------------------------------------
+
+def _feed_check(name):
+    from staffline.plans import quality
+
+    fn = getattr(quality, name)
+
+    def job(spark, feed_dir):
+        prepare(spark)
+        return fn(Feeds(spark, feed_dir))
+
+    job.__name__ = name
+    job.__doc__ = fn.__doc__
+    return job
+
+
+missing_required_values = _feed_check("missing_required_values")
+overlong_values = _feed_check("overlong_values")
+smallint_overflow_values = _feed_check("smallint_overflow_values")
+floor_violations = _feed_check("floor_violations")
+disallowed_seniority_values = _feed_check("disallowed_seniority_values")
+posting_period_violations = _feed_check("posting_period_violations")
+unparseable_dates = _feed_check("unparseable_dates")
+candidate_key_clashes = _feed_check("candidate_key_clashes")
+redelivered_rows = _feed_check("redelivered_rows")
+
+
+# -- audits -----------------------------------------------------------------------------------
+
+def stored_table_audit(spark, feed_dir):
+    from staffline.plans import audit
+
+    return audit.stored_table_audit(stored_tables(spark, feed_dir))
+
+
+def audit_record_ts(spark, feed_dir):
+    from staffline.plans import audit
+
+    return audit.audit_record_ts(stored_tables(spark, feed_dir))
+
+
+def add_record_ts_column(spark, feed_dir):
+    """Load without the audit column, add it with one date, then again with a later date."""
+    from staffline.plans import audit
+
+    wh = warehouse(spark, feed_dir, "record_ts", fresh=True)
+    loads.load_all(wh, Feeds(spark, feed_dir), None, DOMAIN)
+    audit.add_record_ts(wh, LOAD_DATE)
+    audit.add_record_ts(wh, LATER_LOAD_DATE)
+    return audit.record_ts_summary(loads.warehouse_tables(wh))
+
+
+def ambiguous_lookup_names(spark, feed_dir):
+    from staffline.plans import audit
+
+    return audit.ambiguous_lookup_names(stored_tables(spark, feed_dir))
+
+
+def unresolved_references(spark, feed_dir):
+    from staffline.plans import audit
+
+    return audit.unresolved_references(Feeds(spark, feed_dir), stored_tables(spark, feed_dir))
+
+
+def quarantine_applications(spark, feed_dir):
+    from staffline.plans import audit
+
+    return audit.quarantine_applications(Feeds(spark, feed_dir), stored_tables(spark, feed_dir))
+
+
+def rejection_summary(spark, feed_dir):
+    from staffline.plans import audit
+
+    return audit.rejection_summary(stored_warehouse(spark, feed_dir))
+
+
+# -- identities -------------------------------------------------------------------------------
+
+def candidate_identity_groups(spark, feed_dir):
+    from staffline.plans import identity
+
+    prepare(spark)
+    return identity.candidate_identity_groups(Feeds(spark, feed_dir))
+
+
+def recruiter_email_clashes(spark, feed_dir):
+    from staffline.plans import identity
+
+    return identity.recruiter_email_clashes(Feeds(spark, feed_dir), stored_tables(spark, feed_dir))
+
+
+def reposted_jobs(spark, feed_dir):
+    from staffline.plans import identity
+
+    return identity.reposted_jobs(Feeds(spark, feed_dir), stored_tables(spark, feed_dir))
+
+
+def latest_candidate_contacts(spark, feed_dir):
+    """Upsert the newest contacts into a copy of the stored candidates table."""
+    from staffline.plans import identity
+
+    wh = copy_of_stored(spark, feed_dir, LOAD_ORDER)
+    return identity.upsert_candidate_contacts(wh, Feeds(spark, feed_dir))
+
+
+def strict_load_code_values(spark, feed_dir):
+    from staffline.plans import identity
+
+    wh = warehouse(spark, feed_dir, "strict", fresh=True)
+    rows, _ = identity.strict_load_code_values(wh, Feeds(spark, feed_dir), LOAD_DATE)
+    return rows
