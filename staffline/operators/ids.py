@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staffline.operators.materialize import materialize
+from staffline.operators.materialize import checkpoint_partitioned
 
 ID_LIMITS = {"smallint": 32767, "int": 2147483647, "bigint": 9223372036854775807}
 
@@ -33,9 +33,21 @@ def assign_ids(
     partitions: int | None = None,
 ) -> DataFrame:
     """Number the rows ``after + 1, after + 2, ...`` in ``order_cols`` order (which must be unique)."""
+    return assign_ids_counted(df, order_cols, id_col, id_type, after, partitions)[0]
+
+
+def assign_ids_counted(
+    df: DataFrame,
+    order_cols: Sequence[str],
+    id_col: str,
+    id_type: str = "int",
+    after: int = 0,
+    partitions: int | None = None,
+) -> tuple[DataFrame, int]:
+    """:func:`assign_ids`, also returning the number of rows."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = materialize(
+    ranged = checkpoint_partitioned(
         df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols).withColumn("_part", F.spark_partition_id())
     )
     counts = dict(ranged.groupBy("_part").count().collect())
@@ -53,8 +65,9 @@ def assign_ids(
     local = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     numbered = ranged.withColumn("_pos", local)
     # The offsets table has one row per partition, so broadcasting it is bounded.
-    return (
+    out = (
         numbered.join(F.broadcast(offsets), "_part")
         .withColumn(id_col, (F.col("_base") + F.col("_pos") + 1).cast(id_type))
         .drop("_part", "_base", "_pos")
     )
+    return out, total

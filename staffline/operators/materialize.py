@@ -1,18 +1,36 @@
-"""Cutting lineage with reliable checkpoints in the cluster's shared checkpoint folder."""
+"""Cutting lineage with writes to the cluster's shared checkpoint folder.
+
+Two forms are used.  :func:`materialize` writes the rows once as Parquet under the
+checkpoint folder and reads them back: one job, columnar, with file statistics that
+adaptive execution can use.  :func:`checkpoint_partitioned` keeps Spark's own reliable
+checkpoint, which also preserves how rows are partitioned and ordered; the DataFrame is
+persisted first so the checkpoint does not compute the plan a second time.  Both survive
+the loss of the executors that computed them, unlike a cache.
+"""
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from staffline.session import checkpoint_root
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the shared checkpoint folder.
+    """Compute ``df`` once into the shared checkpoint folder and return a scan of the result."""
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/staffline-stages/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
 
-    Unlike a cache, a reliable checkpoint survives the loss of the executors that computed
-    it, and later plans read the saved rows instead of re-running (or re-sampling) the
-    lineage, so row sets and partition assignments stay fixed.
-    """
+def checkpoint_partitioned(df: DataFrame) -> DataFrame:
+    """A reliable checkpoint that keeps the partitioning and in-partition order of ``df``."""
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

@@ -32,48 +32,65 @@ def _key_text(cols) -> Column:
     return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in cols])
 
 
-def _violations(df: DataFrame, table: str, rule: str, key_cols) -> DataFrame:
-    return df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), _key_text(key_cols).alias("row_key"))
+def _all_present(cols) -> Column:
+    return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
 
 
-def _duplicates(df: DataFrame, table: str, rule: str, cols) -> DataFrame:
-    """Key values held by more than one row (NULL keys are left to the not-null rules)."""
-    present = df.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
-    dup = present.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-    return _violations(dup, table, rule, cols)
+def _row_rules(spec: TableSpec, df: DataFrame) -> DataFrame:
+    """Rules a single row can break (NULLs, lengths, checks), found in one scan of the table."""
+    pk = list(spec.primary_key)
+    rules = [F.when(~_all_present(pk), F.lit("primary_key_null"))]
+    rules += [F.when(F.col(c).isNull(), F.lit(f"not_null_{c}"))
+              for c in spec.column_names + ["record_ts"] if c not in spec.nullable and c in df.columns]
+    rules += [F.when(F.length(c) > n, F.lit(f"max_length_{c}")) for c, n in spec.limits.items()]
+    rules += [F.when(~F.expr(predicate), F.lit(rule)) for rule, predicate in spec.checks]
+    return df.select(F.lit(spec.name).alias("table_name"), F.explode(F.array_compact(F.array(*rules))).alias("rule"),
+                     _key_text(pk).alias("row_key"))
 
 
-def audit_table(spec: TableSpec, tables: Tables) -> list[DataFrame]:
-    """Violations of one table's declared rules."""
-    df = tables(spec.name)
+def _duplicate_keys(spec: TableSpec, df: DataFrame) -> DataFrame:
+    """Values of the primary key, unique keys and one-to-one columns held by several rows: one aggregation."""
     pk = list(spec.primary_key)
-    table = spec.name
-    nullable = set(spec.nullable)
-    out = [
-        _violations(df.filter(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in pk])), table, "primary_key_null", pk),
-        _duplicates(df, table, "primary_key_unique", pk),
-    ]
-    for key in spec.keys:
-        if list(key) != pk:
-            out.append(_duplicates(df, table, "unique_" + "_".join(key), key))
-    for c in spec.column_names + ["record_ts"]:
-        if c not in nullable and c in df.columns:
-            out.append(_violations(df.filter(F.col(c).isNull()), table, f"not_null_{c}", pk))
-    for c, n in spec.limits.items():
-        out.append(_violations(df.filter(F.length(c) > n), table, f"max_length_{c}", pk))
-    for rule, predicate in spec.checks:
-        out.append(_violations(df.filter(~F.expr(predicate)), table, rule, pk))
-    for c, parent, parent_col in spec.foreign_keys:
-        parents = tables(parent).select(F.col(parent_col).cast("long").alias("_p"))
-        orphans = df.filter(F.col(c).isNotNull()).join(parents, F.col(c).cast("long") == F.col("_p"), "left_anti")
-        out.append(_violations(orphans, table, f"foreign_key_{c}", pk))
-    for c in spec.one_to_one:
-        out.append(_duplicates(df, table, f"one_to_one_{c}", [c]))
+    groups = [("primary_key_unique", pk)]
+    groups += [("unique_" + "_".join(k), list(k)) for k in spec.keys if list(k) != pk]
+    groups += [(f"one_to_one_{c}", [c]) for c in spec.one_to_one]
+    keyed = F.array_compact(F.array(*[
+        F.when(_all_present(cols), F.struct(F.lit(rule).alias("rule"), _key_text(cols).alias("row_key")))
+        for rule, cols in groups
+    ]))
+    exploded = df.select(F.explode(keyed).alias("_k")).select("_k.rule", "_k.row_key")
+    return exploded.groupBy("rule", "row_key").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(
+        F.lit(spec.name).alias("table_name"), "rule", "row_key")
+
+
+def _orphans(tables: Tables) -> list[DataFrame]:
+    """Foreign-key values missing from their parent: one anti-join per parent table."""
+    by_parent: dict[str, list[DataFrame]] = {}
+    for name in LOAD_ORDER:
+        spec = SPECS[name]
+        for c, parent, parent_col in spec.foreign_keys:
+            child = tables(name).filter(F.col(c).isNotNull()).select(
+                F.lit(name).alias("table_name"), F.lit(f"foreign_key_{c}").alias("rule"),
+                _key_text(spec.primary_key).alias("row_key"), F.col(c).cast("long").alias("_v"))
+            by_parent.setdefault(f"{parent}.{parent_col}", []).append(child)
+    out = []
+    for ref, children in by_parent.items():
+        parent, parent_col = ref.split(".")
+        keys = tables(parent).select(F.col(parent_col).cast("long").alias("_v"))
+        out.append(_union(children).join(keys, "_v", "left_anti").select(*VIOLATION_COLUMNS))
     return out
 
 
+def audit_table(spec: TableSpec, tables: Tables) -> list[DataFrame]:
+    """Violations of one table's own rules (foreign keys are checked across tables)."""
+    df = tables(spec.name)
+    return [_row_rules(spec, df), _duplicate_keys(spec, df)]
+
+
 def stored_table_audit(tables: Tables) -> DataFrame:
-    return _union([part for name in LOAD_ORDER for part in audit_table(SPECS[name], tables)])
+    """Every violation of the declared rules across the sixteen tables; empty after a correct load."""
+    parts = [part for name in LOAD_ORDER for part in audit_table(SPECS[name], tables)]
+    return _union(parts + _orphans(tables))
 
 
 def audit_record_ts(tables: Tables) -> DataFrame:
@@ -107,16 +124,18 @@ def record_ts_summary(tables: Tables) -> DataFrame:
     ])
 
 
-LOOKUP_NAMES = {
-    "country": F.upper(F.col("country")),
-    "city": F.upper(F.col("city")),
-    "companies": F.upper(F.col("company_name")),
-    "seniority_level": F.upper(F.col("seniority_level")),
-    "job_category": F.upper(F.col("job_category_name")),
-    "application_status": F.upper(F.col("status_name")),
-    "recruiters": person_key("first_name", "last_name"),
-    "candidates": stored_person_birth_key("first_name", "last_name", "birth_date"),
-}
+def lookup_names() -> dict[str, Column]:
+    """The upper-cased name each table is looked up by."""
+    return {
+        "country": F.upper(F.col("country")),
+        "city": F.upper(F.col("city")),
+        "companies": F.upper(F.col("company_name")),
+        "seniority_level": F.upper(F.col("seniority_level")),
+        "job_category": F.upper(F.col("job_category_name")),
+        "application_status": F.upper(F.col("status_name")),
+        "recruiters": person_key("first_name", "last_name"),
+        "candidates": stored_person_birth_key("first_name", "last_name", "birth_date"),
+    }
 
 
 def ambiguous_lookup_names(tables: Tables) -> DataFrame:
@@ -124,7 +143,7 @@ def ambiguous_lookup_names(tables: Tables) -> DataFrame:
     return _union([
         tables(t).select(F.lit(t).alias("table_name"), name.alias("name_upper"))
         .groupBy("table_name", "name_upper").agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
-        for t, name in LOOKUP_NAMES.items()
+        for t, name in lookup_names().items()
     ])
 
 
@@ -172,10 +191,6 @@ def quarantine_applications(feeds: Feeds, tables: Tables) -> DataFrame:
 
 def rejection_summary(wh: Warehouse) -> DataFrame:
     """Rejected feed rows per target table and broken rule, from the loads' quarantine."""
-    parts = []
-    for name in LOAD_ORDER:
-        qname = name + loads.QUARANTINE_SUFFIX
-        if wh.exists(qname):
-            parts.append(wh.read(qname))
-    rejected = _union(parts).select("table_name", "feed_row_id", F.explode("reasons").alias("rule"))
-    return rejected.groupBy("table_name", "rule").agg(F.countDistinct("feed_row_id").alias("rows"))
+    rejected = _union([loads.quarantined(wh, name) for name in LOAD_ORDER])
+    exploded = rejected.select("table_name", "feed_row_id", F.explode("reasons").alias("rule"))
+    return exploded.groupBy("table_name", "rule").agg(F.countDistinct("feed_row_id").alias("rows"))

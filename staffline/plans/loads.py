@@ -31,7 +31,7 @@ from staffline.functions.text import (
     strict_date,
 )
 from staffline.operators.conflicts import skip_conflicts
-from staffline.operators.ids import assign_ids
+from staffline.operators.ids import assign_ids_counted
 from staffline.operators.lookups import chain_status, lookup
 from staffline.operators.materialize import materialize
 from staffline.operators.rules import REASONS, holds, real_date, reasons, required, resolved, within_limit
@@ -304,6 +304,23 @@ ROW_BUILDERS: dict[str, Callable[..., DataFrame]] = {
 }
 assert list(ROW_BUILDERS) == LOAD_ORDER
 
+_CONTEXT_PARENTS = ("applications", "jobs", "recruiters", "companies", "seniority_level", "candidates")
+
+# The stored tables each load reads (its lookups and match contexts).
+DEPENDS_ON: dict[str, tuple[str, ...]] = {
+    "recruiters": (), "additional_services": (), "country": (), "companies": (), "seniority_level": (),
+    "job_category": (), "application_status": (),
+    "city": ("country",),
+    "candidates": ("city",),
+    "candidate_details": ("candidates",),
+    "candidate_service_recruiter": ("additional_services", "recruiters", "candidates"),
+    "jobs": ("companies", "recruiters", "job_category", "seniority_level", "city"),
+    "job_details": ("companies", "seniority_level", "jobs"),
+    "applications": ("candidates", "companies", "seniority_level", "jobs", "application_status"),
+    "interviews": _CONTEXT_PARENTS,
+    "offers": ("interviews",) + _CONTEXT_PARENTS,
+}
+
 
 # -- the shared load steps ---------------------------------------------------------------
 
@@ -332,8 +349,7 @@ def new_rows(spec: TableSpec, rows: DataFrame, stored: DataFrame | None, load_da
     ok, _ = accepted_and_rejected(rows)
     kept = skip_conflicts(ok, stored, spec.keys, order)
     if spec.id_col:
-        kept = assign_ids(kept, order, spec.id_col, spec.id_type(), after)
-        count = None
+        kept, count = assign_ids_counted(kept, order, spec.id_col, spec.id_type(), after)
     else:
         kept = materialize(kept)
         count = None
@@ -361,15 +377,20 @@ def load_table(
     spec = SPECS[table]
     schema = spec.schema(with_record_ts=load_date is not None)
     wh.create(table, schema)
-    stored = wh.read(table)
-    after = max_id(stored, spec.id_col) if spec.id_col else 0
+    has_rows = bool(wh.batches(table))
+    stored = wh.read(table) if has_rows else None
+    after = max_id(stored, spec.id_col) if spec.id_col and has_rows else 0
+    # The candidate rows feed both the kept rows and the quarantine; their lookups are
+    # computed once, staged in the warehouse, and the quarantine reads the rejected ones.
+    if quarantine:
+        qname = table + QUARANTINE_SUFFIX
+        wh.create(qname, rows.schema)
+        rows = wh.spark.read.schema(rows.schema).parquet(wh.append(qname, rows))
+    else:
+        rows = materialize(rows)
     kept, count = new_rows(spec, rows, stored, load_date, after)
     _, bad = accepted_and_rejected(rows)
     rejected = bad.select(F.lit(table).alias("table_name"), "feed_row_id", F.col(REASONS).alias("reasons")).distinct()
-    if quarantine:
-        qname = table + QUARANTINE_SUFFIX
-        wh.create(qname, QUARANTINE_SCHEMA)
-        wh.append(qname, rejected.withColumn("load_date", F.lit(load_date)))
     if count:
         batch = wh.append(table, kept)
         kept_back = wh.spark.read.schema(schema).parquet(batch)
@@ -378,16 +399,14 @@ def load_table(
     return LoadResult(table, kept_back, rejected, count)
 
 
-def _quarantine_schema():
-    from pyspark.sql import types as T
-
-    return T.StructType([
-        T.StructField("table_name", T.StringType()), T.StructField("feed_row_id", T.LongType()),
-        T.StructField("reasons", T.ArrayType(T.StringType())), T.StructField("load_date", T.DateType()),
-    ])
-
-
-QUARANTINE_SCHEMA = _quarantine_schema()
+def quarantined(wh: Warehouse, table: str) -> DataFrame:
+    """Rejected rows of every load of ``table`` into ``wh``: delivery id and broken rules."""
+    qname = table + QUARANTINE_SUFFIX
+    if not wh.exists(qname):
+        return wh.spark.createDataFrame([], "table_name string, feed_row_id bigint, reasons array<string>")
+    staged = wh.read(qname)
+    return staged.filter(F.size(REASONS) > 0).select(
+        F.lit(table).alias("table_name"), "feed_row_id", F.col(REASONS).alias("reasons")).distinct()
 
 
 def warehouse_tables(wh: Warehouse) -> Tables:
@@ -401,25 +420,47 @@ def load_all(
     domain: str = DEFAULT_DOMAIN,
     run: str | None = None,
     stop_after: str | None = None,
+    workers: int = 4,
 ) -> dict[str, int]:
-    """Load all sixteen tables, parents first; returns rows inserted per table.
-
-    With ``run`` set, each finished table is recorded under that run name, and a restart
-    with the same name skips the tables already finished.  A table interrupted during its
-    write left only an invisible batch, so loading it again yields exactly the rows an
-    uninterrupted run would have stored, with the same ids.
+    """Load all sixteen tables, each after the tables it reads; returns rows inserted per table.
+
+    Tables whose parents are all written load concurrently (Spark runs jobs from several
+    threads side by side); a table never starts before its parents are complete.  With
+    ``run`` set, each finished table is recorded under that run name, and a restart with
+    the same name skips the finished tables.  A table interrupted during its write left
+    only an invisible batch, so loading it again stores exactly the rows, and ids, of an
+    uninterrupted run.  ``stop_after`` loads sequentially up to that table and stops.
     """
     tables = warehouse_tables(wh)
     inserted: dict[str, int] = {}
-    for table in LOAD_ORDER:
+
+    def one(table: str) -> int:
         if run and wh.step_done(run, table):
-            inserted[table] = int(wh.step_note(run, table) or 0)
-            continue
+            return int(wh.step_note(run, table) or 0)
         rows = ROW_BUILDERS[table](feeds, tables, domain=domain)
         result = load_table(wh, table, rows, load_date)
-        inserted[table] = result.rows_inserted
         if run:
             wh.finish_step(run, table, str(result.rows_inserted))
-        if stop_after == table:
-            break
-    return inserted
+        return result.rows_inserted
+
+    if stop_after is not None or workers <= 1:
+        for table in LOAD_ORDER:
+            inserted[table] = one(table)
+            if stop_after == table:
+                break
+        return inserted
+
+    from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+
+    pending = list(LOAD_ORDER)
+    running = {}
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        while pending or running:
+            ready = [t for t in pending if all(p in inserted for p in DEPENDS_ON[t])]
+            for t in ready:
+                pending.remove(t)
+                running[pool.submit(one, t)] = t
+            done, _ = wait(list(running), return_when=FIRST_COMPLETED)
+            for fut in done:
+                inserted[running.pop(fut)] = fut.result()
+    return {t: inserted[t] for t in LOAD_ORDER}
