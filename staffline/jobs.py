@@ -393,3 +393,31 @@ def strict_load_code_values(spark, feed_dir):
     wh = warehouse(spark, feed_dir, "strict", fresh=True)
     rows, _ = identity.strict_load_code_values(wh, Feeds(spark, feed_dir), LOAD_DATE)
     return rows
+
+
+# -- streams ----------------------------------------------------------------------------------
+
+def stream_dedup_application_events(spark, feed_dir):
+    from staffline.streaming import applications as streams
+
+    return streams.dedup_application_events(spark, feed_dir, warehouse(spark, feed_dir, "stream", fresh=True))
+
+
+def stream_daily_applications_per_job(spark, feed_dir):
+    from staffline.streaming import applications as streams
+
+    return streams.daily_applications_per_job(spark, feed_dir, warehouse(spark, feed_dir, "stream", fresh=True))
+
+
+def stream_load_applications(spark, feed_dir):
+    from staffline.streaming import applications as streams
+
+    parents = stored_tables(spark, feed_dir)
+    target = warehouse(spark, feed_dir, "stream", fresh=True)
+    return streams.load_applications_stream(spark, feed_dir, parents, target, LOAD_DATE)
+
+
+def stream_offer_after_interview(spark, feed_dir):
+    from staffline.streaming import applications as streams
+
+    return streams.offers_after_interviews(spark, feed_dir, warehouse(spark, feed_dir, "stream", fresh=True))
