@@ -421,3 +421,25 @@ def stream_offer_after_interview(spark, feed_dir):
     from staffline.streaming import applications as streams
 
     return streams.offers_after_interviews(spark, feed_dir, warehouse(spark, feed_dir, "stream", fresh=True))
+
+
+# -- estimates and learned scores -------------------------------------------------------------
+
+def _learning(name):
+    from staffline.plans import learning
+
+    fn = getattr(learning, name)
+
+    def job(spark, feed_dir):
+        return fn(stored_tables(spark, feed_dir))
+
+    job.__name__ = name
+    job.__doc__ = fn.__doc__
+    return job
+
+
+approx_distinct_applicants_per_company = _learning("approx_distinct_applicants_per_company")
+approx_days_to_interview_quantiles = _learning("approx_days_to_interview_quantiles")
+predict_offer_after_interview = _learning("predict_offer_after_interview")
+predict_final_compensation = _learning("predict_final_compensation")
+cluster_job_postings = _learning("cluster_job_postings")
