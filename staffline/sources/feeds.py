@@ -90,12 +90,14 @@ def read_feed(spark: SparkSession, feed_dir: str, name: str, check: bool = True)
 
 
 def deliveries(feed: DataFrame) -> DataFrame:
-    """One row per delivery id: copies of a message repeat the whole row, so any copy will do.
+    """One row per delivery id.
 
-    This is a hash aggregation on a unique-ish id with map-side combining, so it neither
-    skews nor moves more than one row per id and map task.
+    A copy of a message repeats the whole row, delivery id included, so removing equal
+    rows removes exactly the copies.  Grouping by the whole row plans as a hash
+    aggregation (keeping the first copy per id would need a sort-based one), and it is
+    keyed by the unique delivery, so it never skews.
     """
-    return feed.dropDuplicates(["feed_row_id"])
+    return feed.distinct()
 
 
 class Feeds:
