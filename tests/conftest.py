@@ -20,3 +20,32 @@ def spark():
 def data_dir():
     """The folder holding sf0.001, sf0.01 and sf0.1 (and the odd-rows copy beside them)."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def small_dir(data_dir):
+    return os.path.join(data_dir, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def stored(spark, small_dir):
+    """The sf0.001 feeds loaded once: a function from table name to stored DataFrame."""
+    import datetime as dt
+    import uuid
+
+    from staffline.plans import loads
+    from staffline.session import checkpoint_root
+    from staffline.sources.feeds import Feeds
+    from staffline.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, f"{checkpoint_root(spark)}/tests-stored/{uuid.uuid4().hex}")
+    loads.load_all(wh, Feeds(spark, small_dir), dt.date(2025, 7, 1))
+    return loads.warehouse_tables(wh)
+
+
+@pytest.fixture(scope="session")
+def model(small_dir):
+    """The same load done row by row in Python: table name to list of row dicts."""
+    import sequential_model
+
+    return sequential_model.load_all(small_dir)
