@@ -217,6 +217,8 @@ skill_supply = _report("skill_supply")
 skill_demand = _report("skill_demand")
 skill_gap = _report("skill_gap")
 approx_top_skills = _report("approx_top_skills")
+candidate_pipeline = _report("candidate_pipeline")
+job_fill_status = _report("job_fill_status")
 
 
 def offers_valid_on_date(spark, feed_dir, on: dt.date = REPORT_DATE):

@@ -285,3 +285,35 @@ def sample_applications_per_job(tables: Tables, k: int = 100, seed: int = 7, buc
     keyed = apps.withColumn("_r", F.xxhash64(F.col("application_id"), F.lit(seed)))
     sample = top_k_per_group(keyed, ["job_id"], [F.asc("_r"), F.asc("application_id")], k, "application_id", buckets)
     return sample.select("application_id", "job_id", "candidate_id", "application_status")
+
+
+def candidate_pipeline(tables: Tables) -> DataFrame:
+    """Per stored candidate: applications, interviews and offers, and the furthest stage reached."""
+    apps = _count(tables("applications"), ["candidate_id"], "applications")
+    ints = _count(interviews_with_job(tables), ["candidate_id"], "interviews")
+    offers = _count(offers_with_job(tables), ["candidate_id"], "offers")
+    out = (
+        tables("candidates").select("candidate_id").join(apps, "candidate_id", "left")
+        .join(ints, "candidate_id", "left").join(offers, "candidate_id", "left")
+        .na.fill(0, ["applications", "interviews", "offers"])
+    )
+    stage = (
+        F.when(F.col("offers") > 0, F.lit("offered")).when(F.col("interviews") > 0, F.lit("interviewed"))
+        .when(F.col("applications") > 0, F.lit("applied")).otherwise(F.lit("registered"))
+    )
+    return out.select("candidate_id", *[F.col(c).cast("bigint").alias(c) for c in ["applications", "interviews", "offers"]],
+                      stage.alias("stage"))
+
+
+def job_fill_status(tables: Tables) -> DataFrame:
+    """Per stored job: whether an offer followed an interview held while the job was open."""
+    jobs = tables("jobs").select("job_id", "valid_from", "valid_till")
+    offered = (
+        offers_with_job(tables).select("offer_id", "job_id", "interview_date").join(jobs, "job_id")
+        .filter((F.col("interview_date") >= F.col("valid_from")) & (F.col("interview_date") <= F.col("valid_till")))
+        .groupBy("job_id").agg(F.count(F.lit(1)).alias("offers_in_period"),
+                               F.min("interview_date").alias("first_offer_interview"))
+    )
+    out = jobs.join(offered, "job_id", "left").na.fill(0, ["offers_in_period"])
+    return out.select("job_id", "valid_from", "valid_till", F.col("offers_in_period").cast("bigint"),
+                      "first_offer_interview", (F.col("offers_in_period") > 0).alias("filled"))

@@ -162,3 +162,26 @@ def test_skills_and_matching(stored, model):
             expected.add((j["job_id"], rank, cid, -s))
     got = as_set(skills.match_candidates_to_jobs(stored, D2, k=10), ["job_id", "rank", "candidate_id", "score"])
     assert got == expected
+
+
+def test_candidate_pipeline_and_job_fill(stored, model):
+    apps = collections.Counter(a["candidate_id"] for a in model["applications"])
+    app = by(model["applications"], "application_id")
+    ints = collections.Counter(app[i["application_id"]]["candidate_id"] for i in model["interviews"])
+    inter = by(model["interviews"], "interview_id")
+    offers = collections.Counter(app[inter[o["interview_id"]]["application_id"]]["candidate_id"] for o in model["offers"])
+    got = {r.candidate_id: (r.applications, r.interviews, r.offers, r.stage)
+           for r in reports.candidate_pipeline(stored).collect()}
+    for c in model["candidates"]:
+        cid = c["candidate_id"]
+        stage = ("offered" if offers[cid] else "interviewed" if ints[cid] else "applied" if apps[cid] else "registered")
+        assert got[cid] == (apps[cid], ints[cid], offers[cid], stage)
+    jobs = by(model["jobs"], "job_id")
+    filled = collections.Counter()
+    for o in model["offers"]:
+        i = inter[o["interview_id"]]
+        j = jobs[app[i["application_id"]]["job_id"]]
+        if j["valid_from"] <= i["interview_date"] <= j["valid_till"]:
+            filled[j["job_id"]] += 1
+    got = {r.job_id: (r.offers_in_period, r.filled) for r in reports.job_fill_status(stored).collect()}
+    assert got == {j: (filled[j], filled[j] > 0) for j in jobs}
