@@ -445,3 +445,9 @@ approx_days_to_interview_quantiles = _learning("approx_days_to_interview_quantil
 predict_offer_after_interview = _learning("predict_offer_after_interview")
 predict_final_compensation = _learning("predict_final_compensation")
 cluster_job_postings = _learning("cluster_job_postings")
+
+
+def learned_candidate_job_ranking(spark, feed_dir, on: dt.date = REPORT_DATE):
+    from staffline.plans import learning
+
+    return learning.learned_candidate_job_ranking(stored_tables(spark, feed_dir), on)

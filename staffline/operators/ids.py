@@ -3,7 +3,7 @@
 The rows are range-partitioned on their order and sorted within each partition, then
 checkpointed so that the partition assignment is fixed.  Per-partition row counts (one
 number per partition, a bounded list) give each partition its starting offset, and each
-row adds its position inside the partition.  The only data that reaches the driver is
+row adds its position inside the partition.  The only data that reaches the Spark driver is
 that list of counts.
 """
 

@@ -1,7 +1,7 @@
 """Estimates and learned scores over the stored tables, with Spark's built-in sketches and Spark ML.
 
 Training always splits by time: models learn from the earliest 80% of interviews (by
-interview date) and are judged on the rest, as they would be used on new data.
+interview date) and are evaluated on the rest, as they would be used on new data.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ def approx_days_to_interview_quantiles(tables: Tables, accuracy: int = 10_000) -
 
 
 def _time_cutoff(df: DataFrame, date_col: str) -> object:
-    """The interview date below which the earliest share of rows falls (one number to the driver)."""
+    """The interview date below which the earliest share of rows falls (a single number returned to the Spark driver)."""
     return df.select(F.percentile_approx(date_col, TRAIN_SHARE, 10_000).alias("c")).first()["c"]
 
 
@@ -136,3 +136,71 @@ def cluster_job_postings(tables: Tables, k: int = 8, seed: int = 11) -> DataFram
     ])
     model = pipeline.fit(text)
     return model.transform(text).select("job_id", F.col("cluster").cast("int").alias("cluster"))
+
+
+def _pair_features(pairs: DataFrame, tables: Tables, on_col: str) -> DataFrame:
+    """Features of (candidate, job) pairs: term overlap, profile facts, age and job attributes.
+
+    Pairs carry ``candidate_id``, ``job_id`` and a date column ``on_col``.  Profiles and
+    requirement lists are joined as arrays, one row per candidate and per job, so the
+    overlap is a per-row array intersection rather than a term-level join.
+    """
+    from staffline.functions.terms import term_array
+    from staffline.plans.reports import completed_years
+
+    profiles = tables("candidate_details").select(
+        "candidate_id", term_array("skills").alias("skills"), F.col("experience").isNotNull().cast("double").alias(
+            "has_experience"))
+    people = tables("candidates").select("candidate_id", "birth_date", F.col("city_id").alias("candidate_city"))
+    reqs = tables("job_details").select("job_id", term_array("requirements").alias("reqs"))
+    jobs = tables("jobs").select("job_id", "city_id", F.col("job_category_id").cast("string").alias("category"),
+                                 F.col("job_seniority_id").cast("string").alias("seniority"))
+    out = (
+        pairs.join(profiles, "candidate_id", "left").join(people, "candidate_id", "left")
+        .join(reqs, "job_id", "left").join(jobs, "job_id", "left")
+    )
+    overlap = F.size(F.array_intersect(F.coalesce("skills", F.array()), F.coalesce("reqs", F.array())))
+    return out.select(
+        "*",
+        overlap.cast("double").alias("overlap"),
+        (overlap / F.greatest(F.size(F.coalesce("reqs", F.array())), F.lit(1))).cast("double").alias("coverage"),
+        F.size(F.coalesce("skills", F.array())).cast("double").alias("n_skills"),
+        F.coalesce("has_experience", F.lit(0.0)).alias("experience"),
+        F.coalesce(completed_years(F.col("birth_date"), F.col(on_col)), F.lit(0)).cast("double").alias("age"),
+        (F.col("candidate_city") == F.col("city_id")).cast("double").alias("same_city"),
+    )
+
+
+def learned_candidate_job_ranking(tables: Tables, on, k: int = 10, shortlist: int = 50) -> DataFrame:
+    """Rank candidates for each job open on ``on`` by a learned chance of reaching an offer.
+
+    The model (logistic regression) learns from past applications, labelled by whether an
+    offer followed, trained on the earliest 80% by application date.  Candidates for an
+    open job are first shortlisted exactly as the skill matching does (the ``shortlist``
+    best by shared terms, in the job's city), so scoring never forms all candidate-job
+    pairs of a city; the shortlist is then re-ranked by the model.
+    """
+    from staffline.plans.skills import match_candidates_to_jobs
+
+    apps = tables("applications").select("application_id", "candidate_id", "job_id",
+                                         F.to_date("application_date").alias("on_date"))
+    offered = offers_with_job(tables).select("application_id").distinct().withColumn("label", F.lit(1.0))
+    history = _pair_features(apps.join(offered, "application_id", "left").na.fill(0.0, ["label"]), tables, "on_date")
+    cutoff = _time_cutoff(history, "on_date")
+    numeric = ["overlap", "coverage", "n_skills", "experience", "age", "same_city"]
+    cats = ["category", "seniority"]
+    pipeline = Pipeline(stages=[
+        *_categorical(cats),
+        VectorAssembler(inputCols=numeric + [f"{c}_oh" for c in cats], outputCol="features", handleInvalid="keep"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+    ])
+    model = pipeline.fit(history.filter(F.col("on_date") <= F.lit(cutoff)))
+    candidates = match_candidates_to_jobs(tables, on, k=shortlist).select(
+        "job_id", "candidate_id", F.lit(on).alias("on_date"))
+    scored = model.transform(_pair_features(candidates, tables, "on_date")).select(
+        "job_id", "candidate_id", vector_to_array("probability")[1].alias("offer_probability"))
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("job_id").orderBy(F.desc("offer_probability"), F.asc("candidate_id"))
+    return scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
+        "job_id", F.col("rank").cast("int"), "candidate_id", "offer_probability")

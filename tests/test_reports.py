@@ -185,3 +185,20 @@ def test_candidate_pipeline_and_job_fill(stored, model):
             filled[j["job_id"]] += 1
     got = {r.job_id: (r.offers_in_period, r.filled) for r in reports.job_fill_status(stored).collect()}
     assert got == {j: (filled[j], filled[j] > 0) for j in jobs}
+
+
+def test_learned_ranking_reranks_skill_matches(stored):
+    from staffline.plans import learning
+
+    ranked = learning.learned_candidate_job_ranking(stored, D2, k=5, shortlist=20).collect()
+    shortlist = {(r.job_id, r.candidate_id) for r in skills.match_candidates_to_jobs(stored, D2, k=20).collect()}
+    assert ranked
+    assert {(r.job_id, r.candidate_id) for r in ranked} <= shortlist
+    per_job = collections.defaultdict(list)
+    for r in ranked:
+        per_job[r.job_id].append((r["rank"], r.offer_probability))
+    for rows in per_job.values():
+        rows.sort()
+        assert [r for r, _ in rows] == list(range(1, len(rows) + 1)) and len(rows) <= 5
+        probs = [p for _, p in rows]
+        assert probs == sorted(probs, reverse=True) and all(0 <= p <= 1 for p in probs)
