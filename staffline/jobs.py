@@ -148,9 +148,14 @@ def _counts_frame(spark: SparkSession, counts: dict[str, int], column: str = "ro
 
 
 def load_all_tables(spark, feed_dir, load_date: dt.date = LOAD_DATE):
-    """Load all sixteen tables into a fresh warehouse; one row per table with rows inserted."""
-    wh = warehouse(spark, feed_dir, "load_all", fresh=True)
-    counts = loads.load_all(wh, Feeds(spark, feed_dir), load_date, DOMAIN, run="load")
+    """Load all sixteen tables; one row per table with the rows its load inserted.
+
+    The load goes to the session's stored warehouse for this feed folder, starting from
+    empty tables, and is recorded table by table; the reports read the same tables, and a
+    second call (or a restart after a failure) finishes or reuses that recorded run.
+    """
+    wh = warehouse(spark, feed_dir, f"stored|{load_date}|{DOMAIN}")
+    counts = loads.load_all(wh, Feeds(spark, feed_dir), load_date, DOMAIN, run=f"load-{load_date.isoformat()}")
     return _counts_frame(spark, counts)
 
 
