@@ -2,7 +2,9 @@
 
 Each check reads only the columns it needs, so Parquet pruning keeps scans narrow, and
 reports one row per finding.  Findings are per delivery id: a message delivered twice
-is one finding.
+is one finding.  Copies repeat the whole row and so give equal findings; the checks
+therefore run on the raw feed and remove repeats from the few, narrow finding rows,
+instead of shuffling every feed row (long texts included) to drop copies first.
 """
 
 from __future__ import annotations
@@ -53,9 +55,9 @@ def missing_required_values(feeds: Feeds) -> DataFrame:
         # One pass per feed: an array of the NULL column names, exploded.
         nulls = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols]))
         parts.append(
-            feeds[table].select(F.lit(table).alias("table_name"), "feed_row_id",
-                                F.explode(nulls).alias("column_name")))
-    return _union(parts)
+            feeds.raw(table).select(F.lit(table).alias("table_name"), "feed_row_id",
+                                    F.explode(nulls).alias("column_name")))
+    return _union(parts).distinct()
 
 
 def overlong_values(feeds: Feeds) -> DataFrame:
@@ -66,25 +68,25 @@ def overlong_values(feeds: Feeds) -> DataFrame:
             F.when(over_limit(c, n), F.struct(F.lit(c).alias("column_name"), F.length(c).alias("length")))
             for c, n in limits.items()
         ]))
-        parts.append(feeds[table].select(F.lit(table).alias("table_name"), "feed_row_id",
-                                         F.explode(found).alias("_f")))
-    codes = feeds["code_values"]
+        parts.append(feeds.raw(table).select(F.lit(table).alias("table_name"), "feed_row_id",
+                                             F.explode(found).alias("_f")))
+    codes = feeds.raw("code_values")
     limit = F.coalesce(*[F.when(F.col("code_type") == t, F.lit(n)) for t, n in CODE_VALUE_LIMITS.items()])
     parts.append(
         codes.filter(limit.isNotNull() & (F.length(F.rtrim("code_value")) > limit))
         .select(F.lit("code_values").alias("table_name"), "feed_row_id",
                 F.struct(F.lit("code_value").alias("column_name"), F.length("code_value").alias("length")).alias("_f")))
     return _union(parts).select("table_name", "feed_row_id", "_f.column_name",
-                                F.col("_f.length").cast("int").alias("length"))
+                                F.col("_f.length").cast("int").alias("length")).distinct()
 
 
 def _int_findings(feeds: Feeds, checks: list[tuple[str, str, object]]) -> DataFrame:
     parts = []
     for table, column, bad in checks:
-        parts.append(feeds[table].filter(bad).select(
+        parts.append(feeds.raw(table).filter(bad).select(
             F.lit(table).alias("table_name"), "feed_row_id", F.lit(column).alias("column_name"),
             F.col(column).cast("int").alias("value")))
-    return _union(parts)
+    return _union(parts).distinct()
 
 
 def smallint_overflow_values(feeds: Feeds) -> DataFrame:
@@ -102,21 +104,21 @@ def floor_violations(feeds: Feeds) -> DataFrame:
 
 
 def disallowed_seniority_values(feeds: Feeds) -> DataFrame:
-    codes = feeds.code_values("seniority_level")
+    codes = feeds.raw("code_values").filter(F.col("code_type") == F.lit("seniority_level"))
     return codes.filter(F.col("code_value").isNotNull() & ~F.col("code_value").isin(*ALLOWED_SENIORITY)).select(
-        "feed_row_id", "code_value")
+        "feed_row_id", "code_value").distinct()
 
 
 def posting_period_violations(feeds: Feeds) -> DataFrame:
     """Postings with real dates that start on or before 2000-01-01 or do not end after they start."""
-    posts = feeds["job_postings"].select(
+    posts = feeds.raw("job_postings").select(
         "feed_row_id", strict_date("valid_from").alias("valid_from"), strict_date("valid_till").alias("valid_till")
     ).filter(F.col("valid_from").isNotNull() & F.col("valid_till").isNotNull())
     rules = F.array_compact(F.array(
         F.when(F.col("valid_from") <= F.lit("2000-01-01").cast("date"), F.lit("starts_too_early")),
         F.when(F.col("valid_till") <= F.col("valid_from"), F.lit("ends_not_after_start")),
     ))
-    return posts.select("feed_row_id", F.explode(rules).alias("rule"), "valid_from", "valid_till")
+    return posts.select("feed_row_id", F.explode(rules).alias("rule"), "valid_from", "valid_till").distinct()
 
 
 def unparseable_dates(feeds: Feeds) -> DataFrame:
@@ -125,13 +127,14 @@ def unparseable_dates(feeds: Feeds) -> DataFrame:
         found = F.array_compact(F.array(*[
             F.when(bad_date(c), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))) for c in cols
         ]))
-        parts.append(feeds[table].select(F.lit(table).alias("table_name"), "feed_row_id", F.explode(found).alias("_f")))
-    return _union(parts).select("table_name", "feed_row_id", "_f.column_name", "_f.value")
+        parts.append(feeds.raw(table).select(F.lit(table).alias("table_name"), "feed_row_id",
+                                             F.explode(found).alias("_f")))
+    return _union(parts).select("table_name", "feed_row_id", "_f.column_name", "_f.value").distinct()
 
 
 def candidate_key_clashes(feeds: Feeds) -> DataFrame:
     """Phone, e-mail and name-with-birth-date values that several registrations share."""
-    f = feeds["candidate_feed"]
+    f = feeds.raw("candidate_feed")
     keys = F.array_compact(F.array(
         F.when(F.col("phone").isNotNull(), F.struct(F.lit("phone").alias("key_name"),
                                                    F.rtrim("phone").alias("key_value"))),
@@ -141,7 +144,8 @@ def candidate_key_clashes(feeds: Feeds) -> DataFrame:
                F.struct(F.lit("name_birth").alias("key_name"),
                         F.concat_ws("|", "first_name", "last_name", "birth_date").alias("key_value"))),
     ))
-    exploded = f.select(F.explode(keys).alias("_k")).select("_k.key_name", "_k.key_value")
+    exploded = f.select("feed_row_id", F.explode(keys).alias("_k")).select(
+        "feed_row_id", "_k.key_name", "_k.key_value").distinct()
     return exploded.groupBy("key_name", "key_value").agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
 
 
