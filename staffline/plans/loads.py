@@ -31,6 +31,7 @@ from staffline.functions.text import (
     strict_date,
 )
 from staffline.operators.conflicts import skip_conflicts
+from staffline.operators.defaults import with_defaults
 from staffline.operators.ids import assign_ids_counted
 from staffline.operators.lookups import chain_status, lookup
 from staffline.operators.materialize import materialize
@@ -252,8 +253,13 @@ def application_lookups(feed: DataFrame, tables: Tables) -> DataFrame:
                   "application_status_id", "status")
 
 
-def applications_rows(feeds: Feeds, tables: Tables, feed: DataFrame | None = None, **_) -> DataFrame:
-    f = application_lookups(feeds["application_feed"] if feed is None else feed, tables)
+def applications_rows(feeds: Feeds, tables: Tables, feed: DataFrame | None = None,
+                      load_time: dt.datetime | None = None, **_) -> DataFrame:
+    """Candidate application rows; a feed without ``application_date`` gets the load time."""
+    feed = feeds["application_feed"] if feed is None else feed
+    if load_time is not None:
+        feed = with_defaults(feed, {"application_date": F.lit(load_time).cast("timestamp_ntz")})
+    f = application_lookups(feed, tables)
     return _rows(f, SPECS["applications"], {
         "candidate_id": "candidate_id", "job_id": "job_id", "application_date": "application_date",
         "application_status": "status_id",
