@@ -34,7 +34,7 @@ from staffline.operators.conflicts import skip_conflicts
 from staffline.operators.defaults import with_defaults
 from staffline.operators.ids import assign_ids_counted
 from staffline.operators.lookups import chain_status, lookup
-from staffline.operators.materialize import materialize
+from staffline.operators.materialize import materialize, stage_scope
 from staffline.operators.rules import REASONS, holds, real_date, reasons, required, resolved, within_limit
 from staffline.plans.context import application_context, interview_context, match_to_context
 from staffline.plans.schema import ALLOWED_SENIORITY, LOAD_ORDER, SPECS, TableSpec
@@ -372,36 +372,30 @@ def max_id(stored: DataFrame, id_col: str) -> int:
     return int(value) if value is not None else 0
 
 
-def load_table(
-    wh: Warehouse,
-    table: str,
-    rows: DataFrame,
-    load_date: dt.date | None,
-    quarantine: bool = True,
-) -> LoadResult:
-    """Create the table if absent, append the kept rows and quarantine the rejected ones."""
+def load_table(wh: Warehouse, table: str, rows: DataFrame, load_date: dt.date | None) -> LoadResult:
+    """Create the table if absent, append the kept rows and quarantine the rejected ones.
+
+    The candidate rows feed both the kept rows and the quarantine, so their lookups are
+    computed once and staged as a quarantine batch, which later reads filter to the
+    rejected rows.  Intermediate stages of conflict skipping and numbering are removed
+    once the kept rows are committed.
+    """
     spec = SPECS[table]
     schema = spec.schema(with_record_ts=load_date is not None)
     wh.create(table, schema)
     has_rows = bool(wh.batches(table))
     stored = wh.read(table) if has_rows else None
     after = max_id(stored, spec.id_col) if spec.id_col and has_rows else 0
-    # The candidate rows feed both the kept rows and the quarantine; their lookups are
-    # computed once, staged in the warehouse, and the quarantine reads the rejected ones.
-    if quarantine:
-        qname = table + QUARANTINE_SUFFIX
-        wh.create(qname, rows.schema)
-        rows = wh.spark.read.schema(rows.schema).parquet(wh.append(qname, rows))
-    else:
-        rows = materialize(rows)
-    kept, count = new_rows(spec, rows, stored, load_date, after)
+    qname = table + QUARANTINE_SUFFIX
+    wh.create(qname, rows.schema)
+    rows = wh.spark.read.schema(rows.schema).parquet(wh.append(qname, rows))
+    with stage_scope(wh.spark):
+        kept, count = new_rows(spec, rows, stored, load_date, after)
+        if count:
+            batch = wh.append(table, kept)
     _, bad = accepted_and_rejected(rows)
     rejected = bad.select(F.lit(table).alias("table_name"), "feed_row_id", F.col(REASONS).alias("reasons")).distinct()
-    if count:
-        batch = wh.append(table, kept)
-        kept_back = wh.spark.read.schema(schema).parquet(batch)
-    else:
-        kept_back = wh.spark.createDataFrame([], schema)
+    kept_back = wh.spark.read.schema(schema).parquet(batch) if count else wh.spark.createDataFrame([], schema)
     return LoadResult(table, kept_back, rejected, count)
 
 
