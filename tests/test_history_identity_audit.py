@@ -153,3 +153,16 @@ def test_quarantine_and_rejection_summary(spark, small_dir, stored):
     summary = {(r.table_name, r.rule): r.rows for r in audit.rejection_summary(wh).collect()}
     apps = collections.Counter(rule for reasons in q.values() for rule in reasons)
     assert {k[1]: v for k, v in summary.items() if k[0] == "applications"} == dict(apps)
+
+
+def test_two_batch_load_equals_one_shot_load(spark, small_dir, stored):
+    feeds = Feeds(spark, small_dir)
+    one_shot = loads.load_table(warehouse(spark), "applications", loads.applications_rows(feeds, stored),
+                                dt.date(2025, 7, 1)).kept
+    feed = feeds["application_feed"]
+    for cut in (dt.datetime(2023, 6, 1), dt.datetime(2024, 3, 15)):
+        target = warehouse(spark)
+        for batch in (feed.filter(F.col("received_at") < F.lit(cut)), feed.filter(F.col("received_at") >= F.lit(cut))):
+            loads.load_table(target, "applications", loads.applications_rows(feeds, stored, feed=batch),
+                             dt.date(2025, 7, 1))
+        assert sorted(map(tuple, target.read("applications").collect())) == sorted(map(tuple, one_shot.collect()))
