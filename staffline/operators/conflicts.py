@@ -9,6 +9,9 @@ The multi-key case is solved in rounds (the parallel greedy maximal independent
 Blelloch, Fineman and Shun, SPAA 2012): among undecided rows, accept those that come
 first on every one of their keys, then drop the rows sharing a key with an accepted row.
 Each round only needs aggregations and joins, and lineage is cut after every round.
+The first undecided row in feed order is always accepted, so every round makes
+progress; chains of clashes need as many rounds as they are long, and the round limit
+only guards against a runaway job (it raises, it never truncates the result).
 
 No step uses a window partitioned by key, so a key that holds a third of all rows never
 lands in one task: the per-key minimum is a partially aggregated hash aggregation, and
@@ -50,7 +53,7 @@ def skip_conflicts(
     stored: DataFrame | None,
     keys: Sequence[Sequence[str]],
     order_cols: Sequence[str],
-    max_rounds: int = 64,
+    max_rounds: int = 10_000,
 ) -> DataFrame:
     """The rows to insert: ``rows`` minus those whose key clashes with stored or earlier kept rows."""
     keys = [list(k) for k in keys]
