@@ -25,6 +25,7 @@ def local_session(app_name: str = "staffline", cores: str = "*", shuffle_partiti
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in JOB_SETTINGS.items():
         builder = builder.config(key, value)
