@@ -332,6 +332,9 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
 
 @dataclass
 class LoadResult:
+    """What one load did: the rows it stored (read back from the committed batch),
+    the rejected deliveries with their broken rules, and how many rows it inserted."""
+
     table: str
     kept: DataFrame
     rejected: DataFrame
@@ -339,10 +342,13 @@ class LoadResult:
 
 
 def order_columns(rows: DataFrame) -> list[str]:
+    """The total order of candidate rows: feed order, then (for interviews and offers, where
+    one delivery can match several stored parents) the matched parent's id."""
     return [c for c in rows.columns if c in FEED_ORDER or c.startswith("ctx_")]
 
 
 def accepted_and_rejected(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split candidate rows into those breaking no rule (rule column dropped) and the rest."""
     ok = rows.filter(F.size(REASONS) == 0).drop(REASONS)
     bad = rows.filter(F.size(REASONS) > 0)
     return ok, bad
