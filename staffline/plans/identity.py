@@ -23,6 +23,9 @@ def connected_groups(edges: DataFrame, node: str = "node", key: str = "key", max
 
     Labels spread by alternating minimum aggregations (node to key, key to node); both are
     partially aggregated, so a key shared by a third of all nodes is still spread out.
+    Each round also lets a node take its label's own label (pointer jumping), so long
+    chains of links settle in far fewer rounds than their length.  Labels are always node
+    ids of the same component, so the fixed point is the component's smallest id.
     Lineage is cut every round; the loop ends when no label changes.
     """
     edges = materialize(edges.select(node, key).distinct())
@@ -30,10 +33,13 @@ def connected_groups(edges: DataFrame, node: str = "node", key: str = "key", max
     for _ in range(max_rounds):
         key_label = edges.join(labels, node).groupBy(key).agg(F.min("label").alias("klabel"))
         proposed = edges.join(key_label, key).groupBy(node).agg(F.min("klabel").alias("proposed"))
+        spread = labels.join(proposed, node, "left").select(
+            node, "label", F.least("label", F.coalesce("proposed", "label")).alias("next"))
+        hop = labels.select(F.col(node).alias("next"), F.col("label").alias("next_label"))
         updated = materialize(
-            labels.join(proposed, node, "left")
-            .select(node, F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                    (F.coalesce("proposed", "label") < F.col("label")).alias("_changed")))
+            spread.join(hop, "next", "left")
+            .select(node, F.least("next", F.coalesce("next_label", "next")).alias("new"), "label")
+            .select(node, F.col("new").alias("label"), (F.col("new") < F.col("label")).alias("_changed")))
         labels = updated.select(node, "label")
         if updated.filter("_changed").isEmpty():
             return labels

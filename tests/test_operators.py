@@ -76,3 +76,19 @@ def test_top_k_per_group_is_exact(spark):
     out = top_k_per_group(df, ["g"], [F.asc("i")], 100, "i", buckets=8)
     got = sorted((r.g, r.i) for r in out.collect())
     assert got == sorted((g, i) for g in range(3) for i in range(min(g * 150, 100)))
+
+
+def test_connected_groups_on_long_chains(spark):
+    from staffline.plans.identity import connected_groups
+
+    ids = list(range(100))
+    random.shuffle(ids)
+    # Two chains: node ids[i] links to ids[i+1] through a shared key; plus a lone node.
+    edges = [(ids[i], f"k{i}") for i in range(59)] + [(ids[i + 1], f"k{i}") for i in range(59)]
+    edges += [(ids[i], f"m{i}") for i in range(60, 98)] + [(ids[i + 1], f"m{i}") for i in range(60, 98)]
+    edges += [(ids[99], "alone")]
+    df = spark.createDataFrame(edges, "node long, key string")
+    got = {r.node: r.label for r in connected_groups(df).collect()}
+    first, second = ids[:60], ids[60:99]
+    expected = {n: min(first) for n in first} | {n: min(second) for n in second} | {ids[99]: ids[99]}
+    assert got == expected
