@@ -74,24 +74,28 @@ def interview_features(tables: Tables) -> DataFrame:
 
 
 def predict_offer_after_interview(tables: Tables) -> DataFrame:
-    """Probability that an offer follows each stored interview (logistic regression on text and job)."""
+    """Probability that an offer follows each stored interview.
+
+    Logistic regression on the TF-IDF weights of the words and word pairs of the
+    interview's written results, which carry most of the signal ("wants to hire",
+    "not a fit"); job attributes added little and made the model less stable over time.
+    """
     data = interview_features(tables)
     cutoff = _time_cutoff(data, "interview_date")
     train = data.filter(F.col("interview_date") <= F.lit(cutoff))
-    cats = ["job_category_id", "job_seniority_id", "company_id"]
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="results", outputCol="words", pattern=r"[^\p{L}']+"),
         NGram(n=2, inputCol="words", outputCol="pairs"),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 12),
         HashingTF(inputCol="pairs", outputCol="tf2", numFeatures=1 << 14),
-        *_categorical(cats),
-        VectorAssembler(inputCols=["tf", "tf2", "days_waited"] + [f"{c}_oh" for c in cats], outputCol="features",
-                        handleInvalid="keep"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+        IDF(inputCol="tf", outputCol="tf_idf"),
+        IDF(inputCol="tf2", outputCol="tf2_idf"),
+        VectorAssembler(inputCols=["tf_idf", "tf2_idf"], outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.1),
     ])
-    model = pipeline.fit(train.na.fill(0, ["days_waited"]))
-    scored = model.transform(data.na.fill(0, ["days_waited"]))
-    return scored.select("interview_id", vector_to_array("probability")[1].alias("offer_probability"))
+    model = pipeline.fit(train)
+    return model.transform(data).select(
+        "interview_id", vector_to_array("probability")[1].alias("offer_probability"))
 
 
 def offer_features(tables: Tables) -> DataFrame:
