@@ -382,9 +382,9 @@ def load_table(wh: Warehouse, table: str, rows: DataFrame, load_date: dt.date |
     """Create the table if absent, append the kept rows and quarantine the rejected ones.
 
     The candidate rows feed both the kept rows and the quarantine, so their lookups are
-    computed once and staged as a quarantine batch, which later reads filter to the
-    rejected rows.  Intermediate stages of conflict skipping and numbering are removed
-    once the kept rows are committed.
+    computed once into a staging folder.  The rejected rows (with every rule they break)
+    are appended to the table's quarantine; the staging folder and the intermediate stages
+    of conflict skipping are removed once the kept rows are committed.
     """
     spec = SPECS[table]
     schema = spec.schema(with_record_ts=load_date is not None)
@@ -394,13 +394,15 @@ def load_table(wh: Warehouse, table: str, rows: DataFrame, load_date: dt.date |
     after = max_id(stored, spec.id_col) if spec.id_col and has_rows else 0
     qname = table + QUARANTINE_SUFFIX
     wh.create(qname, rows.schema)
-    rows = wh.spark.read.schema(rows.schema).parquet(wh.append(qname, rows))
     with stage_scope(wh.spark):
-        kept, count = new_rows(spec, rows, stored, load_date, after)
+        staged = materialize(rows)
+        _, bad = accepted_and_rejected(staged)
+        rejected_batch = wh.append(qname, bad)
+        kept, count = new_rows(spec, staged, stored, load_date, after)
         if count:
             batch = wh.append(table, kept)
-    _, bad = accepted_and_rejected(rows)
-    rejected = bad.select(F.lit(table).alias("table_name"), "feed_row_id", F.col(REASONS).alias("reasons")).distinct()
+    rejected = wh.spark.read.schema(rows.schema).parquet(rejected_batch).select(
+        F.lit(table).alias("table_name"), "feed_row_id", F.col(REASONS).alias("reasons")).distinct()
     kept_back = wh.spark.read.schema(schema).parquet(batch) if count else wh.spark.createDataFrame([], schema)
     return LoadResult(table, kept_back, rejected, count)
 
