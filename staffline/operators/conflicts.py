@@ -14,8 +14,8 @@ progress; chains of clashes need as many rounds as they are long, and the round
 only guards against a runaway job (it raises, it never truncates the result).
 
 No step uses a window partitioned by key, so a key that holds a third of all rows never
-lands in one task: the per-key minimum is a partially aggregated hash aggregation, and
-rows are matched back on their unique order tuple.
+lands in one task: the per-key minimum is a partially aggregated aggregation, and rows are
+matched back on their unique order value.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staffline.operators.materialize import materialize
 
@@ -42,6 +43,36 @@ def first_on_key(rows: DataFrame, key: Sequence[str], order_cols: Sequence[str])
     )
 
 
+ORDER = "_order"
+_SHIFT = str(2**63)  # delivery ids shifted to be non-negative
+_SCALE = str(10**20)  # room for any shifted 64-bit id below one microsecond step
+
+
+def _with_order(rows: DataFrame, order_cols: Sequence[str]) -> DataFrame:
+    """Add one comparable column carrying the row order.
+
+    For the usual feed order (arrival time, then delivery id) the order is encoded as one
+    ``decimal(38,0)``: microseconds since 1970 (computed without any time zone) times 10^20
+    plus the delivery id shifted to be non-negative.  Its minimum is a hash aggregation;
+    the minimum of a struct would need a sort-based one.  Other orders use a struct.
+    """
+    types = dict((f.name, f.dataType) for f in rows.schema.fields)
+    if (list(order_cols) == ["received_at", "feed_row_id"]
+            and isinstance(types.get("received_at"), T.TimestampNTZType)
+            and isinstance(types.get("feed_row_id"), T.LongType)):
+        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        micros = F.timestamp_diff("MICROSECOND", epoch, F.col("received_at")).cast("decimal(38,0)")
+        shifted = F.col("feed_row_id").cast("decimal(38,0)") + F.lit(_SHIFT).cast("decimal(38,0)")
+        code = (micros * F.lit(_SCALE).cast("decimal(38,0)") + shifted).cast("decimal(38,0)")
+        return rows.withColumn(ORDER, code)
+    return rows.withColumn(ORDER, F.struct(*order_cols))
+
+
+def _firsts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The order value of the first row per key (rows carry the order column)."""
+    return rows.groupBy(*key).agg(F.min(ORDER).alias(ORDER))
+
+
 def _not_stored(firsts: DataFrame, stored: DataFrame | None, key: Sequence[str]) -> DataFrame:
     if stored is None:
         return firsts
@@ -57,14 +88,14 @@ def skip_conflicts(
 ) -> DataFrame:
     """The rows to insert: ``rows`` minus those whose key clashes with stored or earlier kept rows."""
     keys = [list(k) for k in keys]
-    order_cols = list(order_cols)
+    ordered = _with_order(rows, list(order_cols))
     if len(keys) == 1:
-        winners = _not_stored(first_on_key(rows, keys[0], order_cols), stored, keys[0])
-        return rows.join(winners.select(*order_cols), order_cols, "left_semi")
-    return _skip_conflicts_multi(rows, stored, keys, order_cols, max_rounds)
+        winners = _not_stored(_firsts(ordered, keys[0]), stored, keys[0])
+        return ordered.join(winners.select(ORDER), ORDER, "left_semi").drop(ORDER)
+    return _skip_conflicts_multi(ordered, stored, keys, max_rounds).drop(ORDER)
 
 
-def _skip_conflicts_multi(rows, stored, keys, order_cols, max_rounds):
+def _skip_conflicts_multi(rows, stored, keys, max_rounds):
     undecided = rows
     if stored is not None:
         for key in keys:
@@ -75,11 +106,11 @@ def _skip_conflicts_multi(rows, stored, keys, order_cols, max_rounds):
         if undecided.isEmpty():
             break
         first_everywhere = reduce(
-            lambda acc, key: acc.join(first_on_key(undecided, key, order_cols).select(*order_cols), order_cols, "inner"),
+            lambda acc, key: acc.join(_firsts(undecided, key).select(ORDER), ORDER, "inner"),
             keys[1:],
-            first_on_key(undecided, keys[0], order_cols).select(*order_cols),
+            _firsts(undecided, keys[0]).select(ORDER),
         )
-        accepted = materialize(undecided.join(first_everywhere, order_cols, "left_semi"))
+        accepted = materialize(undecided.join(first_everywhere, ORDER, "left_semi"))
         accepted_parts.append(accepted)
         remaining = undecided
         for key in keys:
