@@ -48,7 +48,7 @@ _SHIFT = str(2**63)  # delivery ids shifted to be non-negative
 _SCALE = str(10**20)  # room for any shifted 64-bit id below one microsecond step
 
 
-def _with_order(rows: DataFrame, order_cols: Sequence[str]) -> DataFrame:
+def with_order(rows: DataFrame, order_cols: Sequence[str]) -> DataFrame:
     """Add one comparable column carrying the row order.
 
     For the usual feed order (arrival time, then delivery id) the order is encoded as one
@@ -68,7 +68,7 @@ def _with_order(rows: DataFrame, order_cols: Sequence[str]) -> DataFrame:
     return rows.withColumn(ORDER, F.struct(*order_cols))
 
 
-def _firsts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def first_order_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The order value of the first row per key (rows carry the order column)."""
     return rows.groupBy(*key).agg(F.min(ORDER).alias(ORDER))
 
@@ -88,9 +88,9 @@ def skip_conflicts(
 ) -> DataFrame:
     """The rows to insert: ``rows`` minus those whose key clashes with stored or earlier kept rows."""
     keys = [list(k) for k in keys]
-    ordered = _with_order(rows, list(order_cols))
+    ordered = with_order(rows, list(order_cols))
     if len(keys) == 1:
-        winners = _not_stored(_firsts(ordered, keys[0]), stored, keys[0])
+        winners = _not_stored(first_order_per_key(ordered, keys[0]), stored, keys[0])
         return ordered.join(winners.select(ORDER), ORDER, "left_semi").drop(ORDER)
     return _skip_conflicts_multi(ordered, stored, keys, max_rounds).drop(ORDER)
 
@@ -106,9 +106,9 @@ def _skip_conflicts_multi(rows, stored, keys, max_rounds):
         if undecided.isEmpty():
             break
         first_everywhere = reduce(
-            lambda acc, key: acc.join(_firsts(undecided, key).select(ORDER), ORDER, "inner"),
+            lambda acc, key: acc.join(first_order_per_key(undecided, key).select(ORDER), ORDER, "inner"),
             keys[1:],
-            _firsts(undecided, keys[0]).select(ORDER),
+            first_order_per_key(undecided, keys[0]).select(ORDER),
         )
         accepted = materialize(undecided.join(first_everywhere, ORDER, "left_semi"))
         accepted_parts.append(accepted)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffline.functions.text import stored_text
-from staffline.operators.conflicts import first_on_key
+from staffline.operators.conflicts import ORDER, first_order_per_key, with_order
 from staffline.operators.materialize import materialize
 from staffline.plans import loads
 from staffline.sources.feeds import FEED_ORDER, Feeds
@@ -69,9 +69,8 @@ def candidate_identity_groups(feeds: Feeds) -> DataFrame:
 def _skipped(rows: DataFrame, key: list[str]) -> DataFrame:
     """Rows that pass every rule but lose their single key to an earlier row."""
     ok, _ = loads.accepted_and_rejected(rows)
-    order = loads.order_columns(rows)
-    firsts = first_on_key(ok, key, order).select(*order)
-    return ok.join(firsts, order, "left_anti")
+    ordered = with_order(ok, loads.order_columns(rows))
+    return ordered.join(first_order_per_key(ordered, key).select(ORDER), ORDER, "left_anti").drop(ORDER)
 
 
 def recruiter_email_clashes(feeds: Feeds, tables: Tables, domain: str = loads.DEFAULT_DOMAIN) -> DataFrame:
