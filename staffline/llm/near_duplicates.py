@@ -27,7 +27,9 @@ TREES = 16
 TOKENS_PER_STEP = 3
 TOKENS = TREES * TOKENS_PER_STEP
 CHILDREN = 2
-NODE_TEXTS = 500
+#: A node within both bounds is compared exhaustively by one task.
+NODE_TEXTS = 2000
+NODE_SHINGLES = 2_000_000
 #: Nodes that tokens cannot divide any more are compared part against part from this level on.
 LAST_LEVEL = 12
 
@@ -129,7 +131,7 @@ def _first_nodes(classes: DataFrame) -> DataFrame:
     """Each text's node in every tree."""
     keys = [F.xxhash64(F.lit(t), *(F.col("tokens")[t * TOKENS_PER_STEP + k] for k in range(TOKENS_PER_STEP)))
             for t in range(TREES)]
-    return classes.select("rep", F.explode(F.array(*keys)).alias("part"))
+    return classes.select("rep", "n_shingles", F.explode(F.array(*keys)).alias("part"))
 
 
 def _child_nodes(members: DataFrame, classes: DataFrame) -> DataFrame:
@@ -138,31 +140,30 @@ def _child_nodes(members: DataFrame, classes: DataFrame) -> DataFrame:
         return F.get("tokens", F.pmod(F.xxhash64("part", F.lit(child), F.lit(k)), F.lit(TOKENS)).cast("int"))
 
     keys = [F.xxhash64("part", F.lit(c), token(c, 0), token(c, 1)) for c in range(CHILDREN)]
-    return members.join(classes.select("rep", "tokens"), "rep").select("rep", F.explode(F.array(*keys)).alias("part"))
+    return (members.join(classes.select("rep", "tokens"), "rep")
+            .select("rep", "n_shingles", F.explode(F.array(*keys)).alias("part")))
 
 
 def _shared_nodes(members: DataFrame) -> DataFrame:
     """The members of nodes with two texts or more; nodes with the same members count once."""
     nodes = (members.groupBy("part")
-             .agg(F.count("*").alias("texts"), F.min("rep").alias("low"), F.max("rep").alias("high"),
-                  F.bit_xor(F.xxhash64("rep")).alias("mark"))
+             .agg(F.ceil(F.greatest(F.count("*") / NODE_TEXTS, F.sum("n_shingles") / NODE_SHINGLES)).alias("parts"),
+                  F.min("rep").alias("low"), F.max("rep").alias("high"), F.bit_xor(F.xxhash64("rep")).alias("mark"))
              .filter("low < high")
-             .groupBy("texts", "low", "high", "mark").agg(F.min("part").alias("part")))
+             .groupBy("parts", "low", "high", "mark").agg(F.min("part").alias("part")))
     return members.join(nodes.drop("mark"), "part")
 
 
 def _comparisons(members: DataFrame, every_part: bool) -> DataFrame:
-    """Rows (part, rep) of groups to compare exhaustively, at most about NODE_TEXTS or twice that each."""
-    parts = F.ceil(F.col("texts") / NODE_TEXTS)
-    own = F.pmod(F.xxhash64("rep", F.lit(7)), parts)
-    all_parts = F.sequence(F.lit(0).cast("long"), parts - 1)
+    """Rows (part, rep) of groups to compare exhaustively: whole nodes, or parts (pairs of parts) of large ones."""
+    own = F.pmod(F.xxhash64("rep", F.lit(7)), "parts")
+    all_parts = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
     if every_part:
         groups = F.transform(all_parts, lambda p: F.xxhash64("part", F.least(p, own), F.greatest(p, own)))
     else:
         pivot = F.col("rep").isin(F.col("low"), F.col("high"))
         groups = F.transform(F.when(pivot, all_parts).otherwise(F.array(own)), lambda p: F.xxhash64("part", p))
-    small = F.col("texts") <= NODE_TEXTS
-    return members.select("rep", F.explode(F.when(small, F.array("part")).otherwise(groups)).alias("part"))
+    return members.select("rep", F.explode(F.when(F.col("parts") == 1, F.array("part")).otherwise(groups)).alias("part"))
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -195,13 +196,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         while True:
             shared = materialize(_shared_nodes(members))
             compared = _comparisons(shared, level >= LAST_LEVEL)
-            texts = source.join(shared.select(F.col("rep").alias("doc_id")).distinct(), "doc_id")
+            # The ids that met another one grow with the data, so they are never broadcast.
+            texts = source.join(shared.select(F.col("rep").alias("doc_id")).distinct().hint("merge"), "doc_id")
             sets = materialize(texts.mapInArrow(_full_sets(shingle_words), "doc_id long, shingles binary"))
             groups = (compared.join(sets, compared.rep == sets.doc_id).select("part", "rep", "shingles")
                       .repartition("part").sortWithinPartitions("part"))
             links = materialize(links.unionByName(groups.mapInArrow(_links(percent), "node long, key long")).distinct())
             labels = connected_groups(links)
-            large = shared.filter(F.col("texts") > NODE_TEXTS)
+            large = shared.filter("parts > 1").select("rep", "n_shingles", "part")
             if level >= LAST_LEVEL or large.isEmpty():
                 break
             label = F.coalesce("label", "rep")
