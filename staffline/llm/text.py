@@ -74,13 +74,28 @@ def text_slices(texts: list[str | None]) -> Iterator[tuple[int, list[bytes]]]:
 
 def word_hashes(encoded: list[bytes], word_bytes: np.ndarray = SPACED_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of the texts in order, and each text's first word (one more at the end)."""
+    hashes, bounds = word_part_hashes(encoded, (), word_bytes)
+    return hashes[0], bounds
+
+
+def word_part_hashes(encoded: list[bytes], beginnings: tuple[int, ...],
+                     word_bytes: np.ndarray = PLAIN_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`word_hashes`, with more rows for the words' first bytes.
+
+    Row k + 1 hashes each word's first ``beginnings[k]`` bytes, or is 0 where a word is shorter.
+    """
     data = _LOWER[np.frombuffer(b"\n" + b"\n".join(encoded) + b"\n", np.uint8)]
     inside = word_bytes[data]
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
     powers, inverses = _powers.first(len(data))
     sums = np.cumsum(_BYTE_VALUE[data] * powers, dtype=np.uint64)
-    hashes = mixed((sums[ends - 1] - sums[starts - 1]) * inverses[starts])
+    before, scale = sums[starts - 1], inverses[starts]
+    hashes = np.zeros((1 + len(beginnings), len(starts)), np.uint64)
+    hashes[0] = mixed((sums[ends - 1] - before) * scale)
+    for row, size in enumerate(beginnings, 1):
+        long = starts + size <= ends
+        hashes[row, long] = mixed((sums[starts[long] + size - 1] - before[long]) * scale[long] + np.uint64(size))
     text_starts = np.cumsum([1, *(len(x) + 1 for x in encoded)])
     return hashes, np.searchsorted(starts, text_starts)
 
