@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from staffline.llm.decontamination import benchmark_matches
 from staffline.llm.embedding_duplicates import vector_duplicates
 from staffline.llm.language import identify_languages, train_languages
+from staffline.llm.language_model import score_texts
 from staffline.llm.near_duplicates import near_duplicate_groups
 from staffline.llm.packing import pack_documents
 from staffline.llm.page_text import extract_main_text
@@ -74,3 +75,9 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it exceeds 1024 tokens."""
     return count_tokens(_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"))
+
+
+def document_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under the attention model and the word baseline."""
+    scored = score_texts(_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"), ~_held_out(7))
+    return scored.select("doc_id", _held_out(7).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

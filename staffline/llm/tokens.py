@@ -90,6 +90,11 @@ class WordEncoder:
             ids = [e.ids for e in found]
             self._store(part, np.array(list(chain.from_iterable(ids)), np.uint32), np.array(list(map(len, ids))))
 
+    def size(self) -> int:
+        """One more than the largest id."""
+        self._start()
+        return len(self.edge)
+
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and each text's first id (one more at the end)."""
         self._start()
