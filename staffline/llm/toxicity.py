@@ -23,6 +23,8 @@ from staffline.llm.training import labelled_sample
 BEGINNINGS = (3, 4, 5, 6)
 KEPT_FEATURES = 3000
 LEAST_DOCUMENTS = 5
+#: The most that sentences without evidence add up to.
+MOST_USUAL = 0.05
 _SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]+|[^.!?\n]+$")
 
 
@@ -60,14 +62,21 @@ class ToxicityModel:
         return self.offset + total[bounds[1:]] - total[bounds[:-1]]
 
     def score(self, texts: list[str | None]) -> Iterator[tuple[float, list[str], np.ndarray]]:
-        """Each text's score, its sentences and their scores."""
+        """Each text's score, its sentences and their scores.
+
+        What sentences share with one that has no learned word counts for little, however
+        many they are, so length alone makes no text toxic.
+        """
+        bare = np.logaddexp(0, self.offset)
         for _, docs in _slices(texts):
             logits = self.sentence_logits(docs)
             end = 0
             for sentences in docs:
                 start, end = end, end + len(sentences)
                 own = logits[start:end]
-                yield float(-np.expm1(-np.logaddexp(0, own).sum())), sentences, 1 / (1 + np.exp(-own))
+                blame = np.logaddexp(0, own)
+                usual = np.minimum(blame, bare).sum()
+                yield float(-np.expm1(-np.maximum(blame - bare, 0).sum() - usual / (1 + usual / MOST_USUAL))), sentences, 1 / (1 + np.exp(-own))
 
 
 def _screened(texts: list[str], labels: np.ndarray) -> np.ndarray:
