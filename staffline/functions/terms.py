@@ -22,9 +22,10 @@ def explode_terms(df: DataFrame, text_col: str, term_col: str = "term") -> DataF
 
 
 def pay_range(text: str | Column) -> tuple[Column, Column]:
-    """(low, high) parsed from a compensation text, both NULL when it does not parse."""
+    """(low, high) parsed from a compensation text, both NULL when it does not parse or either does not fit an int."""
     c = F.trim(F.col(text) if isinstance(text, str) else text)
     ok = c.rlike(PAY_RANGE_PATTERN)
     low = F.when(ok, F.regexp_extract(c, PAY_RANGE_PATTERN, 1).try_cast("int"))
     high = F.when(ok, F.regexp_extract(c, PAY_RANGE_PATTERN, 2).try_cast("int"))
-    return low, high
+    both = low.isNotNull() & high.isNotNull()
+    return F.when(both, low), F.when(both, high)

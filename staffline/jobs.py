@@ -1,7 +1,7 @@
 """Runnable jobs: each takes a Spark session and the folder holding the eleven feeds.
 
 The stored tables live in a warehouse under the session's checkpoint folder
-(``spark.checkpoint.dir``), keyed by the feed folder and the load parameters.  The full
+(``spark.checkpoint.dir``), keyed by the feed folder, the files in it and the load parameters.  The full
 load runs once per warehouse and is recorded table by table, so reports that read the
 stored tables reuse it, and a load that stopped part-way resumes where it stopped.
 Jobs that change stored tables work on their own copy, so they never disturb others.
@@ -22,7 +22,7 @@ from staffline.plans.context import application_context as _application_context
 from staffline.plans.context import interview_context as _interview_context
 from staffline.plans.schema import LOAD_ORDER
 from staffline.session import checkpoint_root, prepare
-from staffline.sources.feeds import Feeds
+from staffline.sources.feeds import FEEDS, Feeds, feed_path
 from staffline.sources.warehouse import Warehouse
 
 LOAD_DATE = dt.date(2025, 7, 1)  # the load date D used when a job is not given one
@@ -42,10 +42,27 @@ def warehouse(spark: SparkSession, feed_dir: str, label: str, fresh: bool = Fals
     return Warehouse(spark, f"{checkpoint_root(spark)}/staffline/{key}")
 
 
+def _delivered(spark: SparkSession, feed_dir: str) -> str:
+    """Names the present content of a feed folder by its files' paths, sizes and times of change."""
+    jvm = spark._jvm
+    found = []
+    for name in FEEDS:
+        path = jvm.org.apache.hadoop.fs.Path(feed_path(feed_dir, name))
+        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        status = fs.getFileStatus(path)
+        files = fs.listStatus(path) if status.isDirectory() else [status]
+        found += sorted(f"{name}/{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}" for f in files)
+    return "|".join(found)
+
+
+def _stored_label(spark: SparkSession, feed_dir: str, load_date: dt.date, domain: str) -> str:
+    return f"stored|{load_date}|{domain}|{_delivered(spark, feed_dir)}"
+
+
 def stored_warehouse(spark: SparkSession, feed_dir: str, load_date: dt.date = LOAD_DATE,
                      domain: str = DOMAIN) -> Warehouse:
     """The warehouse holding the full load of ``feed_dir``; it is loaded (or resumed) on first use."""
-    wh = warehouse(spark, feed_dir, f"stored|{load_date}|{domain}")
+    wh = warehouse(spark, feed_dir, _stored_label(spark, feed_dir, load_date, domain))
     loads.load_all(wh, Feeds(spark, feed_dir), load_date, domain, run=f"load-{load_date.isoformat()}")
     return wh
 
@@ -154,7 +171,7 @@ def load_all_tables(spark, feed_dir, load_date: dt.date = LOAD_DATE):
     empty tables, and is recorded table by table; the reports read the same tables, and a
     second call (or a restart after a failure) finishes or reuses that recorded run.
     """
-    wh = warehouse(spark, feed_dir, f"stored|{load_date}|{DOMAIN}")
+    wh = warehouse(spark, feed_dir, _stored_label(spark, feed_dir, load_date, DOMAIN))
     counts = loads.load_all(wh, Feeds(spark, feed_dir), load_date, DOMAIN, run=f"load-{load_date.isoformat()}")
     return _counts_frame(spark, counts)
 
@@ -254,12 +271,12 @@ def latest_application_status(spark, feed_dir):
 
 def merge_application_status(spark, feed_dir):
     """Rewrite a copy of the stored applications with each pair's latest status."""
-    from staffline.operators.materialize import materialize
     from staffline.plans import history
 
-    wh = copy_of_stored(spark, feed_dir, LOAD_ORDER)
-    merged = materialize(history.merged_application_status(Feeds(spark, feed_dir), loads.warehouse_tables(wh)))
-    wh.replace("applications", merged)
+    stored = stored_warehouse(spark, feed_dir)
+    wh = warehouse(spark, feed_dir, "copy", fresh=True)
+    wh.create("applications", stored.schema("applications"))
+    wh.replace("applications", history.merged_application_status(Feeds(spark, feed_dir), loads.warehouse_tables(stored)))
     return wh.read("applications")
 
 
@@ -390,7 +407,7 @@ def latest_candidate_contacts(spark, feed_dir):
     """Upsert the newest contacts into a copy of the stored candidates table."""
     from staffline.plans import identity
 
-    wh = copy_of_stored(spark, feed_dir, LOAD_ORDER)
+    wh = copy_of_stored(spark, feed_dir, ["candidates"])
     return identity.upsert_candidate_contacts(wh, Feeds(spark, feed_dir))
 
 

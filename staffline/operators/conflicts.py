@@ -10,8 +10,7 @@ Blelloch, Fineman and Shun, SPAA 2012): among undecided rows, accept those that
 first on every one of their keys, then drop the rows sharing a key with an accepted row.
 Each round only needs aggregations and joins, and lineage is cut after every round.
 The first undecided row in feed order is always accepted, so every round makes
-progress; chains of clashes need as many rounds as they are long, and the round limit
-only guards against a runaway job (it raises, it never truncates the result).
+progress; chains of clashes need as many rounds as they are long.
 
 No step uses a window partitioned by key, so a key that holds a third of all rows never
 lands in one task: the per-key minimum is a partially aggregated aggregation, and rows are
@@ -30,10 +29,6 @@ from pyspark.sql import types as T
 from staffline.operators.materialize import materialize
 
 
-class TooManyRounds(RuntimeError):
-    """The multi-key conflict resolution did not settle within its round limit."""
-
-
 def first_on_key(rows: DataFrame, key: Sequence[str], order_cols: Sequence[str]) -> DataFrame:
     """The order tuples of the rows that come first on ``key`` (one per distinct key)."""
     return (
@@ -84,7 +79,6 @@ def skip_conflicts(
     stored: DataFrame | None,
     keys: Sequence[Sequence[str]],
     order_cols: Sequence[str],
-    max_rounds: int = 10_000,
 ) -> DataFrame:
     """The rows to insert: ``rows`` minus those whose key clashes with stored or earlier kept rows."""
     keys = [list(k) for k in keys]
@@ -92,19 +86,17 @@ def skip_conflicts(
     if len(keys) == 1:
         winners = _not_stored(first_order_per_key(ordered, keys[0]), stored, keys[0])
         return ordered.join(winners.select(ORDER), ORDER, "left_semi").drop(ORDER)
-    return _skip_conflicts_multi(ordered, stored, keys, max_rounds).drop(ORDER)
+    return _skip_conflicts_multi(ordered, stored, keys).drop(ORDER)
 
 
-def _skip_conflicts_multi(rows, stored, keys, max_rounds):
+def _skip_conflicts_multi(rows, stored, keys):
     undecided = rows
     if stored is not None:
         for key in keys:
             undecided = undecided.join(stored.select(*key), key, "left_anti")
         undecided = materialize(undecided)
     accepted_parts = []
-    for _ in range(max_rounds):
-        if undecided.isEmpty():
-            break
+    while not undecided.isEmpty():
         first_everywhere = reduce(
             lambda acc, key: acc.join(first_order_per_key(undecided, key).select(ORDER), ORDER, "inner"),
             keys[1:],
@@ -116,9 +108,6 @@ def _skip_conflicts_multi(rows, stored, keys, max_rounds):
         for key in keys:
             remaining = remaining.join(accepted.select(*key), key, "left_anti")
         undecided = materialize(remaining)
-    else:
-        if not undecided.isEmpty():
-            raise TooManyRounds(f"conflicts not settled after {max_rounds} rounds")
     if not accepted_parts:
         return rows.filter(F.lit(False))
     return reduce(DataFrame.unionByName, accepted_parts)

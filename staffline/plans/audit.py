@@ -55,11 +55,12 @@ def _duplicate_keys(spec: TableSpec, df: DataFrame) -> DataFrame:
     groups += [("unique_" + "_".join(k), list(k)) for k in spec.keys if list(k) != pk]
     groups += [(f"one_to_one_{c}", [c]) for c in spec.one_to_one]
     keyed = F.array_compact(F.array(*[
-        F.when(_all_present(cols), F.struct(F.lit(rule).alias("rule"), _key_text(cols).alias("row_key")))
+        F.when(_all_present(cols), F.struct(F.lit(rule).alias("rule"), _key_text(cols).alias("row_key"),
+                                            F.to_json(F.array(*[F.col(c).cast("string") for c in cols])).alias("exact")))
         for rule, cols in groups
     ]))
-    exploded = df.select(F.explode(keyed).alias("_k")).select("_k.rule", "_k.row_key")
-    return exploded.groupBy("rule", "row_key").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(
+    exploded = df.select(F.explode(keyed).alias("_k")).select("_k.*")
+    return exploded.groupBy("rule", "row_key", "exact").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(
         F.lit(spec.name).alias("table_name"), "rule", "row_key")
 
 
@@ -158,13 +159,13 @@ def _outcomes(df: DataFrame, table: str, refs: dict[str, str]) -> DataFrame:
 
 def unresolved_references(feeds: Feeds, tables: Tables) -> DataFrame:
     """Fact feed rows whose named parent resolves to no stored row or to several."""
-    posts = loads.with_company(feeds["job_postings"], tables)
+    posts = loads.with_company(feeds.without("job_postings", "description", "requirements"), tables)
     posts = loads.with_recruiter(posts, tables, "recruiter_first_name", "recruiter_last_name")
     posts = loads.lookup(posts, tables("job_category"),
                          [(F.upper(F.col("job_category")), F.upper(F.col("job_category_name")))],
                          "job_category_id", "category")
     posts = loads.with_city(loads.with_seniority(posts, tables), tables)
-    cands = loads.with_city(feeds["candidate_feed"], tables)
+    cands = loads.with_city(feeds.without("candidate_feed", "education", "skills", "experience"), tables)
     orders = loads.lookup(feeds["service_orders"], tables("additional_services"),
                           [(F.upper(F.col("service_name")), F.upper(F.col("service_name")))], "service_id", "service")
     orders = loads.with_recruiter(orders, tables, "recruiter_first_name", "recruiter_last_name")

@@ -73,6 +73,5 @@ def late_applications(feeds: Feeds, days: int = 7) -> DataFrame:
     f = feeds["application_feed"].filter(
         F.col("application_date").isNotNull()
         & (F.col("received_at") > F.col("application_date") + F.expr(f"INTERVAL {days} DAYS")))
-    seconds = F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("application_date").cast("timestamp"))
     return f.select("feed_row_id", "application_date", "received_at",
-                    F.floor(seconds / F.lit(86_400_000_000)).cast("int").alias("delay_days"))
+                    F.timestamp_diff("DAY", F.col("application_date"), F.col("received_at")).cast("int").alias("delay_days"))

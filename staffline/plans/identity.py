@@ -18,7 +18,7 @@ from staffline.sources.warehouse import Warehouse
 Tables = Callable[[str], DataFrame]
 
 
-def connected_groups(edges: DataFrame, node: str = "node", key: str = "key", max_rounds: int = 10_000) -> DataFrame:
+def connected_groups(edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """Connected components of a node-key graph: each node gets the smallest node id linked to it.
 
     Labels spread by alternating minimum aggregations (node to key, key to node); both are
@@ -30,7 +30,7 @@ def connected_groups(edges: DataFrame, node: str = "node", key: str = "key", max
     """
     edges = materialize(edges.select(node, key).distinct())
     labels = materialize(edges.select(node).distinct().withColumn("label", F.col(node)))
-    for _ in range(max_rounds):
+    while True:
         key_label = edges.join(labels, node).groupBy(key).agg(F.min("label").alias("klabel"))
         proposed = edges.join(key_label, key).groupBy(node).agg(F.min("klabel").alias("proposed"))
         spread = labels.join(proposed, node, "left").select(
@@ -43,7 +43,6 @@ def connected_groups(edges: DataFrame, node: str = "node", key: str = "key", max
         labels = updated.select(node, "label")
         if updated.filter("_changed").isEmpty():
             return labels
-    raise RuntimeError(f"components did not settle after {max_rounds} rounds")
 
 
 def candidate_identity_groups(feeds: Feeds) -> DataFrame:
@@ -54,8 +53,7 @@ def candidate_identity_groups(feeds: Feeds) -> DataFrame:
         F.when(F.col("email").isNotNull(), F.concat(F.lit("e:"), F.upper("email"))),
         F.when(
             F.col("first_name").isNotNull() & F.col("last_name").isNotNull() & F.col("birth_date").isNotNull(),
-            F.concat(F.lit("n:"), F.upper("first_name"), F.lit("|"), F.upper("last_name"), F.lit("|"),
-                     F.upper("birth_date"))),
+            F.concat(F.lit("n:"), F.to_json(F.array(F.upper("first_name"), F.upper("last_name"), F.upper("birth_date"))))),
     ))
     rows = f.select(F.col("feed_row_id").alias("node"), keys.alias("_keys"))
     # A row without keys links to nothing; its own id stands in as a key so it is its own group.
@@ -122,7 +120,10 @@ def upsert_candidate_contacts(wh: Warehouse, feeds: Feeds) -> DataFrame:
 
 
 def strict_load_code_values(wh: Warehouse, feeds: Feeds, load_date: dt.date) -> tuple[DataFrame, dict[str, int]]:
-    """Load the three code tables all-or-nothing; returns the stored rows and rejections per failed table."""
+    """Load the three code tables all-or-nothing; returns the stored rows and rejections per failed table.
+
+    The rejected rows of a failed table, with the rules they break, go to its quarantine.
+    """
     tables = loads.warehouse_tables(wh)
     names = {"seniority_level": ("job_seniority_id", "seniority_level"),
              "job_category": ("job_category_id", "job_category_name"),
@@ -136,6 +137,8 @@ def strict_load_code_values(wh: Warehouse, feeds: Feeds, load_date: dt.date) ->
         wh.create(table, loads.SPECS[table].schema())
         if rejected:
             failed[table] = rejected
+            wh.create(table + loads.QUARANTINE_SUFFIX, rows.schema)
+            wh.append(table + loads.QUARANTINE_SUFFIX, bad)
         else:
             loads.load_table(wh, table, rows, load_date)
         parts.append(wh.read(table).select(F.lit(table).alias("table_name"), F.col(id_col).cast("smallint").alias("id"),

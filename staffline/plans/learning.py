@@ -178,8 +178,8 @@ def _pair_features(pairs: DataFrame, tables: Tables, on_col: str) -> DataFrame:
 def learned_candidate_job_ranking(tables: Tables, on, k: int = 10, shortlist: int = 50) -> DataFrame:
     """Rank candidates for each job open on ``on`` by a learned chance of reaching an offer.
 
-    The model (logistic regression) learns from past applications, labelled by whether an
-    offer followed, trained on the earliest 80% by application date.  Candidates for an
+    The model (logistic regression) learns from applications before ``on``, labelled by whether
+    an interview before ``on`` led to an offer.  Candidates for an
     open job are first shortlisted exactly as the skill matching does (the ``shortlist``
     best by shared terms, in the job's city), so scoring never forms all candidate-job
     pairs of a city; the shortlist is then re-ranked by the model.
@@ -188,9 +188,9 @@ def learned_candidate_job_ranking(tables: Tables, on, k: int = 10, shortlist: in
 
     apps = tables("applications").select("application_id", "candidate_id", "job_id",
                                          F.to_date("application_date").alias("on_date"))
-    offered = offers_with_job(tables).select("application_id").distinct().withColumn("label", F.lit(1.0))
+    apps = apps.filter(F.col("on_date") < F.lit(on))
+    offered = offers_with_job(tables).filter(F.col("interview_date") < F.lit(on)).select("application_id").distinct().withColumn("label", F.lit(1.0))
     history = _pair_features(apps.join(offered, "application_id", "left").na.fill(0.0, ["label"]), tables, "on_date")
-    cutoff = _time_cutoff(history, "on_date")
     numeric = ["overlap", "coverage", "n_skills", "experience", "age", "same_city"]
     cats = ["category", "seniority"]
     pipeline = Pipeline(stages=[
@@ -198,7 +198,7 @@ def learned_candidate_job_ranking(tables: Tables, on, k: int = 10, shortlist: in
         VectorAssembler(inputCols=numeric + [f"{c}_oh" for c in cats], outputCol="features", handleInvalid="keep"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
-    model = pipeline.fit(history.filter(F.col("on_date") <= F.lit(cutoff)))
+    model = pipeline.fit(history)
     candidates = match_candidates_to_jobs(tables, on, k=shortlist).select(
         "job_id", "candidate_id", F.lit(on).alias("on_date"))
     scored = model.transform(_pair_features(candidates, tables, "on_date")).select(

@@ -152,7 +152,7 @@ def city_rows(feeds: Feeds, tables: Tables, **_) -> DataFrame:
 
 
 def candidates_rows(feeds: Feeds, tables: Tables, **_) -> DataFrame:
-    f = with_city(feeds["candidate_feed"], tables)
+    f = with_city(feeds.without("candidate_feed", "education", "skills", "experience"), tables)
     return _rows(f, SPECS["candidates"], {
         "first_name": "first_name", "last_name": "last_name", "birth_date": strict_date("birth_date"),
         "phone": "phone", "email": "email", "city_id": "city_id",
@@ -214,7 +214,7 @@ def application_status_rows(feeds: Feeds, tables: Tables, **_) -> DataFrame:
 
 
 def jobs_rows(feeds: Feeds, tables: Tables, **_) -> DataFrame:
-    f = with_company(feeds["job_postings"], tables)
+    f = with_company(feeds.without("job_postings", "description", "requirements", "compensation"), tables)
     f = with_recruiter(f, tables, "recruiter_first_name", "recruiter_last_name")
     f = lookup(f, tables("job_category"), [(F.upper(F.col("job_category")), F.upper(F.col("job_category_name")))],
                "job_category_id", "category")
@@ -378,13 +378,14 @@ def max_id(stored: DataFrame, id_col: str) -> int:
     return int(value) if value is not None else 0
 
 
-def load_table(wh: Warehouse, table: str, rows: DataFrame, load_date: dt.date | None) -> LoadResult:
+def load_table(wh: Warehouse, table: str, rows: DataFrame, load_date: dt.date | None, run: str = "") -> LoadResult:
     """Create the table if absent, append the kept rows and quarantine the rejected ones.
 
     The candidate rows feed both the kept rows and the quarantine, so their lookups are
     computed once into a staging folder.  The rejected rows (with every rule they break)
     are appended to the table's quarantine; the staging folder and the intermediate stages
-    of conflict skipping are removed once the kept rows are committed.
+    of conflict skipping are removed once the kept rows are committed.  The committed batch
+    carries the name of its ``run`` and its number of rows.
     """
     spec = SPECS[table]
     schema = spec.schema(with_record_ts=load_date is not None)
@@ -400,7 +401,7 @@ def load_table(wh: Warehouse, table: str, rows: DataFrame, load_date: dt.date |
         rejected_batch = wh.append(qname, bad)
         kept, count = new_rows(spec, staged, stored, load_date, after)
         if count:
-            batch = wh.append(table, kept)
+            batch = wh.append(table, kept, f"{run} {count}")
     rejected = wh.spark.read.schema(rows.schema).parquet(rejected_batch).select(
         F.lit(table).alias("table_name"), "feed_row_id", F.col(REASONS).alias("reasons")).distinct()
     kept_back = wh.spark.read.schema(schema).parquet(batch) if count else wh.spark.createDataFrame([], schema)
@@ -446,10 +447,13 @@ def load_all(
         if run and wh.step_done(run, table):
             return int(wh.step_note(run, table) or 0)
         rows = ROW_BUILDERS[table](feeds, tables, domain=domain)
-        result = load_table(wh, table, rows, load_date)
+        inserted = load_table(wh, table, rows, load_date, run or "").rows_inserted
         if run:
-            wh.finish_step(run, table, str(result.rows_inserted))
-        return result.rows_inserted
+            # Includes what this run stored before it was stopped.
+            notes = [note.split(" ") for note in wh.notes(table)]
+            inserted = sum(int(rows) for name, rows in notes if name == run)
+            wh.finish_step(run, table, str(inserted))
+        return inserted
 
     if stop_after is not None or workers <= 1:
         for table in LOAD_ORDER:

@@ -25,12 +25,13 @@ def job_terms(tables: Tables) -> DataFrame:
 
 
 def skill_supply(tables: Tables) -> DataFrame:
+    """Candidates per skill; a candidate has one profile, whose terms are distinct, so rows count candidates."""
     return candidate_terms(tables).groupBy(F.col("term").alias("skill")).agg(
-        F.countDistinct("candidate_id").alias("candidates"))
+        F.count("candidate_id").alias("candidates"))
 
 
 def skill_demand(tables: Tables) -> DataFrame:
-    return job_terms(tables).groupBy("term").agg(F.countDistinct("job_id").alias("jobs"))
+    return job_terms(tables).groupBy("term").agg(F.count("job_id").alias("jobs"))
 
 
 def skill_gap(tables: Tables) -> DataFrame:

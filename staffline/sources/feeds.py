@@ -118,6 +118,10 @@ class Feeds:
         """The feed with repeated deliveries counted once."""
         return deliveries(self.raw(name))
 
+    def without(self, name: str, *unused: str) -> DataFrame:
+        """The same without some columns, which are then neither read nor shuffled to find repeats."""
+        return deliveries(self.raw(name).drop(*unused))
+
     def code_values(self, code_type: str) -> DataFrame:
         feed = self["code_values"]
         return feed.filter(F.col("code_type") == F.lit(code_type))
