@@ -233,6 +233,7 @@ candidate_age_at_application = _report("candidate_age_at_application")
 service_revenue = _report("service_revenue")
 non_provider_services = _report("non_provider_services")
 recruiter_weekly_interviews = _report("recruiter_weekly_interviews")
+recruiter_interview_load = _report("recruiter_interview_load")
 monthly_applications_by_category = _report("monthly_applications_by_category")
 sample_applications_per_job = _report("sample_applications_per_job")
 skill_supply = _report("skill_supply")

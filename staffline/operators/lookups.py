@@ -6,7 +6,7 @@ at most one row per key together with the number of stored rows behind it.  The
 then left-joined to that, so a lookup never multiplies feed rows: no match yields
 ``not_found`` and several yield ``ambiguous``.  Spark's adaptive execution picks a
 broadcast join when the aggregated dimension measures small at run time and splits
-skewed feed partitions otherwise.
+the feed rows of a hot key otherwise.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staffline.operators.keys import one_row_per_key
+
 NOT_FOUND = "not_found"
 AMBIGUOUS = "ambiguous"
 
@@ -34,11 +36,8 @@ def lookup(
     """
     keys = [f"_{name}_k{i}" for i in range(len(pairs))]
     count = f"_{name}_n"
-    agg = (
-        dim.select(*[d.alias(k) for (_, d), k in zip(pairs, keys)], F.col(dim_id).alias(f"{name}_id"))
-        .groupBy(*keys)
-        .agg(F.min(f"{name}_id").alias(f"{name}_id"), F.count(F.lit(1)).alias(count))
-    )
+    named = dim.select(*[d.alias(k) for (_, d), k in zip(pairs, keys)], F.col(dim_id).alias(f"{name}_id"))
+    agg = one_row_per_key(named, keys, F.min(f"{name}_id").alias(f"{name}_id"), F.count(F.lit(1)).alias(count))
     joined = feed.select("*", *[f.alias(k) for (f, _), k in zip(pairs, keys)]).join(agg, keys, "left")
     n = F.col(count)
     return (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from staffline.functions.text import stored_text
 from staffline.operators.conflicts import ORDER, first_order_per_key, with_order
+from staffline.operators.keys import one_row_per_key
 from staffline.operators.materialize import materialize
 from staffline.plans import loads
 from staffline.sources.feeds import FEED_ORDER, Feeds
@@ -31,7 +32,7 @@ def connected_groups(edges: DataFrame, node: str = "node", key: str = "key") ->
     edges = materialize(edges.select(node, key).distinct())
     labels = materialize(edges.select(node).distinct().withColumn("label", F.col(node)))
     while True:
-        key_label = edges.join(labels, node).groupBy(key).agg(F.min("label").alias("klabel"))
+        key_label = one_row_per_key(edges.join(labels, node), [key], F.min("label").alias("klabel"))
         proposed = edges.join(key_label, key).groupBy(node).agg(F.min("klabel").alias("proposed"))
         spread = labels.join(proposed, node, "left").select(
             node, "label", F.least("label", F.coalesce("proposed", "label")).alias("next"))

@@ -6,21 +6,35 @@ interview date) and are evaluated on the rest, as they would be used on new data
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, NGram, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Matrices
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffline.plans.reports import days_to_interview, interviews_with_job, job_pay_ranges, offers_with_job
+from staffline.functions.terms import term_array
+from staffline.plans.reports import (
+    completed_years,
+    days_to_interview,
+    interviews_with_job,
+    job_pay_ranges,
+    offers_with_job,
+)
+from staffline.plans.skills import best_candidates, open_jobs
 
 Tables = Callable[[str], DataFrame]
 TRAIN_SHARE = 0.8
+#: Numeric features of a candidate and a job, in the order of the model's first weights.
+PAIR_NUMBERS = ["overlap", "coverage", "n_skills", "experience", "age", "same_city"]
+#: A lower bound that no weight reaches; finite, because it is multiplied by spreads that may be 0.
+UNBOUNDED = -1e9
 
 
 def approx_distinct_applicants_per_company(tables: Tables, rsd: float = 0.01) -> DataFrame:
@@ -149,9 +163,6 @@ def _pair_features(pairs: DataFrame, tables: Tables, on_col: str) -> DataFrame:
     requirement lists are joined as arrays, one row per candidate and per job, so the
     overlap is a per-row array intersection rather than a term-level join.
     """
-    from staffline.functions.terms import term_array
-    from staffline.plans.reports import completed_years
-
     profiles = tables("candidate_details").select(
         "candidate_id", term_array("skills").alias("skills"), F.col("experience").isNotNull().cast("double").alias(
             "has_experience"))
@@ -175,36 +186,55 @@ def _pair_features(pairs: DataFrame, tables: Tables, on_col: str) -> DataFrame:
     )
 
 
-def learned_candidate_job_ranking(tables: Tables, on, k: int = 10, shortlist: int = 50) -> DataFrame:
-    """Rank candidates for each job open on ``on`` by a learned chance of reaching an offer.
+def offer_chance_model(tables: Tables, on: dt.date) -> PipelineModel:
+    """A logistic regression of whether an application leads to an offer, on :func:`_pair_features`.
 
-    The model (logistic regression) learns from applications before ``on``, labelled by whether
-    an interview before ``on`` led to an offer.  Candidates for an
-    open job are first shortlisted exactly as the skill matching does (the ``shortlist``
-    best by shared terms, in the job's city), so scoring never forms all candidate-job
-    pairs of a city; the shortlist is then re-ranked by the model.
+    It learns from applications before ``on``, labelled by whether an interview before ``on``
+    led to an offer.  The weights of shared terms are kept from falling below zero: knowing
+    more of what a job asks for never lowers a candidate's chance.
     """
-    from staffline.plans.skills import match_candidates_to_jobs
-
+    day = F.lit(on)
     apps = tables("applications").select("application_id", "candidate_id", "job_id",
-                                         F.to_date("application_date").alias("on_date"))
-    apps = apps.filter(F.col("on_date") < F.lit(on))
-    offered = offers_with_job(tables).filter(F.col("interview_date") < F.lit(on)).select("application_id").distinct().withColumn("label", F.lit(1.0))
+                                         F.to_date("application_date").alias("on_date")).filter(F.col("on_date") < day)
+    offered = (offers_with_job(tables).filter(F.col("interview_date") < day).select("application_id").distinct()
+               .withColumn("label", F.lit(1.0)))
     history = _pair_features(apps.join(offered, "application_id", "left").na.fill(0.0, ["label"]), tables, "on_date")
-    numeric = ["overlap", "coverage", "n_skills", "experience", "age", "same_city"]
     cats = ["category", "seniority"]
-    pipeline = Pipeline(stages=[
+    features = Pipeline(stages=[
         *_categorical(cats),
-        VectorAssembler(inputCols=numeric + [f"{c}_oh" for c in cats], outputCol="features", handleInvalid="keep"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
-    ])
-    model = pipeline.fit(history)
-    candidates = match_candidates_to_jobs(tables, on, k=shortlist).select(
-        "job_id", "candidate_id", F.lit(on).alias("on_date"))
-    scored = model.transform(_pair_features(candidates, tables, "on_date")).select(
+        VectorAssembler(inputCols=PAIR_NUMBERS + [f"{c}_oh" for c in cats], outputCol="features", handleInvalid="keep"),
+    ]).fit(history)
+    train = features.transform(history).select("features", "label")
+    width = len(train.first()["features"])
+    least = [0.0 if c in ("overlap", "coverage") else UNBOUNDED for c in PAIR_NUMBERS]
+    chance = LogisticRegression(
+        featuresCol="features", labelCol="label", family="binomial", maxIter=50, regParam=0.01,
+        lowerBoundsOnCoefficients=Matrices.dense(1, width, least + [UNBOUNDED] * (width - len(least))))
+    return PipelineModel([features, chance.fit(train)])
+
+
+def learned_candidate_job_ranking(tables: Tables, on: dt.date, k: int = 10, model: PipelineModel | None = None) -> DataFrame:
+    """Rank all candidates of the city of each job open on ``on`` by a learned chance of reaching an offer.
+
+    Within a job the model's ranking depends on the number of shared terms and on facts of the
+    candidate alone, so :func:`~staffline.plans.skills.best_candidates` finds the k best of the
+    whole city without forming all its pairs; only these are then scored by the model.
+    """
+    model = model or offer_chance_model(tables, on)
+    weight = dict(zip(PAIR_NUMBERS, map(float, model.stages[-1].coefficients.toArray())))
+    terms = F.coalesce(F.array_sort("terms"), F.array().cast("array<string>")).alias("terms")
+    jobs = open_jobs(tables, on).join(
+        tables("job_details").select("job_id", term_array("requirements").alias("terms")), "job_id", "left")
+    jobs = jobs.select("job_id", "city_id", terms).withColumn(
+        "term_value", F.lit(weight["overlap"]) + F.lit(weight["coverage"]) / F.greatest(F.size("terms"), F.lit(1)))
+    people = tables("candidates").select("candidate_id", "city_id", "birth_date").join(
+        tables("candidate_details").select("candidate_id", term_array("skills").alias("terms"), "experience"),
+        "candidate_id", "left")
+    value = (F.lit(weight["n_skills"]) * F.size("terms") + F.lit(weight["experience"]) * F.col("experience").isNotNull().cast("int")
+             + F.lit(weight["age"]) * completed_years(F.col("birth_date"), F.lit(on)))
+    people = people.select("candidate_id", "city_id", terms, "experience", "birth_date").withColumn("value", value)
+    best = best_candidates(jobs, people, k).select("job_id", "candidate_id", F.lit(on).alias("on_date"))
+    scored = model.transform(_pair_features(best, tables, "on_date")).select(
         "job_id", "candidate_id", vector_to_array("probability")[1].alias("offer_probability"))
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("job_id").orderBy(F.desc("offer_probability"), F.asc("candidate_id"))
-    return scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
-        "job_id", F.col("rank").cast("int"), "candidate_id", "offer_probability")
+    order = Window.partitionBy("job_id").orderBy(F.desc("offer_probability"), F.asc("candidate_id"))
+    return scored.select("job_id", F.row_number().over(order).alias("rank"), "candidate_id", "offer_probability")

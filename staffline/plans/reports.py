@@ -245,6 +245,30 @@ def recruiter_weekly_interviews(tables: Tables) -> DataFrame:
                   ["recruiter_id", "week_start"], "interviews")
 
 
+def recruiter_interview_load(tables: Tables) -> DataFrame:
+    """Per recruiter and week: interviews held, jobs owned, and jobs open on some day of that week.
+
+    Weeks start on Monday.  Every recruiter has a row for each week in which anyone held an
+    interview, so idle weeks show up too.
+    """
+    jobs = tables("jobs").select("recruiter_id", F.trunc("valid_from", "week").alias("_from"), F.trunc("valid_till", "week").alias("_till"))
+    held = _count(tables("interviews").select("recruiter_id", F.trunc("interview_date", "week").alias("week_start")),
+                  ["recruiter_id", "week_start"], "interviews")
+    first, last = (F.lit(d).cast("date") for d in held.agg(F.min("week_start"), F.max("week_start")).first())
+
+    def weeks(start: F.Column, end: F.Column) -> F.Column:
+        return F.explode(F.when(start <= end, F.sequence(start, end, F.expr("interval 7 days")))).alias("week_start")
+
+    opened = _count(jobs.select("recruiter_id", weeks(F.greatest("_from", first), F.least("_till", last))),
+                    ["recruiter_id", "week_start"], "open_jobs")
+    out = tables("recruiters").select("recruiter_id", weeks(first, last)).join(held.select("week_start").distinct(), "week_start", "left_semi")
+    for part, keys in [(held, ["recruiter_id", "week_start"]), (_count(jobs, ["recruiter_id"], "jobs"), ["recruiter_id"]),
+                       (opened, ["recruiter_id", "week_start"])]:
+        out = out.join(part, keys, "left")
+    return out.select(F.col("recruiter_id").cast("smallint").alias("recruiter_id"), "week_start",
+                      *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ["interviews", "jobs", "open_jobs"]])
+
+
 def offers_valid_on_date(tables: Tables, on: dt.date) -> DataFrame:
     day = F.lit(on)
     return (

@@ -7,8 +7,9 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 import sequential_model as sm
-from helpers import warehouse
+from helpers import make_feeds, warehouse
 from staffline.plans import audit, history, identity, loads
+from staffline.plans.schema import SPECS
 from staffline.sources.feeds import Feeds
 
 
@@ -166,3 +167,29 @@ def test_two_batch_load_equals_one_shot_load(spark, small_dir, stored):
             loads.load_table(target, "applications", loads.applications_rows(feeds, stored, feed=batch),
                              dt.date(2025, 7, 1))
         assert sorted(map(tuple, target.read("applications").collect())) == sorted(map(tuple, one_shot.collect()))
+
+
+def test_every_stored_row_has_its_load_date(stored, model):
+    dates = [r.record_ts for r in audit.audit_record_ts(stored).collect()]
+    assert set(dates) == {dt.date(2025, 7, 1)} and len(dates) == sum(map(len, model.values()))
+
+
+def test_names_without_one_match_are_reported(spark):
+    # Invented rows: two companies that differ in case only, and a feed that names them and unknown parents.
+    companies = spark.createDataFrame([(1, "Acme"), (2, "ACME"), (3, "Other")], "company_id int, company_name string")
+
+    def tables(name):
+        return companies if name == "companies" else spark.createDataFrame([], SPECS[name].schema())
+
+    assert [tuple(r) for r in audit.ambiguous_lookup_names(tables).collect()] == [("companies", "ACME", 2)]
+    job = {"company_name": "acme", "job_name": "clerk", "seniority_level": "junior"}
+    person = {"candidate_first_name": "Ann", "candidate_last_name": "Bee", "candidate_birth_date": "1990-01-01"}
+    feeds = make_feeds(
+        spark, job_postings=[job | {"job_category": "office", "city": "Nowhere"}], candidate_feed=[{"city": "Nowhere"}],
+        service_orders=[person | {"service_name": "coaching"}], application_feed=[person | job | {"status_name": "new"}])
+    found = {(r.table_name, r.reference): r.outcome for r in audit.unresolved_references(feeds, tables).collect()}
+    missing = [("job_postings", x) for x in ("recruiter", "category", "seniority", "city")] + [("candidate_feed", "city")]
+    missing += [("service_orders", x) for x in ("service", "recruiter", "candidate")]
+    missing += [("application_feed", x) for x in ("candidate", "status")]
+    assert found == dict.fromkeys(missing, "not_found") | {
+        ("job_postings", "company"): "ambiguous", ("application_feed", "job"): "ambiguous"}

@@ -61,3 +61,12 @@ def test_sketches_within_their_error(tables):
         for q, v in ((0.5, r.p50), (0.9, r.p90)):
             ranks = [i for i, x in enumerate(values, 1) if x == v]
             assert ranks and min(abs(i - q * n) for i in ranks) <= max(1, 0.01 * n)
+
+
+def test_similar_postings_share_a_cluster(spark):
+    # Invented postings of two kinds.
+    kinds = ["weld steel frames in the yard", "audit ledgers and prepare tax returns"]
+    details = spark.createDataFrame([(i, kinds[i % 2], "") for i in range(20)], "job_id int, description string, requirements string")
+    got = {r.job_id: r.cluster for r in learning.cluster_job_postings(lambda name: details, k=2).collect()}
+    assert len(got) == 20 and len(set(got.values())) == 2
+    assert all(got[i] == got[i % 2] for i in got)

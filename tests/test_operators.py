@@ -92,3 +92,24 @@ def test_connected_groups_on_long_chains(spark):
     first, second = ids[:60], ids[60:99]
     expected = {n: min(first) for n in first} | {n: min(second) for n in second} | {ids[99]: ids[99]}
     assert got == expected
+
+
+def test_hot_key_of_a_lookup_is_split(spark):
+    """With broadcasts off, the feed rows of one name go to several tasks and keep their result."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        feed = spark.range(0, 200_000, 1, 8).select("id", F.when(F.col("id") % 5 > 0, 0).otherwise(F.col("id") % 1000).alias("name"))
+        stored = spark.range(1000).select(F.col("id").alias("stored_id"), F.col("id").alias("stored_name"))
+        found = lookup(feed, stored, [(F.col("name"), F.col("stored_name"))], "stored_id", "parent")
+        rows = found.collect()
+        assert len(rows) == 200_000 and all(r.parent_id == r.name and r.parent_status is None for r in rows)
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

@@ -2,9 +2,13 @@
 
 import collections
 import datetime as dt
+import random
 import re
 
-from staffline.plans import reports, skills
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
+
+from staffline.plans import learning, reports, skills
 
 D2 = dt.date(2024, 6, 30)
 
@@ -187,18 +191,90 @@ def test_candidate_pipeline_and_job_fill(stored, model):
     assert got == {j: (filled[j], filled[j] > 0) for j in jobs}
 
 
-def test_learned_ranking_reranks_skill_matches(stored):
-    from staffline.plans import learning
+def test_conversion_months_and_services(stored, model):
+    jobs, ints = by(model["jobs"], "job_id"), by(model["interviews"], "interview_id")
+    category = {c["job_category_id"]: c["job_category_name"] for c in model["job_category"]}
+    level = {s["job_seniority_id"]: s["seniority_level"] for s in model["seniority_level"]}
+    interviewed = {i["application_id"] for i in model["interviews"]}
+    offered = {ints[o["interview_id"]]["application_id"] for o in model["offers"]}
+    groups = {(category[j["job_category_id"]], level[j["job_seniority_id"]]): [0, 0, 0] for j in model["jobs"]}
+    months = collections.defaultdict(list)
+    for a in model["applications"]:
+        j = jobs[a["job_id"]]
+        counts = groups[category[j["job_category_id"]], level[j["job_seniority_id"]]]
+        for at, hit in enumerate((True, a["application_id"] in interviewed, a["application_id"] in offered)):
+            counts[at] += hit
+        months[a["application_date"].strftime("%Y-%m"), category[j["job_category_id"]]].append(a["candidate_id"])
+    expected = {(*key, n, i, o, round(i / n, 9) if n else None, round(o / n, 9) if n else None) for key, (n, i, o) in groups.items()}
+    report = reports.conversion_by_category_seniority(stored)
+    assert as_set(report, report.columns) == expected
+    assert as_set(reports.monthly_applications_by_category(stored), ["month", "job_category_name", "applications", "candidates"]) == {
+        (*key, len(people), len(set(people))) for key, people in months.items()}
+
+    others = {r["recruiter_id"] for r in model["recruiters"] if not r["additional_service_provider"]}
+    columns = ["service_id", "recruiter_id", "candidate_id"]
+    assert as_set(reports.non_provider_services(stored), columns) == {
+        tuple(b[c] for c in columns) for b in model["candidate_service_recruiter"] if b["recruiter_id"] in others}
+    supply = collections.Counter(t for d in model["candidate_details"] for t in terms(d["skills"]))
+    assert [tuple(r) for r in skills.approx_top_skills(stored, 5).collect()] == sorted(supply.items(), key=lambda x: (-x[1], x[0]))[:5]
+
+
+def test_recruiter_interview_load(stored, model):
+    def monday(day):
+        return day - dt.timedelta(days=day.weekday())
 
-    ranked = learning.learned_candidate_job_ranking(stored, D2, k=5, shortlist=20).collect()
-    shortlist = {(r.job_id, r.candidate_id) for r in skills.match_candidates_to_jobs(stored, D2, k=20).collect()}
-    assert ranked
-    assert {(r.job_id, r.candidate_id) for r in ranked} <= shortlist
+    held = collections.Counter((i["recruiter_id"], monday(i["interview_date"])) for i in model["interviews"])
+    expected = set()
+    for r in model["recruiters"]:
+        own = [j for j in model["jobs"] if j["recruiter_id"] == r["recruiter_id"]]
+        for week in {w for _, w in held}:
+            still = sum(j["valid_from"] <= week + dt.timedelta(days=6) and j["valid_till"] >= week for j in own)
+            expected.add((r["recruiter_id"], week, held[r["recruiter_id"], week], len(own), still))
+    report = reports.recruiter_interview_load(stored)
+    assert as_set(report, report.columns) == expected and report.count() == len(expected)
+
+
+def test_best_candidates_equal_all_pairs(spark):
+    """Random lists, some too long to index, with repeated values and people without terms."""
+    rng = random.Random(5)
+    vocabulary = [f"t{i:02}" for i in range(14)]
+
+    def some(most):
+        return sorted(rng.sample(vocabulary, rng.randint(0, most)))
+
+    jobs = [(j, rng.randint(1, 2), some(4 if j % 5 else 12), rng.choice([0.0, 0.5, 1.0])) for j in range(30)]
+    people = [(c, rng.randint(1, 2), some(5 if c % 9 else 13), float(rng.randint(0, 3))) for c in range(150)]
+    for least in (0, 1):
+        expected = set()
+        for j, city, terms, worth in jobs:
+            shared = [(c, len(set(terms) & set(has)), value) for c, at, has, value in people if at == city]
+            ranked = sorted((-(worth * n + value), c, n) for c, n, value in shared if n >= least)
+            expected |= {(j, c, -points) for points, c, _ in ranked[:7]}
+        got = skills.best_candidates(
+            spark.createDataFrame(jobs, "job_id int, city_id int, terms array<string>, term_value double"),
+            spark.createDataFrame(people, "candidate_id int, city_id int, terms array<string>, value double"), 7, least)
+        assert as_set(got, ["job_id", "candidate_id", "points"]) == expected
+
+
+def test_learned_ranking_is_the_best_of_the_whole_city(stored):
+    model = learning.offer_chance_model(stored, D2)
+    got = learning.learned_candidate_job_ranking(stored, D2, k=5, model=model).collect()
+    pairs = skills.open_jobs(stored, D2).join(stored("candidates").select("candidate_id", "city_id"), "city_id").select(
+        "job_id", "candidate_id", F.lit(D2).alias("on_date"))
+    scored = model.transform(learning._pair_features(pairs, stored, "on_date")).select(
+        "job_id", "candidate_id", vector_to_array("probability")[1].alias("p")).collect()
     per_job = collections.defaultdict(list)
-    for r in ranked:
-        per_job[r.job_id].append((r["rank"], r.offer_probability))
-    for rows in per_job.values():
-        rows.sort()
-        assert [r for r, _ in rows] == list(range(1, len(rows) + 1)) and len(rows) <= 5
-        probs = [p for _, p in rows]
-        assert probs == sorted(probs, reverse=True) and all(0 <= p <= 1 for p in probs)
+    for r in scored:
+        per_job[r.job_id].append((-round(r.p, 9), r.candidate_id))
+    expected = {(j, rank): p for j, ranked in per_job.items() for rank, (p, _) in enumerate(sorted(ranked)[:5], 1)}
+    assert {(r.job_id, r["rank"]): -round(r.offer_probability, 9) for r in got} == expected
+    assert len({(r.job_id, r.candidate_id) for r in got}) == len(got)
+
+
+def test_learned_ranking_ignores_what_happened_later(stored):
+    def until(name):
+        dates = {"applications": F.to_date("application_date"), "interviews": F.col("interview_date")}
+        return stored(name).filter(dates[name] < F.lit(D2)) if name in dates else stored(name)
+
+    first, second = (learning.offer_chance_model(t, D2).stages[-1].coefficients.toArray() for t in (stored, until))
+    assert abs(first - second).max() < 1e-6
