@@ -12,10 +12,14 @@ import re
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _DOUBLE_SPACE = re.compile(r"\s ")
 #: Python counts these as white space, the tokenizers' patterns do not.
 _CONTROLS = re.compile("[\x1c-\x1f]")
+#: A stop behind a letter, which a space may part from its word where white space is dropped.
+_STOP = r"(\p{L})([.,])"
 _SPACED_WORDS = re.compile(r"\s*\S+|\s+")
 #: Marks a cached piece that stands as it is; all others follow one space, which they leave out.
 _AS_IS = "\x1f"
@@ -53,6 +57,8 @@ class WordEncoder:
             self.edge[ends or [i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
             spaced, bare = (self.library.encode(x, add_special_tokens=False).ids for x in (" a", "a"))
             self.drops_space = spaced == bare
+            joined, parted = (self.library.encode(x, add_special_tokens=False).ids for x in ("a.b, a.)", "a .b , a .)"))
+            self.parts_stops = self.drops_space and joined == parted
             self._clear()
 
     def _clear(self) -> None:
@@ -95,11 +101,21 @@ class WordEncoder:
         self._start()
         return len(self.edge)
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and each text's first id (one more at the end)."""
-        self._start()
-        if len(self.known) > _CACHED_WORDS or self.chars > _CACHED_CHARS:
-            self._clear()
+    def _known(self, words: list[str]) -> np.ndarray:
+        """The number of each word among the known ones, new words included."""
+        at = list(map(self.known.get, words))
+        if None in at:
+            self._learn(list(dict.fromkeys(w for w, i in zip(words, at) if i is None)))
+            at = list(map(self.known.__getitem__, words))
+        return np.array(at, np.int64)
+
+    def _numbered(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all words of the texts in a row, and each text's first word (one more at the end)."""
+        if self.parts_stops and not any(c in t for t in texts if t for c in "\x1c\x1d\x1e\x1f"):
+            whole = pc.replace_substring_regex(pa.array([t or "" for t in texts], pa.large_string()), _STOP, r"\1 \2")
+            split = pc.utf8_split_whitespace(whole)
+            found = split.flatten().dictionary_encode()
+            return self._known(found.dictionary.to_pylist())[found.indices.to_numpy()], split.offsets.to_numpy()
         words, bounds = [], [0]
         for text in texts:
             if text:
@@ -114,13 +130,16 @@ class WordEncoder:
                     words.append(_AS_IS + first)
                     words += rest
             bounds.append(len(words))
-        at = list(map(self.known.get, words))
-        if None in at:
-            self._learn(list(dict.fromkeys(w for w, i in zip(words, at) if i is None)))
-            at = list(map(self.known.__getitem__, words))
-        word = np.array(at, np.int64)
+        return self._known(words), np.array(bounds)
+
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and each text's first id (one more at the end)."""
+        self._start()
+        if len(self.known) > _CACHED_WORDS or self.chars > _CACHED_CHARS:
+            self._clear()
+        word, bounds = self._numbered(texts)
         begin = self.ends[word]
         lengths = self.ends[word + 1] - begin
         total = np.concatenate([[0], np.cumsum(lengths)])
         gather = np.repeat(begin - total[:-1], lengths) + np.arange(total[-1])
-        return self.ids[gather], total[np.array(bounds)]
+        return self.ids[gather], total[bounds]

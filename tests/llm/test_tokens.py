@@ -14,7 +14,8 @@ from staffline.llm.tokens import WordEncoder, tokenizer_path
 
 # Invented texts that are awkward to tokenize.
 ODD = [None, "", " ", "\n\n", "plain words only", "Two  spaces,\ttabs\r\nand lines ", "naïve café Ünï 東京 🙂 é", "<|endoftext|> [UNK] </w>",
-       "don't can't 12,345.67 a_b-c/d", "x" * 3000, "word " * 4000, "\x1c\x1d odd   blanks   here", "ends with space ", "CamelCase ALLCAPS"]
+       "don't can't 12,345.67 a_b-c/d", "x" * 3000, "word " * 4000, "\x1c\x1d odd   blanks   here", "ends with space ", "CamelCase ALLCAPS",
+       "End. of,a.b...c ,. é. 日本. x.) it's. A.B.C., ß,\u0301 3.14,15 <|endoftext|>. <|endoftext|.>"]
 
 
 def ids_of(name, text):
@@ -28,6 +29,8 @@ def test_word_cache_gives_the_library_ids(name):
         ids, bounds = encoder.encode(ODD)
         for text, a, b in zip(ODD, bounds[:-1], bounds[1:]):
             assert ids[a:b].tolist() == ids_of(name, text), repr(text)[:60]
+        for text in ODD:  # alone, no other text decides how it is split
+            assert encoder.encode([text])[0].tolist() == ids_of(name, text), repr(text)[:60]
 
 
 def test_counts_come_from_the_cache_on_a_second_run(spark, tmp_path):
