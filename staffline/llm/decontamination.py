@@ -26,7 +26,7 @@ CHARS_PER_PASS = 5_000_000
 RADIUS = 7
 #: Bits by which a whole stretch may differ from its item; similar ones differ by a few.
 WHOLE_RADIUS = 20
-#: Counts of one byte hold windows up to this size.
+#: As many word pairs as counts of one byte hold.
 MOST_COUNTED = 255
 WINDOWS = (32, 16, 8, 4, 2)
 
@@ -55,6 +55,21 @@ def _fingerprints(counts: np.ndarray, at: np.ndarray, size: int | np.ndarray) ->
     return np.ascontiguousarray(majority.astype(np.uint8)).view(np.uint64).ravel()
 
 
+def _whole_fingerprints(counts: np.ndarray, at: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """As ``_fingerprints``, for stretches of any length: the pairs of long ones are counted part by part."""
+    prints = _fingerprints(counts, at, np.minimum(size, MOST_COUNTED + 1))
+    long = np.flatnonzero(size > MOST_COUNTED + 1)
+    for first in range(0, len(long), 10_000):
+        part = long[first:first + 10_000]
+        begin, end = at[part], at[part] + size[part] - 1
+        total = np.zeros((len(part), 64), np.int64)
+        for done in range(0, int((end - begin).max()), MOST_COUNTED):
+            inside = counts[np.minimum(begin + done + MOST_COUNTED, end)] - counts[np.minimum(begin + done, end)]
+            total += inside.view(np.uint8).reshape(-1, 64)
+        prints[part] = np.packbits(total > ((end - begin) // 2)[:, None], axis=1, bitorder="little").view(np.uint64).ravel()
+    return prints
+
+
 class BenchmarkIndex:
     """Finds benchmark items in texts; holds one bounded block of items."""
 
@@ -69,7 +84,7 @@ class BenchmarkIndex:
                 size = next(w for w in WINDOWS if 2 * w <= n or w == 2)
                 at = np.arange(n - size + 1)
                 windows.setdefault(size, []).append((_fingerprints(_bit_counts(words), at, size), np.full(len(at), len(self.ids)), at))
-                whole.append(_fingerprints(_bit_counts(words), np.zeros(1, int), min(n, MOST_COUNTED))[0])
+                whole.append(_whole_fingerprints(_bit_counts(words), np.zeros(1, int), np.array([n]))[0])
                 self.ids.append(item_id)
                 self.sizes.append(n)
                 self.shingles.append(np.unique(shingle_hashes(words, bounds, shingle_words)[0], return_counts=True))
@@ -116,8 +131,8 @@ class BenchmarkIndex:
             return np.zeros((0, 3), np.int64)
         text, item, at = np.concatenate(found).T
         start = np.maximum(at, bounds[text])
-        size = np.minimum(np.minimum(at + self.sizes[item], bounds[text + 1]) - start, MOST_COUNTED)
-        close = np.bitwise_count(_fingerprints(counts, start, size) ^ self.whole[item]) <= WHOLE_RADIUS
+        size = np.minimum(at + self.sizes[item], bounds[text + 1]) - start
+        close = np.bitwise_count(_whole_fingerprints(counts, start, size) ^ self.whole[item]) <= WHOLE_RADIUS
         return np.unique(np.stack([text, item, at], axis=1)[close], axis=0)
 
     def _similarity(self, item: int, stretch: np.ndarray) -> float:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from staffline.llm.decontamination import benchmark_matches, without_benchmark_passages
+from staffline.llm.decontamination import BenchmarkIndex, benchmark_matches, without_benchmark_passages
 from staffline.llm.language import codewords, identify_languages, train_languages, with_clear_language
 from staffline.llm.quality import score_quality, train_quality, with_good_quality
 from staffline.llm.toxicity import score_toxicity, train_toxicity
@@ -103,3 +103,12 @@ def test_benchmark_items_are_found_inside_texts(spark):
     clean = without_benchmark_passages(docs, benchmark)
     assert clean.columns == docs.columns and sorted(r.doc_id for r in clean.collect()) == [3, 3, 5, 6, 7]
     assert benchmark_matches(docs, benchmark.limit(0)).count() == 0
+
+
+def test_long_items_with_another_opening_are_found():
+    rng = np.random.default_rng(12)
+    words = [f"{a}{b}" for a in PLAIN for b in PLAIN]
+    items = [rng.choice(words, 2000) for _ in range(8)]
+    index = BenchmarkIndex([(i, " ".join(item)) for i, item in enumerate(items)], 5, 0.8)
+    texts = [" ".join([*rng.choice(words, 200), *item[200:]]) for item in items]
+    assert [(text, item) for text, item, *_ in index.matches(texts)] == [(i, i) for i in range(8)]
