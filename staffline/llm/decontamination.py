@@ -6,8 +6,8 @@ size that fits the item at least twice.  Fingerprints lie in tables by each of t
 document's window shares an entry with it.  For each hit the item-sized stretch of the
 document is compared with the item, by its fingerprint and then by weighted shingle similarity.
 
-An item and a stretch that are similar enough always share a window without any change, so
-radius and stride lose no match that the exact comparison would accept.
+Windows are short enough that, with five-word shingles and a threshold of 0.8, changes to single
+words leave a run of unchanged words that holds a whole window wherever the strides fall.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ RADIUS = 7
 WHOLE_RADIUS = 20
 #: As many word pairs as counts of one byte hold.
 MOST_COUNTED = 255
-WINDOWS = (32, 16, 8, 4, 2)
+WINDOWS = (16, 8, 4, 2)
 
 #: Spreads the bits of a byte over the bytes of a 64-bit number, which then count up to 255 each.
 _SPREAD = np.array([sum(((b >> k) & 1) << (8 * k) for k in range(8)) for b in range(256)], np.uint64)

@@ -112,3 +112,12 @@ def test_long_items_with_another_opening_are_found():
     index = BenchmarkIndex([(i, " ".join(item)) for i, item in enumerate(items)], 5, 0.8)
     texts = [" ".join([*rng.choice(words, 200), *item[200:]]) for item in items]
     assert [(text, item) for text, item, *_ in index.matches(texts)] == [(i, i) for i in range(8)]
+
+
+def test_a_changed_middle_word_hides_no_item_wherever_it_stands():
+    rng = np.random.default_rng(13)
+    words = [f"{a}{b}" for a in PLAIN for b in PLAIN]
+    items = [rng.choice(words, 64) for _ in range(100)]
+    index = BenchmarkIndex([(i, " ".join(item)) for i, item in enumerate(items)], 5, 0.8)
+    texts = [" ".join([*rng.choice(words, before), *item[:32], "another", *item[33:]]) for item in items for before in range(8)]
+    assert [(text, item) for text, item, *_ in index.matches(texts)] == [(i, i // 8) for i in range(800)]
