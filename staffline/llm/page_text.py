@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ARTICLE, OPEN = 1, 0
+#: ENCLOSED lines are from an article inside an element that is usually beside the main text.
+ARTICLE, ENCLOSED, OPEN = 2, 1, 0
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|title|svg|iframe|textarea)\b.*?(?:</\1\s*>|$)"
@@ -32,25 +33,26 @@ h3 h4 h5 h6 head header hr html li main nav ol p pre section table tbody td tfoo
 _ASIDE = frozenset("nav footer aside form button select dialog head menu".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _NAMED = re.compile(r"(?:class|id|role|aria-label)\s*=\s*[\"']?([^\"'>]*)", re.I)
-#: Words in an element's class, id or role that mark it as something beside the main text.
-_BESIDE = re.compile(
-    r"(?:^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|menu|modal"
-    r"|nav\w*|newsletter|notice|popup|promo\w*|related|replies|search|share|sidebar|social|sponsor\w*|subscribe|widget)(?=$|[\s_-])", re.I)
+#: Names in an element's class, id or role that mark it as something beside the main text.
+_BESIDE_WORD = (r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|menu|modal"
+                r"|nav\w*|newsletter|notice|popup|promo\w*|related|replies|search|share|sidebar|social|sponsor\w*|subscribe|widget)")
+#: A whole name counts, not a part: "comment-list" does, "with-comments" and "no-sidebar" do not.
+_BESIDE = re.compile(rf"(?:^|\s){_BESIDE_WORD}(?:[_-]+(?:{_BESIDE_WORD}|area|bar|body|box|form|items?|links?|list|posts?|section|\d+))*(?=$|\s)", re.I)
 _SPACE = re.compile(r"\s+")
 
 
 def page_lines(page: str | None) -> list[tuple[int, str]]:
-    """The lines of text of a page outside menus and the like, each with ARTICLE or OPEN."""
+    """The lines of text of a page outside menus and the like, each with ARTICLE, ENCLOSED or OPEN."""
     lines: list[tuple[int, str]] = []
     held: list[str] = []
-    stack: list[tuple[str, bool, bool]] = []  # element, beside the main text, within an article
-    beside = article = False
+    stack: list[tuple[str, bool, int]] = []  # element, beside the main text, kind of its lines
+    beside, article = False, OPEN
 
     def end_line() -> None:
         text = _SPACE.sub(" ", html.unescape("".join(held))).strip()
         held.clear()
         if text:
-            lines.append((ARTICLE if article else OPEN, text))
+            lines.append((article, text))
 
     at, page = 0, page or ""
     for found in _MARKUP.finditer(page):
@@ -68,15 +70,17 @@ def page_lines(page: str | None) -> list[tuple[int, str]]:
             if any(x[0] == name for x in stack):
                 while stack.pop()[0] != name:
                     pass
-                _, beside, article = stack[-1] if stack else ("", False, False)
+                _, beside, article = stack[-1] if stack else ("", False, OPEN)
         elif name not in _VOID and not found[4].endswith("/"):
             if name in ("p", "li") and stack and stack[-1][0] == name:
                 stack.pop()  # the end tag may be left out
-                _, beside, article = stack[-1] if stack else ("", False, False)
+                _, beside, article = stack[-1] if stack else ("", False, OPEN)
             named = " ".join(_NAMED.findall(found[4]))
             beside = beside or name in _ASIDE or (name == "header" and not article) or (
                 name not in ("html", "body", "main", "article") and bool(_BESIDE.search(named)))
-            article = article or name in ("article", "main")
+            if name in ("article", "main") and not (beside and _BESIDE.search(named)):
+                article = ENCLOSED if beside or article == ENCLOSED else ARTICLE
+                beside = False
             stack.append((name, beside, article))
     if not beside:
         held.append(page[at:])
@@ -110,7 +114,7 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
 def main_text(lines: list[tuple[int, str]], neighbour: list[tuple[int, str]] | None) -> str:
     """The page's main text, given the lines of the page with the nearest URL."""
     shared = shared_lines([t for _, t in lines], [t for _, t in neighbour]) if neighbour else ()
-    own = [(kind, text) for i, (kind, text) in enumerate(lines) if kind == ARTICLE or i not in shared]
+    own = [(kind, text) for i, (kind, text) in enumerate(lines) if kind != OPEN or i not in shared]
     best = max((kind for kind, _ in own), default=OPEN)
     return " ".join(text for kind, text in own if kind == best)
 

@@ -1,6 +1,6 @@
 """Main text of small invented pages."""
 
-from staffline.llm.page_text import extract_main_text, shared_lines
+from staffline.llm.page_text import extract_main_text, main_text, page_lines, shared_lines
 
 
 def test_longest_common_subsequence():
@@ -25,3 +25,11 @@ def test_main_text(spark):
     assert found[2] == found[3] == "" and found[None] == "plain words"
     assert all(found[10 + k] == f"Story {k} tells of case {k}." for k in range(5))
     assert extract_main_text(frame.limit(0)).count() == 0
+
+
+def test_wrappers_named_after_what_they_lack_or_hold_keep_their_article():
+    inside = '<article><p>Story.</p></article><div class="comments"><article class="comment">First!</article><article>Second!</article></div>'
+    for name in ("site no-sidebar", "content-sidebar-wrap", "page-content with-comments", "sidebar"):
+        text = main_text(page_lines(f'<body><div class="{name}">{inside if name != "sidebar" else inside[:34]}</div></body>'), None)
+        assert text == "Story.", name
+    assert main_text(page_lines('<div>Open story.</div><div class="comment-list">First!</div>'), None) == "Open story."
