@@ -2,7 +2,7 @@
 
 A page is cut into lines of text, each from the article, from a part that is never main text
 (menus, footers, adverts, forms, comments and the like), or open.  Pages are put in the order
-of host and URL path, so each stands beside the page with the nearest URL.  Their lines are
+of host, URL path and query, so each stands beside the page with the nearest URL.  Their lines are
 aligned by longest common subsequence, and lines that both pages share outside the article
 are template text and go.  What is left is the article or, on a page that marks none, the
 open lines.
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import html
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -126,23 +126,26 @@ def _common(a: str, b: str) -> int:
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows() -> Iterator[tuple]:
         for batch in batches:
-            yield from zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "_host", "_path", "_html")))
+            yield from zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "_part", "_host", "_path", "_own", "_html")))
 
     def results() -> Iterator[tuple]:
-        before = here = None
+        before, copies = None, []
         for row in rows():
-            after = (*row[:4], page_lines(row[4]))
-            if here:
-                yield finished(before, here, after)
-            before, here = here, after
-        if here:
-            yield finished(before, here, None)
-
-    def finished(before: tuple | None, here: tuple, after: tuple | None) -> tuple:
-        near = [x for x in (before, after) if x and x[2] == here[2] and x[3] != here[3]]
-        nearest = max(near, key=lambda x: _common(x[3], here[3]), default=None)
-        text = main_text(here[4], nearest and nearest[4])
-        return here[0], here[1], text, len(text)
+            here = (*row[:6], page_lines(row[6]))
+            if copies and here[2:5] != copies[0][2:5]:
+                yield from finished(before, copies, here)
+                before, copies = copies[0], []
+            copies.append(here)
+        if copies:
+            yield from finished(before, copies, None)
+
+    def finished(before: tuple | None, copies: list[tuple], after: tuple | None) -> Iterator[tuple]:
+        near = [x for x in (before, after) if x and x[2:4] == copies[0][2:4]]
+        nearest = max(near, key=lambda x: _common(x[4], copies[0][4]), default=None)
+        for page_id, url, *_, own, lines in copies:
+            if own:
+                text = main_text(lines, nearest and nearest[6])
+                yield page_id, url, text, len(text)
 
     def batch_of(part: list[tuple]) -> pa.RecordBatch:
         types = pa.int64(), pa.string(), pa.string(), pa.int64()
@@ -158,18 +161,43 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch_of(part)
 
 
+def _in_parts(keyed: DataFrame) -> DataFrame:
+    """The pages in parts by host, path and id; each part also has the pages next to it, which are not its own."""
+    parts = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = ["_host", "_path", "_id"]
+    keys = keyed.select(key)
+    sample = sorted(tuple(r) for r in keys.orderBy(F.xxhash64(*key), *key).limit(30 * parts).collect())
+    bounds = sorted(set(sample[::max(1, -(-len(sample) // parts))][1:]))
+    urls = sorted({b[:2] for b in bounds})
+    # Even slots lie between the URLs at which parts begin, odd ones hold such a URL.
+    slot = F.udf(lambda host, path: bisect_left(urls, (host, path)) + bisect_right(urls, (host, path)), "int")
+    first = keys.groupBy("_host", "_path").agg(F.min("_id").alias("_id"))
+    ends = first.groupBy(slot("_host", "_path").alias("slot")).agg(F.min(F.struct(*key)).alias("low"), F.max(F.struct(*key)).alias("high"))
+    around = sorted({tuple(page) for r in ends.collect() for page in (r.low, r.high)})
+    beside = set()
+    for part, bound in enumerate(bounds, 1):
+        at = bisect_left(around, bound[:2])
+        beside.update((*page, part) for page in around[max(at - 1, 0):at + 1])
+        beside.update((*page, part - 1) for page in around[at:at + 2])
+    part = F.udf(lambda *page: bisect_right(bounds, page), "int")
+    own = keyed.withColumn("_part", part(*key)).withColumn("_own", F.lit(True))
+    if beside:
+        others = keyed.sparkSession.createDataFrame(sorted(beside), "_host string, _path string, _id long, _part int")
+        own = own.unionByName(keyed.join(F.broadcast(others), key).withColumn("_own", F.lit(False)))
+    return own.repartitionById(len(bounds) + 1, "_part").sortWithinPartitions("_part", *key, "_own")
+
+
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per row of ``pages``: page_id, url, text and n_chars (its code points).
 
     White space within a line becomes one space, and lines are joined by one space.  A null
-    or empty page has an empty text.  Pages with a null URL are paired with each other;
-    copies of a URL are not paired, so they lose nothing to each other.  Other columns are
-    ignored.  A page at the edge of a task's range is compared with its neighbour inside it.
+    or empty page has an empty text.  Copies of a URL, and pages without one, are not
+    paired with each other, so they lose nothing to each other.  Other columns are ignored.
     """
     url = F.coalesce(F.lower(url_col), F.lit(""))
     host = F.regexp_replace(F.regexp_extract(url, r"^(?:[a-z][a-z0-9+.-]*:)?//([^/?#]*)", 1), r"^(www|m)\.", "")
-    path = F.regexp_extract(url, r"^(?:(?:[a-z][a-z0-9+.-]*:)?//[^/?#]*)?([^?#]*)", 1)
+    path = F.regexp_extract(url, r"^(?:(?:[a-z][a-z0-9+.-]*:)?//[^/?#]*)?([^#]*)", 1)
     keyed = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"),
-                         host.alias("_host"), path.alias("_path"), F.col(html_col).alias("_html"))
-    ordered = keyed.repartitionByRange("_host", "_path", "page_id").sortWithinPartitions("_host", "_path", "page_id")
-    return ordered.mapInArrow(_extract, "page_id long, url string, text string, n_chars long")
+                         host.alias("_host"), path.alias("_path"), F.coalesce(F.col(id_col).cast("long"), F.lit(-2**63)).alias("_id"),
+                         F.col(html_col).alias("_html"))
+    return _in_parts(keyed).mapInArrow(_extract, "page_id long, url string, text string, n_chars long")

@@ -33,3 +33,10 @@ def test_wrappers_named_after_what_they_lack_or_hold_keep_their_article():
         text = main_text(page_lines(f'<body><div class="{name}">{inside if name != "sidebar" else inside[:34]}</div></body>'), None)
         assert text == "Story.", name
     assert main_text(page_lines('<div>Open story.</div><div class="comment-list">First!</div>'), None) == "Open story."
+
+
+def test_pages_told_apart_by_query_and_copies_lose_their_template(spark):
+    pages = [(10 * k + copy, f"https://d.example/index.php?id={k}", f"<div>All offers</div><div>Story {k}.</div><div>Made by us</div>")
+             for k in range(12) for copy in range(4)]
+    rows = extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in rows} == {i: f"Story {i // 10}." for i, *_ in pages} and len(rows) == len(pages)
