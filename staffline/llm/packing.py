@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffline.llm.tokens import WordEncoder
+from staffline.llm.tokens import TextEncoder
 from staffline.operators.materialize import materialize
 
 PIECES_PER_TASK = 20_000
@@ -62,7 +62,7 @@ class OpenSequences:
         return self.at[room].pop(), room
 
 
-def _encode_pieces(encoder: WordEncoder, capacity: int, end_id: int, with_ids: bool):
+def _encode_pieces(encoder: TextEncoder, capacity: int, end_id: int, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc_ids, texts = (c.to_pylist() for c in batch.columns)
@@ -115,7 +115,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, e
     Repeated rows are placed once each, null ids are kept, and other columns are ignored.
     """
     source = docs.select(F.col(id_col).cast("long"), F.col(text_col))
-    pieces = materialize(source.mapInArrow(_encode_pieces(WordEncoder(tokenizer_file), capacity, end_id, False), PIECES))
+    pieces = materialize(source.mapInArrow(_encode_pieces(TextEncoder(tokenizer_file), capacity, end_id, False), PIECES))
     tasks = max(1, -(-pieces.count() // PIECES_PER_TASK))
     order = [F.desc("length"), "doc_id", "piece", "ids_crc32"]
     dealt = (pieces.withColumn("_task", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(tasks)))
@@ -128,7 +128,7 @@ def packed_sequences(docs: DataFrame, placed: DataFrame, tokenizer_file: str, ca
     """The token ids of every sequence that :func:`pack_documents` planned: sequence_id, ids."""
     source = docs.select(F.col(id_col).cast("long"), F.col(text_col))
     encoded = source.mapInArrow(
-        _encode_pieces(WordEncoder(tokenizer_file), capacity, end_id, True), f"{PIECES}, ids array<long>")
+        _encode_pieces(TextEncoder(tokenizer_file), capacity, end_id, True), f"{PIECES}, ids array<long>")
     key = ["doc_id", "piece", "ids_crc32"]
     encoded = encoded.select(*(F.col(c).alias(f"_{c}") for c in key), "ids").dropDuplicates([f"_{c}" for c in key])
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key]

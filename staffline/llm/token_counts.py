@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffline.llm.tokens import WordEncoder
+from staffline.llm.tokens import TextEncoder
 from staffline.operators.materialize import materialize
 from staffline.session import checkpoint_root
 
@@ -29,7 +29,7 @@ def tokenizer_digest(tokenizer_file: str) -> str:
     return hashlib.sha256(Path(tokenizer_file).read_bytes() + version("tokenizers").encode()).hexdigest()
 
 
-def _count(encoder: WordEncoder):
+def _count(encoder: TextEncoder):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1).to_pylist()
@@ -57,7 +57,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str | None = None,
 
     stored = spark.read.schema(CACHE).parquet(cache).filter(F.col("tokenizer") == digest)
     misses = texts.select("content", "text").dropDuplicates(["content"]).join(stored, "content", "left_anti")
-    counted = misses.mapInArrow(_count(WordEncoder(tokenizer_file)), "content binary, n_tokens long")
+    counted = misses.mapInArrow(_count(TextEncoder(tokenizer_file)), "content binary, n_tokens long")
     counted.select(F.lit(digest).alias("tokenizer"), "content", "n_tokens").write.mode("append").parquet(cache)
 
     # Runs that filled the cache at the same time may have stored a text twice.

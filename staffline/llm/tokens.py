@@ -1,30 +1,28 @@
-"""Token ids of whole texts from a tokenizer file, encoding every distinct word once per task.
+"""Token ids of whole texts from a tokenizer file, as the ``tokenizers`` library gives them.
 
-Byte-level BPE vocabularies split a text wherever white space begins, so a text's ids are the
-ids of its words, each taken with the white space before it.  :class:`WordEncoder` keeps the
-ids of the words it has met; the ``tokenizers`` library encodes the others.
+Byte-level BPE vocabularies are read by ``tiktoken``, which encodes the same vocabulary several times
+faster.  Where words end with tokens of their own, a mark byte stands for that end.  Texts with
+characters that the two libraries may class differently go through ``tokenizers``.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import unicodedata
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_DOUBLE_SPACE = re.compile(r"\s ")
-#: Python counts these as white space, the tokenizers' patterns do not.
-_CONTROLS = re.compile("[\x1c-\x1f]")
-#: A stop behind a letter, which a space may part from its word where white space is dropped.
-_STOP = r"(\p{L})([.,])"
-_SPACED_WORDS = re.compile(r"\s*\S+|\s+")
-#: Marks a cached piece that stands as it is; all others follow one space, which they leave out.
-_AS_IS = "\x1f"
-_CACHED_WORDS = 800_000
-_CACHED_CHARS = 64_000_000
+_PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_BESIDE_LETTERS = r"('(?:s|t|re|ve|m|ll|d)|\pN|[^ \pL\pN]+)"
+_END = "\x1f"
+#: Blanks that only Python counts as such, the mark itself, a letter whose lower case depends on its
+#: place, and blocks with letters that only newer versions of Unicode know.
+_DISPUTED = re.compile("[\x1c-\x1f\u03a3\u1c80-\u1c8f\ua7c0-\ua7ff\U00010000-\U0001efff]")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -32,114 +30,69 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class WordEncoder:
-    """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)`` does, without truncation or padding."""
+def _bytes_by_letter() -> dict[str, int]:
+    """The byte behind each letter of a byte-level vocabulary: printable ones stand for themselves, the others follow 255."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+class TextEncoder:
+    """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)`` does, without truncation or padding.
+
+    The vocabulary must be a byte-level BPE whose ids follow its merges, either one that keeps white space
+    or one in lower case whose words end with ``</w>``.
+    """
 
     def __init__(self, path: str):
         self.path, self.library = path, None
 
     def __reduce__(self):
-        return WordEncoder, (self.path,)
+        return TextEncoder, (self.path,)
 
     def _start(self) -> None:
-        if self.library is None:
-            from tokenizers import Tokenizer
-
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            self.library = Tokenizer.from_file(self.path)
-            self.library.no_truncation()
-            self.library.no_padding()
-            vocabulary = self.library.get_vocab()
-            self.edge = np.zeros(max(vocabulary.values()) + 1, bool)
-            # Words of letters end with a token that says so, or begin with one that holds the space.
-            ends = [i for token, i in vocabulary.items() if token.endswith("</w>")]
-            self.edge_after = int(bool(ends))
-            self.edge[ends or [i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
-            spaced, bare = (self.library.encode(x, add_special_tokens=False).ids for x in (" a", "a"))
-            self.drops_space = spaced == bare
-            joined, parted = (self.library.encode(x, add_special_tokens=False).ids for x in ("a.b, a.)", "a .b , a .)"))
-            self.parts_stops = self.drops_space and joined == parted
-            self._clear()
-
-    def _clear(self) -> None:
-        self.known: dict[str, int] = {}
-        self.chars = 0
-        self.ids = np.empty(1 << 20, np.uint32)
-        self.ends = np.zeros(1 << 18, np.int64)
-
-    def _store(self, words: list[str], flat: np.ndarray, lengths: np.ndarray) -> None:
-        n = len(self.known)
-        end = self.ends[n]
-        while end + len(flat) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
-        while n + len(words) >= len(self.ends):
-            self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-        self.ids[end:end + len(flat)] = flat
-        self.ends[n + 1:n + 1 + len(words)] = end + np.cumsum(lengths)
-        self.known.update(zip(words, range(n, n + len(words))))
-        self.chars += sum(map(len, words))
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words: those of letters alone in one text, cut where words end; the others one by one."""
-        plain = [w for w in words if w.isalpha()]
-        for at in range(0, len(plain), 2000):
-            part = plain[at:at + 2000]
-            ids = np.array(self.library.encode_batch_fast([" " + " ".join(part)], add_special_tokens=False)[0].ids, np.uint32)
-            cuts = np.flatnonzero(self.edge[ids]) + self.edge_after
-            if len(cuts) == len(part):
-                self._store(part, ids, np.diff(cuts, prepend=0) if self.edge_after else np.diff(cuts, append=len(ids)))
-        others = [w for w in words if w not in self.known]
-        for at in range(0, len(others), 2000):
-            part = others[at:at + 2000]
-            found = self.library.encode_batch_fast(
-                [w[1:] if w.startswith(_AS_IS) else " " + w for w in part], add_special_tokens=False)
-            ids = [e.ids for e in found]
-            self._store(part, np.array(list(chain.from_iterable(ids)), np.uint32), np.array(list(map(len, ids))))
+        if self.library is not None:
+            return
+        import tiktoken
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.library = Tokenizer.from_file(self.path)
+        self.library.no_truncation()
+        self.library.no_padding()
+        with open(self.path, encoding="utf-8") as file:
+            special = {t["content"]: t["id"] for t in json.load(file)["added_tokens"]}
+        letters, ranks = _bytes_by_letter(), {}
+        self.marks_ends = False
+        for token, i in self.library.get_vocab().items():
+            if token not in special:
+                ends = token.endswith("</w>")
+                self.marks_ends |= ends
+                ranks[bytes(letters[c] for c in token.removesuffix("</w>")) + _END.encode() * ends] = i
+        self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")
+        self.fast = tiktoken.Encoding("texts", pat_str=f"[^{_END}]+{_END}" if self.marks_ends else _PARTS,
+                                      mergeable_ranks=ranks, special_tokens={})
+        self.largest = max([*ranks.values(), *special.values()])
 
     def size(self) -> int:
         """One more than the largest id."""
         self._start()
-        return len(self.edge)
-
-    def _known(self, words: list[str]) -> np.ndarray:
-        """The number of each word among the known ones, new words included."""
-        at = list(map(self.known.get, words))
-        if None in at:
-            self._learn(list(dict.fromkeys(w for w, i in zip(words, at) if i is None)))
-            at = list(map(self.known.__getitem__, words))
-        return np.array(at, np.int64)
-
-    def _numbered(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of all words of the texts in a row, and each text's first word (one more at the end)."""
-        if self.parts_stops and not any(c in t for t in texts if t for c in "\x1c\x1d\x1e\x1f"):
-            whole = pc.replace_substring_regex(pa.array([t or "" for t in texts], pa.large_string()), _STOP, r"\1 \2")
-            split = pc.utf8_split_whitespace(whole)
-            found = split.flatten().dictionary_encode()
-            return self._known(found.dictionary.to_pylist())[found.indices.to_numpy()], split.offsets.to_numpy()
-        words, bounds = [], [0]
-        for text in texts:
-            if text:
-                if _CONTROLS.search(text):
-                    words.append(_AS_IS + text)
-                elif self.drops_space:
-                    words += text.split()
-                elif _DOUBLE_SPACE.search(text):
-                    words += [_AS_IS + w for w in _SPACED_WORDS.findall(text)]
-                else:
-                    first, *rest = text.split(" ")
-                    words.append(_AS_IS + first)
-                    words += rest
-            bounds.append(len(words))
-        return self._known(words), np.array(bounds)
+        return self.largest + 1
+
+    def _with_ends(self, texts: list[str]) -> list[str]:
+        """Lower-cased texts with the mark behind every part and for white space; marks without a part before them count for nothing."""
+        plain = [" ".join((t if t.isascii() else unicodedata.normalize("NFC", t)).split()).lower() for t in texts]
+        marked = pc.replace_substring_regex(pa.array(plain, pa.large_string()), _BESIDE_LETTERS, rf"{_END}\1{_END}")
+        return [t + _END for t in pc.replace_substring(marked, " ", _END).to_pylist()]
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and each text's first id (one more at the end)."""
+        """The ids of all texts in a row, and each text's first id (one more at the end); a null text is empty."""
         self._start()
-        if len(self.known) > _CACHED_WORDS or self.chars > _CACHED_CHARS:
-            self._clear()
-        word, bounds = self._numbered(texts)
-        begin = self.ends[word]
-        lengths = self.ends[word + 1] - begin
-        total = np.concatenate([[0], np.cumsum(lengths)])
-        gather = np.repeat(begin - total[:-1], lengths) + np.arange(total[-1])
-        return self.ids[gather], total[bounds]
+        texts = [t or "" for t in texts]
+        slow = {i for i, t in enumerate(texts) if self.special.search(t) or self.marks_ends and _DISPUTED.search(t)}
+        ready = ["" if i in slow else t for i, t in enumerate(texts)]
+        ids = list(map(self.fast.encode_ordinary, self._with_ends(ready) if self.marks_ends else ready))
+        for i in slow:
+            ids[i] = self.library.encode(texts[i], add_special_tokens=False).ids
+        bounds = np.cumsum([0, *map(len, ids)])
+        return np.fromiter(chain.from_iterable(ids), np.uint32, bounds[-1]), bounds

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from staffline.llm.packing import OpenSequences, pack_documents, packed_sequences
 from staffline.llm.token_counts import count_tokens
-from staffline.llm.tokens import WordEncoder, tokenizer_path
+from staffline.llm.tokens import TextEncoder, tokenizer_path
 
 # Invented texts that are awkward to tokenize.
 ODD = [None, "", " ", "\n\n", "plain words only", "Two  spaces,\ttabs\r\nand lines ", "naïve café Ünï 東京 🙂 é", "<|endoftext|> [UNK] </w>",
@@ -23,14 +23,15 @@ def ids_of(name, text):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_word_cache_gives_the_library_ids(name):
-    encoder = WordEncoder(tokenizer_path(name))
-    for _ in range(2):  # from the library, then from the cache
-        ids, bounds = encoder.encode(ODD)
-        for text, a, b in zip(ODD, bounds[:-1], bounds[1:]):
-            assert ids[a:b].tolist() == ids_of(name, text), repr(text)[:60]
-        for text in ODD:  # alone, no other text decides how it is split
-            assert encoder.encode([text])[0].tolist() == ids_of(name, text), repr(text)[:60]
+def test_fast_encoding_gives_the_library_ids(name):
+    rng = random.Random(4)
+    bits = [" ", "  ", "\n", "\t", "\u00a0", "\u3000", "\x85", "\x1e", "\x1f", "a", "B", "'s", "'T", "'", "1", "½", "É", "e\u0301", "ß", "İ", "Σ", "ΑΣ",
+            "漢", "한", "🙂", "\u200d", ".", "--", "_", "<|endoftext|>", "<|startoftext|>", "\x00", "ﬁ", "\U0001d4b3", "\ua7cb", "</w>"]
+    texts = ODD + ["".join(rng.choices(bits, k=rng.randint(1, 20))) for _ in range(3000)]
+    library = Tokenizer.from_file(tokenizer_path(name))
+    ids, bounds = TextEncoder(tokenizer_path(name)).encode(texts)
+    for text, a, b in zip(texts, bounds[:-1], bounds[1:]):
+        assert ids[a:b].tolist() == library.encode(text or "", add_special_tokens=False).ids, repr(text)[:60]
 
 
 def test_counts_come_from_the_cache_on_a_second_run(spark, tmp_path):
