@@ -13,6 +13,8 @@ from staffline.llm.near_duplicates import near_duplicate_groups
 from staffline.llm.packing import pack_documents
 from staffline.llm.page_text import extract_main_text
 from staffline.llm.quality import score_quality, train_quality
+from staffline.llm.retrieval_packing import pack_related_documents
+from staffline.llm.source_divergence import source_divergence
 from staffline.llm.token_counts import count_tokens
 from staffline.llm.tokens import tokenizer_path
 from staffline.llm.toxicity import score_toxicity, train_toxicity
@@ -67,6 +69,16 @@ def pack_all_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pack_documents(_table(spark, folder, "documents"), tokenizer_path("word_bpe_49k.json"))
 
 
+def pack_documents_by_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of every document goes in sequences of 1024 tokens that hold documents that read alike."""
+    return pack_related_documents(_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"))
+
+
+def divergence_of_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the wording of each source is from the others of its language, and the terms that set it apart."""
+    return source_divergence(_table(spark, folder, "documents"))
+
+
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, linking at 85% of common 3-word shingles."""
     return near_duplicate_groups(_table(spark, folder, "documents"), shingle_words=3, percent=85)
