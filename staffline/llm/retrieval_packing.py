@@ -5,7 +5,7 @@ document, once placed, asks an inverted index for the unused document closest to
 then fills the rest of the window; what does not fit begins the next window.
 
 The index is sharded.  Documents are first ordered by topic, the signs of a few random projections
-of their weighted tokens, and cut into ranges, so close documents mostly meet in one shard.  Term
+of their tokens, and cut into ranges, so close documents mostly meet in one shard.  Term
 statistics cover all documents.  A task holds one shard of bounded size at a time and goes on with
 the open window in the next one, so only the last window of a task is left partly filled.  That one
 is cut into sequences whose lengths are powers of two, which need no padding in batches of their length.
@@ -36,17 +36,36 @@ PIECES = [("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
           ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())]
 
 
+class Topics:
+    """Short codes that documents with like tokens share most bits of.
+
+    Each bit is the side of a random direction on which the document's tokens lie, seen from the usual
+    document.  Ids follow the merges of the vocabulary, so a token's id tells roughly how rare it is.
+    """
+
+    def __init__(self, size: int):
+        rank = np.arange(size, dtype=np.float32) + 100
+        directions = np.random.default_rng(11).choice(np.array([-1, 1], np.float32), (size, TOPIC_BITS))
+        self.weighted = directions * np.log(rank / 100)[:, None]
+        self.usual = (self.weighted / rank[:, None]).sum(axis=0) / (1 / rank).sum()
+
+    def of(self, ids: np.ndarray) -> int:
+        away = self.weighted[np.unique(ids)].mean(axis=0) - self.usual
+        return int(((away > 0) << np.arange(TOPIC_BITS)).sum())
+
+
 def _encode(encoder: TextEncoder, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = _id_type(encoder.size())
+        kind, topics = _id_type(encoder.size()), Topics(encoder.size())
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
                 ids, bounds = encoder.encode(part.column(1).to_pylist())
                 whole = [np.append(ids[a:b], end_id).astype(kind) for a, b in zip(bounds[:-1], bounds[1:])]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(map(len, whole), pa.int64()), pa.array([w.tobytes() for w in whole], pa.binary())],
-                    names=["doc_id", "doc_tokens", "ids"])
+                    [part.column(0), pa.array(map(len, whole), pa.int64()), pa.array([w.tobytes() for w in whole], pa.binary()),
+                     pa.array(map(topics.of, whole), pa.int32())],
+                    names=["doc_id", "doc_tokens", "ids", "topic"])
     return run
 
 
@@ -75,9 +94,6 @@ class TermWeights:
     def __init__(self, holding: np.ndarray, documents: int, mean_tokens: float):
         self.kind, self.mean_tokens = _id_type(len(holding)), mean_tokens
         self.rarity = np.maximum(np.log((documents - holding + 0.5) / (holding + 0.5)), 0).astype(np.float32)
-        self.signs = np.random.default_rng(11).choice(np.array([-1, 1], np.float32), (len(holding), TOPIC_BITS))
-        usual = self.rarity * holding
-        self.centre = usual @ self.signs / max(usual.sum(), 1e-9)
 
     def of(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The document's distinct tokens that weigh something, and their weights."""
@@ -87,22 +103,6 @@ class TermWeights:
         telling = weights > 0
         return tokens[telling], weights[telling]
 
-    def topic(self, ids: np.ndarray) -> int:
-        """Documents with like tokens share most of these bits."""
-        tokens, weights = self.of(ids)
-        if not len(tokens):
-            return 0
-        away = weights @ self.signs[tokens] / weights.sum() - self.centre
-        return int(((away > 0) << np.arange(TOPIC_BITS)).sum())
-
-
-def _with_topic(weights: TermWeights):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            topics = [weights.topic(np.frombuffer(ids, weights.kind)) for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(topics, pa.int32())], names=[*batch.schema.names, "topic"])
-    return run
-
 
 class Shard:
     """An inverted index over the documents of one shard that are not yet placed."""
@@ -198,7 +198,7 @@ def _pieces(window: list[tuple], sequence: int) -> list[tuple]:
 
 
 def _packed(docs: DataFrame, encoder: TextEncoder, capacity: int, end_id: int) -> DataFrame:
-    encoded = materialize(docs.mapInArrow(_encode(encoder, end_id), "doc_id long, doc_tokens long, ids binary"))
+    encoded = materialize(docs.mapInArrow(_encode(encoder, end_id), "doc_id long, doc_tokens long, ids binary, topic int"))
     documents, tokens = encoded.agg(F.count("*"), F.sum("doc_tokens")).first()
     holding = np.zeros(encoder.size(), np.int64)
     # One row per token of the vocabulary at most.
@@ -206,10 +206,8 @@ def _packed(docs: DataFrame, encoder: TextEncoder, capacity: int, end_id: int) -
                          .groupBy("token").agg(F.sum("docs")).collect()):
         holding[token] = found
     weights = TermWeights(holding, documents, (tokens or 1) / max(documents, 1))
-    order = ["topic", "_spread", "doc_id"]
-    dealt = (encoded.mapInArrow(_with_topic(weights), "doc_id long, doc_tokens long, ids binary, topic int")
-             .withColumn("_spread", F.xxhash64("ids"))
-             .repartitionByRange(max(1, -(-documents // TASK_DOCS)), *order).sortWithinPartitions(*order))
+    dealt = (encoded.select("doc_id", "topic", "ids").repartitionByRange(max(1, -(-documents // TASK_DOCS)), "topic", "doc_id")
+             .sortWithinPartitions("topic", "doc_id", "ids"))
     columns = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     return dealt.select("doc_id", "ids", F.spark_partition_id().cast("long").alias("_task")).mapInArrow(_fill(capacity, weights), columns)
 

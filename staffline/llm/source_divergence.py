@@ -13,10 +13,11 @@ All arithmetic is on integers.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,42 +26,47 @@ from staffline.operators.materialize import materialize
 from staffline.operators.topk import top_k_per_group
 
 SHARES = 1_000_000_000  # a term's share is counted in units of one part in this many
-HELD_TERMS = 300_000  # distinct terms that a task adds up before it passes them on
-_LOWER_LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
+_LOWER_LETTERS = np.array([c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256)], np.uint8)
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences and documents of each term by language and source, added up over many documents."""
-    times: dict = defaultdict(Counter)
-    docs: dict = defaultdict(Counter)
-
-    def added_up() -> Iterator[pa.RecordBatch]:
-        for (lang, source), found in times.items():
-            terms = list(found)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(terms), pa.string()), pa.array([source] * len(terms), pa.string()),
-                 pa.array(terms, pa.binary()).cast(pa.string()),
-                 pa.array(found.values(), pa.int64()), pa.array(map(docs[lang, source].get, terms), pa.int64())],
-                names=["lang", "source", "term", "times", "docs"])
-        times.clear()
-        docs.clear()
+def _split_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """All terms of the texts in a row: each one's text and its number among the distinct terms; and those."""
+    texts = texts.cast(pa.large_string())
+    _, ends, letters = texts.buffers()
+    lowered = _LOWER_LETTERS[np.frombuffer(letters or b"", np.uint8)]
+    plain = pa.LargeStringArray.from_buffers(len(texts), ends, pa.py_buffer(lowered), offset=texts.offset)
+    split = pc.ascii_split_whitespace(plain)
+    found = split.flatten().dictionary_encode()
+    text, term = np.repeat(np.arange(len(texts)), np.diff(split.offsets.to_numpy())), found.indices.to_numpy()
+    blank = pc.index(found.dictionary, "").as_py()
+    return text[term != blank], term[term != blank], found.dictionary
+
 
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences and documents of each term by language and source, added up over a batch of documents."""
     for batch in batches:
-        texts = batch.column("text").cast(pa.binary()).to_pylist()
-        for lang, source, text in zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist(), texts):
-            terms = text.translate(_LOWER_LETTERS).split()
-            times[lang, source].update(terms)
-            docs[lang, source].update(set(terms))
-        if sum(map(len, times.values())) > HELD_TERMS:
-            yield from added_up()
-    yield from added_up()
+        text, term, terms = _split_terms(batch.column("text"))
+        if not len(term):
+            continue
+        origins = list(zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist()))
+        names = {o: i for i, o in enumerate(dict.fromkeys(origins))}
+        origin = np.array([names[o] for o in origins])
+        in_text, times = np.unique(text * len(terms) + term, return_counts=True)
+        text, term = np.divmod(in_text, len(terms))
+        groups, at = np.unique(origin[text] * len(terms) + term, return_inverse=True)
+        group, term = np.divmod(groups, len(terms))
+        columns = [pa.array(part, pa.string()).take(pa.array(group)) for part in zip(*names)]
+        yield pa.RecordBatch.from_arrays(
+            [*columns, terms.take(pa.array(term)).cast(pa.string()), pa.array(np.bincount(at, times).astype(np.int64)), pa.array(np.bincount(at))],
+            names=["lang", "source", "term", "times", "docs"])
 
 
 def _share(times: Column | str, total: Column | str, terms: Column | str) -> Column:
     """A term's smoothed share of all occurrences, at least 1; exact for counts beyond a long's range too."""
     times, total, terms = (F.col(c) if isinstance(c, str) else c for c in (times, total, terms))
-    return F.call_function("div", F.lit(SHARES).cast("decimal(10,0)") * (times + 1).cast("decimal(19,0)"),
-                           (total + terms).cast("decimal(19,0)")) + 1
+    exact = F.call_function("div", F.lit(SHARES).cast("decimal(10,0)") * (times + 1).cast("decimal(19,0)"),
+                            (total + terms).cast("decimal(19,0)"))
+    return F.when(times < SHARES, F.call_function("div", F.lit(SHARES).cast("long") * (times + 1), total + terms)).otherwise(exact) + 1
 
 
 def _excess(share: Column, other: Column) -> Column:
@@ -85,7 +91,7 @@ def _divergence(docs: DataFrame, least_docs: int, top_terms: int) -> DataFrame:
     totals = alone.groupBy("lang", "source").agg(F.sum(F.col("times") * F.col("alike")).alias("total"))
     groups = materialize(
         docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
-        .select("lang", "source", F.coalesce("total", F.lit(0)).alias("total"), F.coalesce("terms", F.lit(0)).alias("terms"))
+        .select("lang", "source", F.coalesce("total", F.lit(0)).alias("total"), F.coalesce("terms", F.lit(0)).alias("terms"), "lang_total")
         .withColumn("none", F.when(F.col("terms") > 0, _share(F.lit(0).cast("long"), "total", "terms"))))
 
     def side(name: str) -> DataFrame:
@@ -121,7 +127,7 @@ def _divergence(docs: DataFrame, least_docs: int, top_terms: int) -> DataFrame:
     between = summed.groupBy("lang", "source", "item").agg(F.sum("value").cast("long").alias("value"))
 
     used = (kept.select("lang", F.col("term").alias("item"), "in_lang", F.inline("path"))
-            .join(groups.select("lang", "source", "total", "terms"), ["lang", "source"]).join(langs.select("lang", "lang_total"), "lang")
+            .join(groups.select("lang", "source", "total", "terms", "lang_total"), ["lang", "source"])
             .withColumn("_share", _share("times", "total", "terms")).withColumn("_usual", _share("in_lang", "lang_total", "terms"))
             .filter(F.col("_share") > F.col("_usual"))
             .select("lang", "source", "item", _excess(F.col("_share"), F.col("_usual")).alias("value")))

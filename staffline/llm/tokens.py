@@ -45,34 +45,39 @@ class TextEncoder:
     """
 
     def __init__(self, path: str):
-        self.path, self.library = path, None
+        self.path, self.fast, self.library = path, None, None
 
     def __reduce__(self):
         return TextEncoder, (self.path,)
 
     def _start(self) -> None:
-        if self.library is not None:
+        if self.fast is not None:
             return
         import tiktoken
-        from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.library = Tokenizer.from_file(self.path)
-        self.library.no_truncation()
-        self.library.no_padding()
         with open(self.path, encoding="utf-8") as file:
-            special = {t["content"]: t["id"] for t in json.load(file)["added_tokens"]}
+            content = json.load(file)
+        special = {t["content"]: t["id"] for t in content["added_tokens"]}
         letters, ranks = _bytes_by_letter(), {}
-        self.marks_ends = False
-        for token, i in self.library.get_vocab().items():
+        self.marks_ends = content["model"]["end_of_word_suffix"] == "</w>"
+        for token, i in content["model"]["vocab"].items():
             if token not in special:
-                ends = token.endswith("</w>")
-                self.marks_ends |= ends
-                ranks[bytes(letters[c] for c in token.removesuffix("</w>")) + _END.encode() * ends] = i
+                ends = self.marks_ends and token.endswith("</w>")
+                ranks[bytes(map(letters.__getitem__, token[:-4] if ends else token)) + _END.encode() * ends] = i
         self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")
+        self.largest = max([*ranks.values(), *special.values()])
         self.fast = tiktoken.Encoding("texts", pat_str=f"[^{_END}]+{_END}" if self.marks_ends else _PARTS,
                                       mergeable_ranks=ranks, special_tokens={})
-        self.largest = max([*ranks.values(), *special.values()])
+
+    def _by_library(self, text: str) -> list[int]:
+        if self.library is None:
+            from tokenizers import Tokenizer
+
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
+            self.library = Tokenizer.from_file(self.path)
+            self.library.no_truncation()
+            self.library.no_padding()
+        return self.library.encode(text, add_special_tokens=False).ids
 
     def size(self) -> int:
         """One more than the largest id."""
@@ -93,6 +98,6 @@ class TextEncoder:
         ready = ["" if i in slow else t for i, t in enumerate(texts)]
         ids = list(map(self.fast.encode_ordinary, self._with_ends(ready) if self.marks_ends else ready))
         for i in slow:
-            ids[i] = self.library.encode(texts[i], add_special_tokens=False).ids
+            ids[i] = self._by_library(texts[i])
         bounds = np.cumsum([0, *map(len, ids)])
         return np.fromiter(chain.from_iterable(ids), np.uint32, bounds[-1]), bounds
