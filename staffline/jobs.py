@@ -21,7 +21,7 @@ from staffline.plans import loads
 from staffline.plans.context import application_context as _application_context
 from staffline.plans.context import interview_context as _interview_context
 from staffline.plans.schema import LOAD_ORDER
-from staffline.session import checkpoint_root, prepare
+from staffline.session import checkpoint_root, lasting_root, prepare
 from staffline.sources.feeds import FEEDS, Feeds, feed_path
 from staffline.sources.warehouse import Warehouse
 
@@ -42,6 +42,13 @@ def warehouse(spark: SparkSession, feed_dir: str, label: str, fresh: bool = Fals
     return Warehouse(spark, f"{checkpoint_root(spark)}/staffline/{key}")
 
 
+def lasting_warehouse(spark: SparkSession, feed_dir: str, label: str) -> Warehouse:
+    """A warehouse that later applications on the same shared folder find again, for the present content of the feeds."""
+    prepare(spark)
+    key = _folder_key(feed_dir, f"{label}|{_delivered(spark, feed_dir)}")
+    return Warehouse(spark, f"{lasting_root(spark)}/staffline-tables/{key}")
+
+
 def _delivered(spark: SparkSession, feed_dir: str) -> str:
     """Names the present content of a feed folder by its files' paths, sizes and times of change."""
     jvm = spark._jvm
@@ -195,6 +202,29 @@ def resume_after_stop(spark, feed_dir, stop_after: str = "applications"):
     return _counts_frame(spark, counts, "rows_stored")
 
 
+def load_new_deliveries(spark, feed_dir, cut: dt.datetime = dt.datetime(2024, 1, 1)):
+    """Load what had arrived before ``cut`` and later the whole feeds into the same tables.
+
+    The second run adds what is new and tries again what the first one rejected.  The tables outlive
+    the application: a later one finds both runs recorded and can add further deliveries.
+    """
+    wh = lasting_warehouse(spark, feed_dir, f"deliveries|{cut}")
+    feeds = Feeds(spark, feed_dir)
+    before = loads.load_all(wh, feeds.arrived_before(cut), LOAD_DATE, DOMAIN, run="first")
+    added = loads.load_all(wh, feeds, LATER_LOAD_DATE, DOMAIN, run="second")
+    return spark.createDataFrame([(t, before[t], added[t], before[t] + added[t]) for t in LOAD_ORDER],
+                                 "table_name string, rows_before bigint, rows_inserted bigint, rows_stored bigint")
+
+
+def purge_inactive_candidates(spark, feed_dir, since: dt.date = dt.date(2024, 1, 1)):
+    """Delete inactive candidates and all that belongs to them from a copy of the stored tables."""
+    from staffline.plans import retention
+
+    wh = copy_of_stored(spark, feed_dir, list(retention.OWNED))
+    counts = retention.purge_inactive_candidates(wh, Feeds(spark, feed_dir), since)
+    return spark.createDataFrame([(t, *n) for t, n in counts.items()], "table_name string, rows_deleted bigint, rows_kept bigint")
+
+
 # -- contexts -------------------------------------------------------------------------------
 
 def application_context(spark, feed_dir):
@@ -262,6 +292,12 @@ def match_candidates_to_jobs(spark, feed_dir, on: dt.date = REPORT_DATE):
     return skills.match_candidates_to_jobs(stored_tables(spark, feed_dir), on)
 
 
+def assign_candidates_to_jobs(spark, feed_dir, on: dt.date = REPORT_DATE):
+    from staffline.plans import assignment
+
+    return assignment.assign_candidates_to_jobs(stored_tables(spark, feed_dir), on)
+
+
 # -- status history ---------------------------------------------------------------------------
 
 def latest_application_status(spark, feed_dir):
@@ -371,6 +407,12 @@ def unresolved_references(spark, feed_dir):
     return audit.unresolved_references(Feeds(spark, feed_dir), stored_tables(spark, feed_dir))
 
 
+def suggest_candidate_repairs(spark, feed_dir):
+    from staffline.plans import repairs
+
+    return repairs.suggest_candidate_repairs(Feeds(spark, feed_dir), stored_tables(spark, feed_dir))
+
+
 def quarantine_applications(spark, feed_dir):
     from staffline.plans import audit
 
@@ -442,6 +484,13 @@ def stream_load_applications(spark, feed_dir):
     return streams.load_applications_stream(spark, feed_dir, parents, target, LOAD_DATE)
 
 
+def stream_load_hiring_events(spark, feed_dir):
+    from staffline.streaming import hiring
+
+    target = lasting_warehouse(spark, feed_dir, "hiring events")
+    return hiring.load_hiring_events(spark, feed_dir, stored_tables(spark, feed_dir), target, LOAD_DATE)
+
+
 def stream_offer_after_interview(spark, feed_dir):
     from staffline.streaming import applications as streams
 

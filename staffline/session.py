@@ -43,6 +43,15 @@ def prepare(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """The shared folder for tables that outlive the application.
+
+    It is the configured ``spark.checkpoint.dir`` itself, not the part of it that belongs to this application.
+    """
+    own = checkpoint_root(spark)
+    return spark.conf.get("spark.checkpoint.dir", None) or own
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stored tables.
 

@@ -8,6 +8,8 @@ copy repeats the whole row, so one row per ``feed_row_id`` is the feed's content
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -122,6 +124,12 @@ class Feeds:
         """The same without some columns, which are then neither read nor shuffled to find repeats."""
         return deliveries(self.raw(name).drop(*unused))
 
+    def arrived_before(self, cut: dt.datetime) -> Feeds:
+        """The feeds as they stood at ``cut``: only what had been delivered before it."""
+        early = Feeds(self.spark, self.feed_dir, self.check)
+        early._raw = {name: self.raw(name).filter(F.col("received_at") < F.lit(cut).cast("timestamp_ntz")) for name in FEEDS}
+        return early
+
     def code_values(self, code_type: str) -> DataFrame:
         feed = self["code_values"]
         return feed.filter(F.col("code_type") == F.lit(code_type))
