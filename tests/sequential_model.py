@@ -47,8 +47,9 @@ def read(folder: str, name: str) -> list[dict]:
 
 
 class Table:
-    def __init__(self, keys, id_col=None):
-        self.rows, self.keys, self.id_col, self.used = [], keys, id_col, [set() for _ in keys]
+    def __init__(self, keys, id_col=None, stored=()):
+        self.rows, self.keys, self.id_col = list(stored), keys, id_col
+        self.used = [{tuple(row[c] for c in k) for row in self.rows} for k in keys]
 
     def insert(self, row) -> bool:
         vals = [tuple(row[c] for c in k) for k in self.keys]
@@ -78,11 +79,22 @@ def find(idx, key):
     return (ids[0], None) if len(ids) == 1 else (None, "ambiguous")
 
 
-def load_all(folder: str, domain: str = "example.com") -> dict[str, list[dict]]:
+def load_all(folder: str, domain: str = "example.com", before: dt.datetime | None = None,
+             stored: dict[str, list[dict]] | None = None) -> dict[str, list[dict]]:
+    """All tables after loading what arrived ``before`` a time (or everything) on top of the ``stored`` ones."""
     T = {}
+    # The id is the last value a stored row got; the bridge of services has none.
+    held = {None if name == "candidate_service_recruiter" else list(rows[0])[-1]: rows for name, rows in (stored or {}).items() if rows}
+
+    def table(keys, id_col=None):
+        return Table(keys, id_col, held.get(id_col, []))
+
+    def feed(name):
+        return [r for r in read(folder, name) if before is None or r["received_at"] < before]
+
     # recruiters
-    t = Table([("email",)], "recruiter_id")
-    for r in read(folder, "recruiter_feed"):
+    t = table([("email",)], "recruiter_id")
+    for r in feed("recruiter_feed"):
         f, l, p = r["first_name"], r["last_name"], r["additional_service_provider"]
         if f is None or l is None or p is None or too_long(f, 20) or too_long(l, 20):
             continue
@@ -93,15 +105,15 @@ def load_all(folder: str, domain: str = "example.com") -> dict[str, list[dict]]:
         t.insert({"first_name": f, "last_name": l, "email": cut(email, 60), "additional_service_provider": p})
     T["recruiters"] = t.rows
     # services
-    t = Table([("service_name",), ("description",)], "service_id")
-    for r in read(folder, "service_feed"):
+    t = table([("service_name",), ("description",)], "service_id")
+    for r in feed("service_feed"):
         n, d, p = r["service_name"], r["description"], r["price"]
         if n is None or d is None or p is None or too_long(n, 40) or not (0 < p <= 32767):
             continue
         t.insert({"service_name": cut(n, 40), "description": d, "price": p})
     T["additional_services"] = t.rows
-    places = read(folder, "place_feed")
-    t = Table([("country",)], "country_id")
+    places = feed("place_feed")
+    t = table([("country",)], "country_id")
     for r in places:
         c = r["country"]
         if c is None or too_long(c, 100):
@@ -109,7 +121,7 @@ def load_all(folder: str, domain: str = "example.com") -> dict[str, list[dict]]:
         t.insert({"country": cut(c, 100)})
     T["country"] = t.rows
     cidx = index(T["country"], lambda x: x["country"].upper(), "country_id")
-    t = Table([("city", "country_id")], "city_id")
+    t = table([("city", "country_id")], "city_id")
     for r in places:
         c = r["city"]
         cid, st = find(cidx, r["country"].upper() if r["country"] is not None else None)
@@ -118,8 +130,8 @@ def load_all(folder: str, domain: str = "example.com") -> dict[str, list[dict]]:
         t.insert({"city": cut(c, 100), "country_id": cid})
     T["city"] = t.rows
     city_idx = index(T["city"], lambda x: x["city"].upper(), "city_id")
-    cands = read(folder, "candidate_feed")
-    t = Table([("phone",), ("email",), ("first_name", "last_name", "birth_date")], "candidate_id")
+    cands = feed("candidate_feed")
+    t = table([("phone",), ("email",), ("first_name", "last_name", "birth_date")], "candidate_id")
     for r in cands:
         f, l, b, ph, em = r["first_name"], r["last_name"], r["birth_date"], r["phone"], r["email"]
         cid, st = find(city_idx, r["city"].upper() if r["city"] is not None else None)
@@ -132,7 +144,7 @@ def load_all(folder: str, domain: str = "example.com") -> dict[str, list[dict]]:
     T["candidates"] = t.rows
     cand_idx = index(T["candidates"], lambda x: up(x["first_name"], x["last_name"], x["birth_date"].isoformat()),
                      "candidate_id")
-    t = Table([("candidate_id",)], "candidate_details_id")
+    t = table([("candidate_id",)], "candidate_details_id")
     for r in cands:
         cid, st = find(cand_idx, up(r["first_name"], r["last_name"], r["birth_date"]))
         e, s, x = r["education"], r["skills"], r["experience"]
@@ -142,8 +154,8 @@ def load_all(folder: str, domain: str = "example.com") -> dict[str, list[dict]]:
     T["candidate_details"] = t.rows
     svc_idx = index(T["additional_services"], lambda x: x["service_name"].upper(), "service_id")
     rec_idx = index(T["recruiters"], lambda x: up(x["first_name"], x["last_name"]), "recruiter_id")
-    t = Table([("service_id", "recruiter_id", "candidate_id")])
-    for r in read(folder, "service_orders"):
+    t = table([("service_id", "recruiter_id", "candidate_id")])
+    for r in feed("service_orders"):
         s, s1 = find(svc_idx, r["service_name"].upper() if r["service_name"] is not None else None)
         rc, s2 = find(rec_idx, up(r["recruiter_first_name"], r["recruiter_last_name"]))
         c, s3 = find(cand_idx, up(r["candidate_first_name"], r["candidate_last_name"], r["candidate_birth_date"]))
@@ -151,28 +163,28 @@ def load_all(folder: str, domain: str = "example.com") -> dict[str, list[dict]]:
             continue
         t.insert({"service_id": s, "recruiter_id": rc, "candidate_id": c})
     T["candidate_service_recruiter"] = t.rows
-    t = Table([("company_name",)], "company_id")
-    for r in read(folder, "company_feed"):
+    t = table([("company_name",)], "company_id")
+    for r in feed("company_feed"):
         n = r["company_name"]
         if n is None or too_long(n, 200):
             continue
         t.insert({"company_name": cut(n, 200)})
     T["companies"] = t.rows
-    codes = read(folder, "code_values")
-    for table, ctype, col, limit, id_col in [
+    codes = feed("code_values")
+    for name, ctype, col, limit, id_col in [
         ("seniority_level", "seniority_level", "seniority_level", 20, "job_seniority_id"),
         ("job_category", "job_category", "job_category_name", 100, "job_category_id"),
         ("application_status", "application_status", "status_name", 50, "application_status_id"),
     ]:
-        t = Table([(col,)], id_col)
+        t = table([(col,)], id_col)
         for r in codes:
             v = r["code_value"]
             if r["code_type"] != ctype or v is None or too_long(v, limit):
                 continue
-            if table == "seniority_level" and v not in ALLOWED:
+            if name == "seniority_level" and v not in ALLOWED:
                 continue
             t.insert({col: cut(v, limit)})
-        T[table] = t.rows
+        T[name] = t.rows
     comp_idx = index(T["companies"], lambda x: x["company_name"].upper(), "company_id")
     sen_idx = index(T["seniority_level"], lambda x: x["seniority_level"].upper(), "job_seniority_id")
     cat_idx = index(T["job_category"], lambda x: x["job_category_name"].upper(), "job_category_id")
@@ -181,8 +193,8 @@ def load_all(folder: str, domain: str = "example.com") -> dict[str, list[dict]]:
     def u(v):
         return v.upper() if v is not None else None
 
-    posts = read(folder, "job_postings")
-    t = Table([("company_id", "job_name", "job_seniority_id")], "job_id")
+    posts = feed("job_postings")
+    t = table([("company_id", "job_name", "job_seniority_id")], "job_id")
     for r in posts:
         co, a = find(comp_idx, u(r["company_name"]))
         rc, b = find(rec_idx, up(r["recruiter_first_name"], r["recruiter_last_name"]))
@@ -206,7 +218,7 @@ def load_all(folder: str, domain: str = "example.com") -> dict[str, list[dict]]:
             return None, "bad"
         return find(job_idx, (co, se, u(r["job_name"])))
 
-    t = Table([("job_id",)], "job_details_id")
+    t = table([("job_id",)], "job_details_id")
     for r in posts:
         j, st = job_of(r)
         d, q, c = r["description"], r["requirements"], r["compensation"]
@@ -214,8 +226,8 @@ def load_all(folder: str, domain: str = "example.com") -> dict[str, list[dict]]:
             continue
         t.insert({"job_id": j, "description": d, "requirements": q, "compensation": cut(c, 20)})
     T["job_details"] = t.rows
-    t = Table([("candidate_id", "job_id")], "application_id")
-    for r in read(folder, "application_feed"):
+    t = table([("candidate_id", "job_id")], "application_id")
+    for r in feed("application_feed"):
         c, a = find(cand_idx, up(r["candidate_first_name"], r["candidate_last_name"], r["candidate_birth_date"]))
         j, b = job_of(r)
         s, d = find(stat_idx, u(r["status_name"]))
@@ -243,8 +255,8 @@ def load_all(folder: str, domain: str = "example.com") -> dict[str, list[dict]]:
                 u(r["seniority_level"]),
                 up(r["candidate_first_name"], r["candidate_last_name"], r["candidate_birth_date"]))
 
-    t = Table([("application_id",)], "interview_id")
-    for r in read(folder, "interview_feed"):
+    t = table([("application_id",)], "interview_id")
+    for r in feed("interview_feed"):
         for app_id, rec_id in sorted(ctx.get(feed_key(r), [])):
             d = parse_date(r["interview_date"])
             if d is None or r["results"] is None:
@@ -258,8 +270,8 @@ def load_all(folder: str, domain: str = "example.com") -> dict[str, list[dict]]:
             by_app[app_id] = key
     for i in T["interviews"]:
         ictx.setdefault(by_app[i["application_id"]], []).append(i["interview_id"])
-    t = Table([("interview_id",)], "offer_id")
-    for r in read(folder, "offer_feed"):
+    t = table([("interview_id",)], "offer_id")
+    for r in feed("offer_feed"):
         for iid in sorted(ictx.get(feed_key(r), [])):
             p, d, v = r["final_compensation"], r["description"], parse_date(r["valid_till"])
             if p is None or not (500 < p <= 32767) or d is None or v is None:
