@@ -66,6 +66,8 @@ class TextEncoder:
                 ranks[bytes(map(letters.__getitem__, token[:-4] if ends else token)) + _END.encode() * ends] = i
         self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")
         self.largest = max([*ranks.values(), *special.values()])
+        self.begins_with_space = np.zeros(self.largest + 1, bool)
+        self.begins_with_space[[i for token, i in ranks.items() if token.startswith(b" ")]] = True
         self.fast = tiktoken.Encoding("texts", pat_str=f"[^{_END}]+{_END}" if self.marks_ends else _PARTS,
                                       mergeable_ranks=ranks, special_tokens={})
 
@@ -84,6 +86,11 @@ class TextEncoder:
         self._start()
         return self.largest + 1
 
+    def after_space(self) -> np.ndarray:
+        """For every id, whether its token begins with a space."""
+        self._start()
+        return self.begins_with_space
+
     def _with_ends(self, texts: list[str]) -> list[str]:
         """Lower-cased texts with the mark behind every part and for white space; marks without a part before them count for nothing."""
         plain = [" ".join((t if t.isascii() else unicodedata.normalize("NFC", t)).split()).lower() for t in texts]
