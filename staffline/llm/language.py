@@ -100,13 +100,14 @@ def fit_languages(texts: list[str], names: list[str]) -> LanguageModel:
 
 def train_languages(docs: DataFrame, learn: Column | None = None, texts_per_language: int = 1000,
                     text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> LanguageModel:
-    """Learn the non-null values of ``lang_col`` from at most ``texts_per_language`` texts of each."""
+    """Learn the non-null values of ``lang_col`` from at most ``texts_per_language`` texts of each, one for every id."""
     usable = docs.filter(learn) if learn is not None else docs
     usable = (usable.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang")).dropna().distinct()
               .withColumn("order", F.xxhash64("id")))
     chosen = top_k_per_group(usable, ["lang"], [F.col("order"), F.col("id")], texts_per_language, "id").select("id", "lang")
     rows = (docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-            .filter(F.col("text").rlike(r"\p{L}")).join(F.broadcast(chosen), ["id", "lang"]).orderBy("id", "text").toPandas())
+            .filter(F.col("text").rlike(r"\p{L}")).join(F.broadcast(chosen), ["id", "lang"])
+            .groupBy("id", "lang").agg(F.min("text").alias("text")).orderBy("id", "lang").toPandas())
     return fit_languages(rows["text"].tolist(), rows["lang"].tolist())
 
 

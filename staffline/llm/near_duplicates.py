@@ -231,7 +231,8 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     Of rows that repeat a kept id one stays; rows with a null id all stay.
     """
     groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, percent)
-    kept = groups.filter("kept and doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("_rows"))
-    rows = docs.join(kept.withColumnRenamed("doc_id", "_kept_id"), F.col(id_col).cast("long") == F.col("_kept_id"))
-    once = rows.filter("_rows = 1").unionByName(rows.filter("_rows > 1").dropDuplicates(["_kept_id"]))
-    return once.select(*docs.columns).unionByName(docs.filter(F.col(id_col).isNull()))
+    kept = groups.filter("kept and doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("copies"))
+    # The documents' own columns travel as one, so none of their names can clash.
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.struct("*").alias("document")).join(kept, "doc_id")
+    once = rows.filter("copies = 1").unionByName(rows.filter("copies > 1").dropDuplicates(["doc_id"]))
+    return once.select("document.*").unionByName(docs.filter(F.col(id_col).isNull()))

@@ -154,7 +154,9 @@ def score_quality(docs: DataFrame, model: QualityModel, levels: Sequence[str] =
 def with_good_quality(docs: DataFrame, model: QualityModel, levels: Sequence[str] = ("source", "lang"),
                       threshold: float = 0.5, text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, with all their columns, that :func:`score_quality` keeps."""
-    evidence = _with_evidence(docs, model, text_col, list(levels))
-    rates = group_rates(evidence, levels, model.rate)
-    whole = _with_evidence(docs, model, text_col, docs.columns)
-    return _scored(whole, rates, levels, model).filter(F.col("_score") >= threshold).select(*docs.columns)
+    own = [f"_l{k}" for k in range(len(levels))]
+    # The documents' own columns travel as one, so none of their names can clash.
+    rows = docs.select(F.struct("*").alias("_document"), *(F.col(c).alias(name) for c, name in zip(levels, own)), F.col(text_col).alias("_t"))
+    evidence = materialize(_with_evidence(rows, model, "_t", ["_document", *own]))
+    scored = _scored(evidence, group_rates(evidence.select(*own, "_evidence"), own, model.rate), own, model)
+    return scored.filter(F.col("_score") >= threshold).select("_document.*")

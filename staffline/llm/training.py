@@ -12,14 +12,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, l
     """At most ``rows`` labelled texts with their 0/1 labels: those with the least hash of their id.
 
     ``learn`` is a condition on ``id_col`` that rows to learn from meet.  Null ids, texts and
-    labels are left out; of labels that contradict each other the larger counts.
+    labels are left out; of labels that contradict each other the larger counts, of texts that
+    share an id the first in order.
     """
     usable = labels.select(F.col(id_col), F.col(label).alias("_label")).dropna()
     if learn is not None:
         usable = usable.filter(learn)
     ids = usable.groupBy(id_col).agg(F.max("_label").alias("_label")).orderBy(F.xxhash64(id_col), id_col).limit(rows)
     found = (docs.select(F.col(id_col), F.col(text_col).alias("_text")).dropna()
-             .join(F.broadcast(ids), id_col).select("_text", "_label").toPandas())
+             .join(F.broadcast(ids), id_col).groupBy(id_col).agg(F.min("_text").alias("_text"), F.first("_label").alias("_label"))
+             .orderBy(id_col).toPandas())
     return found["_text"].tolist(), found["_label"].to_numpy(np.float64)
 
 
