@@ -272,6 +272,13 @@ skill_gap = _report("skill_gap")
 approx_top_skills = _report("approx_top_skills")
 candidate_pipeline = _report("candidate_pipeline")
 job_fill_status = _report("job_fill_status")
+service_outcomes = _report("service_outcomes")
+
+
+def time_to_offer_by_category(spark, feed_dir):
+    from staffline.plans import reports
+
+    return reports.time_to_offer_by_category(Feeds(spark, feed_dir), stored_tables(spark, feed_dir))
 
 
 def offers_valid_on_date(spark, feed_dir, on: dt.date = REPORT_DATE):

@@ -15,7 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffline.functions.terms import pay_range
+from staffline.functions.text import strict_date
 from staffline.operators.topk import top_k_per_group
+from staffline.plans.loads import with_candidate, with_job
+from staffline.sources.feeds import Feeds
 
 Tables = Callable[[str], DataFrame]
 
@@ -341,3 +344,42 @@ def job_fill_status(tables: Tables) -> DataFrame:
     out = jobs.join(offered, "job_id", "left").na.fill(0, ["offers_in_period"])
     return out.select("job_id", "valid_from", "valid_till", F.col("offers_in_period").cast("bigint"),
                       "first_offer_interview", (F.col("offers_in_period") > 0).alias("filled"))
+
+
+def service_outcomes(tables: Tables) -> DataFrame:
+    """Per service: its clients, their applications and offers, and how often those and all others lead to offers.
+
+    Applications are counted per candidate first, so each counts once however often its candidate took the service.
+    """
+    offered = tables("offers").join(tables("interviews"), "interview_id").select("application_id", F.lit(1).alias("_offer"))
+    per_person = tables("applications").join(offered, "application_id", "left").groupBy("candidate_id").agg(
+        F.count("*").alias("_applications"), F.count("_offer").alias("_offers"))
+    clients = tables("candidate_service_recruiter").select("service_id", "candidate_id").distinct()
+    per_service = clients.join(per_person, "candidate_id", "left").groupBy("service_id").agg(
+        F.count("*").alias("clients"), F.sum("_applications").alias("applications"), F.sum("_offers").alias("offers"))
+    everyone = per_person.agg(F.coalesce(F.sum("_applications"), F.lit(0)).alias("_all"), F.coalesce(F.sum("_offers"), F.lit(0)).alias("_all_offers"))
+    counted = (tables("additional_services").select("service_id", "service_name").join(per_service, "service_id", "left")
+               .na.fill(0, ["clients", "applications", "offers"]).join(everyone))
+    others = F.col("_all") - F.col("applications")
+    return counted.select(
+        "service_id", "service_name", "clients", "applications", "offers",
+        F.when(F.col("applications") > 0, F.col("offers") / F.col("applications")).alias("offer_rate"),
+        F.when(others > 0, (F.col("_all_offers") - F.col("offers")) / others).alias("other_offer_rate"))
+
+
+def time_to_offer_by_category(feeds: Feeds, tables: Tables) -> DataFrame:
+    """Days from application to offer letter, per month of the letter and job category.
+
+    A letter dates the stored offer to its candidate for its job; the earliest letter of an offer counts.
+    Mean and median come from the number of offers per day count, which Spark adds up within tasks first.
+    """
+    letters = with_job(with_candidate(feeds["offer_letter_feed"], tables, "candidate_first_name", "candidate_last_name",
+                                      "candidate_birth_date"), tables)
+    dated = letters.select("candidate_id", "job_id", strict_date("offer_date").alias("_sent")).dropna().groupBy(
+        "candidate_id", "job_id").agg(F.min("_sent").alias("_sent"))
+    offers = tables("offers").select("interview_id").join(tables("interviews").select("interview_id", "application_id"), "interview_id")
+    made = tables("applications").join(offers, "application_id").join(dated, ["candidate_id", "job_id"])
+    categories = tables("jobs").select("job_id", "job_category_id").join(tables("job_category"), "job_category_id")
+    return made.join(categories, "job_id").groupBy(F.date_format("_sent", "yyyy-MM").alias("month"), "job_category_name").agg(
+        F.count("*").alias("offers"), F.avg(F.date_diff("_sent", F.to_date("application_date"))).alias("avg_days"),
+        F.median(F.date_diff("_sent", F.to_date("application_date"))).alias("median_days"))

@@ -62,6 +62,14 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
 
 FEEDS = list(FEED_SCHEMAS)
 
+# Feeds that no load stores; reports read them beside the stored tables.
+UNSTORED_FEEDS: dict[str, T.StructType] = {
+    "offer_letter_feed": _schema(
+        ("company_name", S), ("job_name", S), ("seniority_level", S), ("candidate_first_name", S),
+        ("candidate_last_name", S), ("candidate_birth_date", S), ("offer_date", S),
+    ),
+}
+
 # Feeds whose messages may be delivered twice (whole-row copies).
 GROWING_FEEDS = ["job_postings", "candidate_feed", "service_orders", "application_feed", "interview_feed", "offer_feed"]
 
@@ -76,7 +84,7 @@ def feed_path(feed_dir: str, name: str) -> str:
 
 def read_feed(spark: SparkSession, feed_dir: str, name: str, check: bool = True) -> DataFrame:
     """Read one feed with its declared schema; fail on a missing or mistyped column."""
-    declared = FEED_SCHEMAS[name]
+    declared = (FEED_SCHEMAS | UNSTORED_FEEDS)[name]
     path = feed_path(feed_dir, name)
     if check:
         found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}

@@ -4,11 +4,14 @@ import collections
 import datetime as dt
 import random
 import re
+import statistics
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+import sequential_model
 from staffline.plans import learning, reports, skills
+from staffline.sources.feeds import Feeds
 
 D2 = dt.date(2024, 6, 30)
 
@@ -278,3 +281,44 @@ def test_learned_ranking_ignores_what_happened_later(stored):
 
     first, second = (learning.offer_chance_model(t, D2).stages[-1].coefficients.toArray() for t in (stored, until))
     assert abs(first - second).max() < 1e-6
+
+
+def test_service_outcomes(stored, model):
+    interviewed = {i["interview_id"]: i["application_id"] for i in model["interviews"]}
+    offered = {interviewed[o["interview_id"]] for o in model["offers"]}
+    expected = set()
+    for s in model["additional_services"]:
+        clients = {b["candidate_id"] for b in model["candidate_service_recruiter"] if b["service_id"] == s["service_id"]}
+        sides = [[a["application_id"] in offered for a in model["applications"] if (a["candidate_id"] in clients) == side] for side in (True, False)]
+        rates = [round(sum(x) / len(x), 9) if x else None for x in sides]
+        expected.add((s["service_id"], s["service_name"], len(clients), len(sides[0]), sum(sides[0]), *rates))
+    assert as_set(reports.service_outcomes(stored), reports.service_outcomes(stored).columns) == expected and len(expected) > 1
+
+
+def test_time_to_offer_by_category(spark, small_dir, stored, model):
+    persons, jobs = collections.defaultdict(list), collections.defaultdict(list)
+    company = {c["company_id"]: c["company_name"] for c in model["companies"]}
+    level = {c["job_seniority_id"]: c["seniority_level"] for c in model["seniority_level"]}
+    category = {c["job_category_id"]: c["job_category_name"] for c in model["job_category"]}
+    for c in model["candidates"]:
+        persons[sequential_model.up(c["first_name"], c["last_name"], c["birth_date"].isoformat())].append(c["candidate_id"])
+    for j in model["jobs"]:
+        jobs[company[j["company_id"]].upper(), j["job_name"].upper(), level[j["job_seniority_id"]].upper()].append(j)
+    names = collections.Counter(c.upper() for c in company.values())
+    interviewed = {i["interview_id"]: i["application_id"] for i in model["interviews"]}
+    offered = {interviewed[o["interview_id"]] for o in model["offers"]}
+    applied = {(a["candidate_id"], a["job_id"]): a for a in model["applications"] if a["application_id"] in offered}
+    sent = {}
+    for r in sequential_model.read(small_dir, "offer_letter_feed"):
+        who = persons.get(sequential_model.up(r["candidate_first_name"], r["candidate_last_name"], r["candidate_birth_date"]), [])
+        job = [r[c].upper() if r[c] else None for c in ("company_name", "job_name", "seniority_level")]
+        what, day = jobs.get(tuple(job), []), sequential_model.parse_date(r["offer_date"])
+        if len(who) == len(what) == 1 and names[job[0]] == 1 and day and (who[0], what[0]["job_id"]) in applied:
+            key = (who[0], what[0]["job_id"], category[what[0]["job_category_id"]])
+            sent[key] = min(day, sent.get(key, day))
+    days = collections.defaultdict(list)
+    for (who, job, kind), day in sent.items():
+        days[day.isoformat()[:7], kind].append((day - applied[who, job]["application_date"].date()).days)
+    expected = {(*k, len(v), round(sum(v) / len(v), 9), float(statistics.median(v))) for k, v in days.items()}
+    report = reports.time_to_offer_by_category(Feeds(spark, small_dir), stored)
+    assert as_set(report, report.columns) == expected and len(expected) > 5
