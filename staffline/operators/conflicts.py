@@ -10,7 +10,9 @@ Blelloch, Fineman and Shun, SPAA 2012): among undecided rows, accept those that
 first on every one of their keys, then drop the rows sharing a key with an accepted row.
 Each round only needs aggregations and joins, and lineage is cut after every round.
 The first undecided row in feed order is always accepted, so every round makes
-progress; chains of clashes need as many rounds as they are long.
+progress, but a chain of clashes needs as many rounds as it is long.  What a few rounds
+leave undecided is therefore grouped by the keys that link it, and each group is decided
+row by row in one task.  Groups too large for a task go on in rounds.
 
 No step uses a window partitioned by key, so a key that holds a third of all rows never
 lands in one task: the per-key minimum is a partially aggregated aggregation, and rows are
@@ -22,12 +24,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from staffline.operators.components import connected_groups
 from staffline.operators.materialize import materialize
 
+#: Rounds before the undecided rows are grouped.
+ROUNDS = 4
+#: The largest group that one task decides; only keys and order are held.
+GROUP_ROWS = 200_000
+
 
 def first_on_key(rows: DataFrame, key: Sequence[str], order_cols: Sequence[str]) -> DataFrame:
     """The order tuples of the rows that come first on ``key`` (one per distinct key)."""
@@ -89,6 +98,38 @@ def skip_conflicts(
     return _skip_conflicts_multi(ordered, stored, keys).drop(ORDER)
 
 
+def _kept_in_order(keys: int):
+    """A function that inserts the rows of one group in order and returns the order values of those it kept."""
+    def run(group: pa.Table) -> pa.Table:
+        # Orders and keys of several columns arrive as dicts.
+        orders = [tuple(o.values()) if isinstance(o, dict) else o for o in group.column(ORDER).to_pylist()]
+        values = [[tuple(k.values()) for k in group.column(f"_key{i}").to_pylist()] for i in range(keys)]
+        taken, kept = set(), [False] * len(orders)
+        for row in sorted(range(len(orders)), key=orders.__getitem__):
+            own = {(i, values[i][row]) for i in range(keys) if None not in values[i][row]}
+            if taken.isdisjoint(own):
+                kept[row] = True
+                taken |= own
+        return group.select([ORDER]).filter(pa.array(kept))
+
+    return run
+
+
+def _decide_groups(undecided: DataFrame, keys: Sequence[Sequence[str]]) -> tuple[DataFrame, DataFrame]:
+    """Decide the groups that fit a task; returns the accepted rows and those still undecided."""
+    # Long chains run from earlier to later rows; named by their order, they are grouped in few rounds.
+    linked = undecided.select(ORDER, *[F.struct(*k).alias(f"_key{i}") for i, k in enumerate(keys)])
+    # Equal hashes of different keys can only join two groups, which changes no decision.
+    links = [F.when(reduce(lambda a, b: a & b, [F.col(f"_key{i}")[c].isNotNull() for c in key]), F.xxhash64(F.lit(i), f"_key{i}"))
+             .otherwise(F.xxhash64(ORDER)) for i, key in enumerate(keys)]
+    groups = connected_groups(linked.select(ORDER, F.explode(F.array(*links)).alias("_link")), ORDER, "_link")
+    sizes = groups.groupBy("label").count().filter(F.col("count") <= GROUP_ROWS)
+    decided = materialize(linked.join(groups.join(sizes, "label", "left_semi"), ORDER))
+    winners = decided.groupBy("label").applyInArrow(_kept_in_order(len(keys)), undecided.select(ORDER).schema)
+    return (materialize(undecided.join(winners, ORDER, "left_semi")),
+            materialize(undecided.join(decided.select(ORDER), ORDER, "left_anti")))
+
+
 def _skip_conflicts_multi(rows, stored, keys):
     undecided = rows
     if stored is not None:
@@ -96,7 +137,13 @@ def _skip_conflicts_multi(rows, stored, keys):
             undecided = undecided.join(stored.select(*key), key, "left_anti")
         undecided = materialize(undecided)
     accepted_parts = []
+    rounds = 0
     while not undecided.isEmpty():
+        rounds += 1
+        if rounds == ROUNDS + 1:
+            accepted, undecided = _decide_groups(undecided, keys)
+            accepted_parts.append(accepted)
+            continue
         first_everywhere = reduce(
             lambda acc, key: acc.join(first_order_per_key(undecided, key).select(ORDER), ORDER, "inner"),
             keys[1:],

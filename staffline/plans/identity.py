@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffline.functions.text import stored_text
+from staffline.operators.components import connected_groups
 from staffline.operators.conflicts import ORDER, first_order_per_key, with_order
-from staffline.operators.keys import one_row_per_key
 from staffline.operators.materialize import materialize
 from staffline.plans import loads
 from staffline.sources.feeds import FEED_ORDER, Feeds
@@ -19,33 +19,6 @@ from staffline.sources.warehouse import Warehouse
 Tables = Callable[[str], DataFrame]
 
 
-def connected_groups(edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
-    """Connected components of a node-key graph: each node gets the smallest node id linked to it.
-
-    Labels spread by alternating minimum aggregations (node to key, key to node); both are
-    partially aggregated, so a key shared by a third of all nodes is still spread out.
-    Each round also lets a node take its label's own label (pointer jumping), so long
-    chains of links settle in far fewer rounds than their length.  Labels are always node
-    ids of the same component, so the fixed point is the component's smallest id.
-    Lineage is cut every round; the loop ends when no label changes.
-    """
-    edges = materialize(edges.select(node, key).distinct())
-    labels = materialize(edges.select(node).distinct().withColumn("label", F.col(node)))
-    while True:
-        key_label = one_row_per_key(edges.join(labels, node), [key], F.min("label").alias("klabel"))
-        proposed = edges.join(key_label, key).groupBy(node).agg(F.min("klabel").alias("proposed"))
-        spread = labels.join(proposed, node, "left").select(
-            node, "label", F.least("label", F.coalesce("proposed", "label")).alias("next"))
-        hop = labels.select(F.col(node).alias("next"), F.col("label").alias("next_label"))
-        updated = materialize(
-            spread.join(hop, "next", "left")
-            .select(node, F.least("next", F.coalesce("next_label", "next")).alias("new"), "label")
-            .select(node, F.col("new").alias("label"), (F.col("new") < F.col("label")).alias("_changed")))
-        labels = updated.select(node, "label")
-        if updated.filter("_changed").isEmpty():
-            return labels
-
-
 def candidate_identity_groups(feeds: Feeds) -> DataFrame:
     """Group registrations linked by phone (trailing spaces dropped), e-mail or name with birth date (any case)."""
     f = feeds["candidate_feed"]

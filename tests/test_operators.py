@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from staffline.operators import conflicts
 from staffline.operators.conflicts import skip_conflicts
 from staffline.operators.ids import assign_ids
 from staffline.operators.lookups import lookup
@@ -43,6 +44,34 @@ def test_multi_key_conflicts_match_sequential_inserts(spark, batch, stored):
     assert got == expected
 
 
+def test_long_chains_of_clashes_match_sequential_inserts(spark, monkeypatch):
+    """Each row clashes with the next: on one key with the row before it, on the other with the row after."""
+    chain = [(i, (i + 1) // 2, i // 2) for i in range(10_000)]
+    tangled = [(20_000 + i, 20_000 + random.randint(0, 150), None if i % 50 == 0 else 20_000 + random.randint(0, 150)) for i in range(400)]
+    data = chain + tangled
+    df = spark.createDataFrame(data, "feed_row_id long, a int, b int")
+    decided = []
+    decide = conflicts._decide_groups
+    monkeypatch.setattr(conflicts, "_decide_groups", lambda rows, keys: decided.append(rows.count()) or decide(rows, keys))
+    got = sorted(r.feed_row_id for r in skip_conflicts(df, None, [["a"], ["b"]], ["feed_row_id"]).collect())
+    used, expected = (set(), set()), []
+    for row, a, b in data:
+        if a not in used[0] and (b is None or b not in used[1]):
+            expected.append(row)
+            used[0].add(a)
+            used[1].add(b)
+    assert got == expected
+    assert len(decided) == 1 and decided[0] > 9_000
+
+
+def test_groups_too_large_for_a_task_are_decided_in_rounds(spark, monkeypatch):
+    monkeypatch.setattr(conflicts, "GROUP_ROWS", 3)
+    data = [(i, (i + 1) // 2, i // 2) for i in range(18)] + [(100 + i, 100 + (i + 1) // 2, 100 + i // 2) for i in range(11)]
+    df = spark.createDataFrame(data, "feed_row_id long, a int, b int")
+    got = sorted(r.feed_row_id for r in skip_conflicts(df, None, [["a"], ["b"]], ["feed_row_id"]).collect())
+    assert got == sequential_keep(data, [lambda r: r[1], lambda r: r[2]])
+
+
 def test_single_key_conflicts_keep_first_unstored(spark):
     data = [(i, random.randint(0, 30)) for i in range(300)]
     df = spark.createDataFrame(data, "feed_row_id long, k int")
@@ -79,7 +108,7 @@ def test_top_k_per_group_is_exact(spark):
 
 
 def test_connected_groups_on_long_chains(spark):
-    from staffline.plans.identity import connected_groups
+    from staffline.operators.components import connected_groups
 
     ids = list(range(100))
     random.shuffle(ids)
