@@ -46,7 +46,8 @@ def lasting_warehouse(spark: SparkSession, feed_dir: str, label: str) -> Warehou
     """A warehouse that later applications on the same shared folder find again, for the present content of the feeds."""
     prepare(spark)
     key = _folder_key(feed_dir, f"{label}|{_delivered(spark, feed_dir)}")
-    return Warehouse(spark, f"{lasting_root(spark)}/staffline-tables/{key}")
+    # The 2 stands for numbered commits; tables stored before them have another layout.
+    return Warehouse(spark, f"{lasting_root(spark)}/staffline-tables/2/{key}")
 
 
 def _delivered(spark: SparkSession, feed_dir: str) -> str:

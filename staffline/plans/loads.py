@@ -39,7 +39,7 @@ from staffline.operators.rules import REASONS, holds, real_date, reasons, requir
 from staffline.plans.context import application_context, interview_context, match_to_context
 from staffline.plans.schema import ALLOWED_SENIORITY, LOAD_ORDER, SPECS, TableSpec
 from staffline.sources.feeds import FEED_ORDER, Feeds
-from staffline.sources.warehouse import Warehouse
+from staffline.sources.warehouse import TableChanged, Warehouse
 
 Tables = Callable[[str], DataFrame]
 DEFAULT_DOMAIN = "example.com"
@@ -385,23 +385,30 @@ def load_table(wh: Warehouse, table: str, rows: DataFrame, load_date: dt.date |
     computed once into a staging folder.  The rejected rows (with every rule they break)
     are appended to the table's quarantine; the staging folder and the intermediate stages
     of conflict skipping are removed once the kept rows are committed.  The committed batch
-    carries the name of its ``run`` and its number of rows.
+    carries the name of its ``run`` and its number of rows.  If another load adds to the table
+    meanwhile, keys and ids are settled anew against what it stored.
     """
     spec = SPECS[table]
     schema = spec.schema(with_record_ts=load_date is not None)
     wh.create(table, schema)
-    has_rows = bool(wh.batches(table))
-    stored = wh.read(table) if has_rows else None
-    after = max_id(stored, spec.id_col) if spec.id_col and has_rows else 0
     qname = table + QUARANTINE_SUFFIX
     wh.create(qname, rows.schema)
     with stage_scope(wh.spark):
         staged = materialize(rows)
         _, bad = accepted_and_rejected(staged)
         rejected_batch = wh.append(qname, bad)
-        kept, count = new_rows(spec, staged, stored, load_date, after)
-        if count:
-            batch = wh.append(table, kept, f"{run} {count}")
+        batch = None
+        while batch is None:
+            seen = wh.batches(table)
+            stored = wh.read(table, seen) if seen else None
+            after = max_id(stored, spec.id_col) if spec.id_col and seen else 0
+            kept, count = new_rows(spec, staged, stored, load_date, after)
+            if not count:
+                break
+            try:
+                batch = wh.append(table, kept, f"{run} {count}", seen)
+            except TableChanged:
+                continue
     rejected = wh.spark.read.schema(rows.schema).parquet(rejected_batch).select(
         F.lit(table).alias("table_name"), "feed_row_id", F.col(REASONS).alias("reasons")).distinct()
     kept_back = wh.spark.read.schema(schema).parquet(batch) if count else wh.spark.createDataFrame([], schema)
