@@ -80,8 +80,13 @@ def find(idx, key):
 
 
 def load_all(folder: str, domain: str = "example.com", before: dt.datetime | None = None,
-             stored: dict[str, list[dict]] | None = None) -> dict[str, list[dict]]:
-    """All tables after loading what arrived ``before`` a time (or everything) on top of the ``stored`` ones."""
+             stored: dict[str, list[dict]] | None = None, skipped: dict[str, dict[int, dict]] | None = None) -> dict[str, list[dict]]:
+    """All tables after loading what arrived ``before`` a time (or everything) on top of the ``stored`` ones.
+
+    ``skipped`` receives the recruiters and jobs whose key was taken, by delivery.
+    """
+    skipped = {} if skipped is None else skipped
+    skipped |= {"recruiters": {}, "jobs": {}}
     T = {}
     # The id is the last value a stored row got; the bridge of services has none.
     held = {None if name == "candidate_service_recruiter" else list(rows[0])[-1]: rows for name, rows in (stored or {}).items() if rows}
@@ -102,7 +107,9 @@ def load_all(folder: str, domain: str = "example.com", before: dt.datetime | Non
         email = f.lower() + "." + l.lower() + "@" + domain
         if too_long(email, 60):
             continue
-        t.insert({"first_name": f, "last_name": l, "email": cut(email, 60), "additional_service_provider": p})
+        row = {"first_name": f, "last_name": l, "email": cut(email, 60), "additional_service_provider": p}
+        if not t.insert(row):
+            skipped["recruiters"][r["feed_row_id"]] = row
     T["recruiters"] = t.rows
     # services
     t = table([("service_name",), ("description",)], "service_id")
@@ -206,8 +213,10 @@ def load_all(folder: str, domain: str = "example.com", before: dt.datetime | Non
             continue
         if not vf > dt.date(2000, 1, 1) or not vt > vf:
             continue
-        t.insert({"company_id": co, "recruiter_id": rc, "job_category_id": ca, "job_name": cut(jn, 200),
-                  "job_seniority_id": se, "valid_from": vf, "valid_till": vt, "city_id": ci})
+        row = {"company_id": co, "recruiter_id": rc, "job_category_id": ca, "job_name": cut(jn, 200),
+               "job_seniority_id": se, "valid_from": vf, "valid_till": vt, "city_id": ci}
+        if not t.insert(row):
+            skipped["jobs"][r["feed_row_id"]] = row
     T["jobs"] = t.rows
     job_idx = index(T["jobs"], lambda x: (x["company_id"], x["job_seniority_id"], x["job_name"].upper()), "job_id")
 

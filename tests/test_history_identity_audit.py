@@ -104,14 +104,27 @@ def test_identity_groups_match_union_find(spark, small_dir):
     assert got == expected
 
 
-def test_clashes_and_reposts_are_skipped_rows(spark, small_dir, stored, model):
-    feeds = Feeds(spark, small_dir)
-    clashes = identity.recruiter_email_clashes(feeds, stored).collect()
+def test_clashes_and_reposts_are_skipped_rows(spark, small_dir, stored):
+    feeds, skipped = Feeds(spark, small_dir), {}
+    model = sm.load_all(small_dir, skipped=skipped)
+    assert skipped["recruiters"] and skipped["jobs"]
+
     emails = {r["email"]: r["recruiter_id"] for r in model["recruiters"]}
-    assert all(emails[r.email] == r.kept_recruiter_id for r in clashes)
-    reposts = identity.reposted_jobs(feeds, stored).collect()
-    jobs = {j["job_id"] for j in model["jobs"]}
-    assert all(r.job_id in jobs for r in reposts)
+    clashes = identity.recruiter_email_clashes(feeds, stored).collect()
+    assert sorted((r.feed_row_id, r.email, r.kept_recruiter_id) for r in clashes) == sorted(
+        (row, r["email"], emails[r["email"]]) for row, r in skipped["recruiters"].items())
+
+    def key(job):
+        return job["company_id"], job["job_name"], job["job_seniority_id"]
+
+    jobs = {key(j): j for j in model["jobs"]}
+    expected = []
+    for row, job in skipped["jobs"].items():
+        first = jobs[key(job)]
+        same = (job["valid_from"], job["valid_till"]) == (first["valid_from"], first["valid_till"])
+        expected.append((row, first["job_id"], job["valid_from"], job["valid_till"], same))
+    got = identity.reposted_jobs(feeds, stored).collect()
+    assert sorted((r.feed_row_id, r.job_id, r.valid_from, r.valid_till, r.same_period) for r in got) == sorted(expected)
 
 
 def test_audit_is_empty_after_load_and_finds_injected_faults(spark, stored):

@@ -64,11 +64,21 @@ def test_recruiter_funnel(stored, model):
 
 def test_company_summary_age_and_days(stored, model):
     jobs = by(model["jobs"], "job_id")
-    per = collections.defaultdict(set)
+    owned = collections.Counter(j["company_id"] for j in model["jobs"])
+    people, pay, company_of = collections.defaultdict(list), collections.defaultdict(list), {}
     for a in model["applications"]:
-        per[jobs[a["job_id"]]["company_id"]].add(a["candidate_id"])
-    got = {r.company_id: r.candidates for r in reports.company_hiring_summary(stored).collect()}
-    assert got == {c["company_id"]: len(per[c["company_id"]]) for c in model["companies"]}
+        company_of[a["application_id"]] = jobs[a["job_id"]]["company_id"]
+        people[company_of[a["application_id"]]].append(a["candidate_id"])
+    interviewed = by(model["interviews"], "interview_id")
+    for o in model["offers"]:
+        pay[company_of[interviewed[o["interview_id"]]["application_id"]]].append(o["final_compensation"])
+    expected = set()
+    for c in model["companies"]:
+        i = c["company_id"]
+        expected.add((i, c["company_name"], owned[i], len(people[i]), len(set(people[i])), len(pay[i]),
+                      round(sum(pay[i]) / len(pay[i]), 9) if pay[i] else None))
+    assert as_set(reports.company_hiring_summary(stored), [
+        "company_id", "company_name", "jobs", "applications", "candidates", "offers", "avg_final_compensation"]) == expected
 
     cands = by(model["candidates"], "candidate_id")
 
@@ -101,8 +111,16 @@ def test_offer_ranges_and_pay_bands(stored, model):
         pos = None if lo is None else ("below" if p < lo else "above" if p > hi else "within")
         expected.add((o["offer_id"], lo, hi, pos))
     assert as_set(reports.offer_vs_posted_range(stored), ["offer_id", "range_low", "range_high", "position"]) == expected
-    bands = reports.pay_bands(stored).collect()
-    assert sum(r.jobs for r in bands) == sum(1 for j, c in details.items() if parse(c)[0] is not None)
+
+    jobs, category, level = by(model["jobs"], "job_id"), by(model["job_category"], "job_category_id"), by(model["seniority_level"], "job_seniority_id")
+    bands = collections.defaultdict(list)
+    for job, posted in details.items():
+        if parse(posted)[0] is not None:
+            bands[category[jobs[job]["job_category_id"]]["job_category_name"],
+                  level[jobs[job]["job_seniority_id"]]["seniority_level"]].append(parse(posted))
+    expected = {(*names, len(found), min(lo for lo, _ in found), max(hi for _, hi in found),
+                 round(sum((lo + hi) / 2 for lo, hi in found) / len(found), 9)) for names, found in bands.items()}
+    assert as_set(reports.pay_bands(stored), ["job_category_name", "seniority_level", "jobs", "min_low", "max_high", "avg_mid"]) == expected
 
 
 def test_top_companies_and_countries(stored, model):
