@@ -96,7 +96,7 @@ def _load_one(spark: SparkSession, feed_dir: str, table: str, load_date: dt.date
     """Load one table into a fresh, empty target, its parents taken from the stored load."""
     parents = stored_tables(spark, feed_dir, load_date)
     target = warehouse(spark, feed_dir, f"one|{table}", fresh=True)
-    feeds = Feeds(spark, feed_dir)
+    feeds = Feeds(spark, feed_dir).with_copies()
     rows = loads.ROW_BUILDERS[table](feeds, parents, domain=DOMAIN)
     return loads.load_table(target, table, rows, load_date).kept
 
@@ -343,7 +343,7 @@ def incremental_load_applications(spark, feed_dir, cut: dt.datetime = dt.datetim
 
     parents = stored_tables(spark, feed_dir)
     target = warehouse(spark, feed_dir, "incremental", fresh=True)
-    feeds = Feeds(spark, feed_dir)
+    feeds = Feeds(spark, feed_dir).with_copies()
     feed = feeds["application_feed"]
     for batch in [feed.filter(F.col("received_at") < F.lit(cut)), feed.filter(F.col("received_at") >= F.lit(cut))]:
         rows = loads.applications_rows(feeds, parents, feed=batch)

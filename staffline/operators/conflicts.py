@@ -14,6 +14,9 @@ progress, but a chain of clashes needs as many rounds as it is long.  What a few
 leave undecided is therefore grouped by the keys that link it, and each group is decided
 row by row in one task.  Groups too large for a task go on in rounds.
 
+Copies of a row share its order and are kept once.  They are removed from the kept rows, where the
+rows already lie together by order, so no shuffle is needed to find them.
+
 No step uses a window partitioned by key, so a key that holds a third of all rows never
 lands in one task: the per-key minimum is a partially aggregated aggregation, and rows are
 matched back on their unique order value.
@@ -94,7 +97,7 @@ def skip_conflicts(
     ordered = with_order(rows, list(order_cols))
     if len(keys) == 1:
         winners = _not_stored(first_order_per_key(ordered, keys[0]), stored, keys[0])
-        return ordered.join(winners.select(ORDER), ORDER, "left_semi").drop(ORDER)
+        return ordered.join(winners.select(ORDER), ORDER, "left_semi").distinct().drop(ORDER)
     return _skip_conflicts_multi(ordered, stored, keys).drop(ORDER)
 
 
@@ -126,7 +129,7 @@ def _decide_groups(undecided: DataFrame, keys: Sequence[Sequence[str]]) -> tuple
     sizes = groups.groupBy("label").count().filter(F.col("count") <= GROUP_ROWS)
     decided = materialize(linked.join(groups.join(sizes, "label", "left_semi"), ORDER))
     winners = decided.groupBy("label").applyInArrow(_kept_in_order(len(keys)), undecided.select(ORDER).schema)
-    return (materialize(undecided.join(winners, ORDER, "left_semi")),
+    return (materialize(undecided.join(winners, ORDER, "left_semi").distinct()),
             materialize(undecided.join(decided.select(ORDER), ORDER, "left_anti")))
 
 
@@ -149,7 +152,7 @@ def _skip_conflicts_multi(rows, stored, keys):
             keys[1:],
             first_order_per_key(undecided, keys[0]).select(ORDER),
         )
-        accepted = materialize(undecided.join(first_everywhere, ORDER, "left_semi"))
+        accepted = materialize(undecided.join(first_everywhere, ORDER, "left_semi").distinct())
         accepted_parts.append(accepted)
         remaining = undecided
         for key in keys:

@@ -44,7 +44,10 @@ def application_context(tables: Tables) -> DataFrame:
 def interview_context(tables: Tables) -> DataFrame:
     """Each stored interview with the application context of its application."""
     interviews = tables("interviews").select("interview_id", "application_id")
-    return interviews.join(application_context(tables), "application_id").select(
+    # Most applications have no interview; they are left out before the names are joined.
+    interviewed = tables("applications").join(interviews, "application_id", "left_semi")
+    context = application_context(lambda name: interviewed if name == "applications" else tables(name))
+    return interviews.join(context, "application_id").select(
         "interview_id", *APPLICATION_CONTEXT_COLUMNS
     )
 

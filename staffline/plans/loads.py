@@ -247,10 +247,11 @@ def job_details_rows(feeds: Feeds, tables: Tables, **_) -> DataFrame:
 
 def application_lookups(feed: DataFrame, tables: Tables) -> DataFrame:
     """Candidate, job and status of each application event, with their lookup outcomes."""
-    f = with_candidate(feed, tables, "candidate_first_name", "candidate_last_name", "candidate_birth_date")
+    # Small tables come first: their ids are narrower to shuffle for the large ones than the names are.
+    f = lookup(feed, tables("application_status"), [(F.upper(F.col("status_name")), F.upper(F.col("status_name")))],
+               "application_status_id", "status")
     f = with_job(f, tables)
-    return lookup(f, tables("application_status"), [(F.upper(F.col("status_name")), F.upper(F.col("status_name")))],
-                  "application_status_id", "status")
+    return with_candidate(f, tables, "candidate_first_name", "candidate_last_name", "candidate_birth_date")
 
 
 def applications_rows(feeds: Feeds, tables: Tables, feed: DataFrame | None = None,
@@ -381,6 +382,7 @@ def max_id(stored: DataFrame, id_col: str) -> int:
 def load_table(wh: Warehouse, table: str, rows: DataFrame, load_date: dt.date | None, run: str = "") -> LoadResult:
     """Create the table if absent, append the kept rows and quarantine the rejected ones.
 
+    ``rows`` may hold repeated deliveries; each is stored, or quarantined, once.
     The candidate rows feed both the kept rows and the quarantine, so their lookups are
     computed once into a staging folder.  The rejected rows (with every rule they break)
     are appended to the table's quarantine; the staging folder and the intermediate stages
@@ -396,7 +398,7 @@ def load_table(wh: Warehouse, table: str, rows: DataFrame, load_date: dt.date |
     with stage_scope(wh.spark):
         staged = materialize(rows)
         _, bad = accepted_and_rejected(staged)
-        rejected_batch = wh.append(qname, bad)
+        rejected_batch = wh.append(qname, bad.distinct())
         batch = None
         while batch is None:
             seen = wh.batches(table)
@@ -448,6 +450,7 @@ def load_all(
     uninterrupted run.  ``stop_after`` loads sequentially up to that table and stops.
     """
     tables = warehouse_tables(wh)
+    feeds = feeds.with_copies()
     inserted: dict[str, int] = {}
 
     def one(table: str) -> int:

@@ -132,6 +132,10 @@ class Feeds:
         """The same without some columns, which are then neither read nor shuffled to find repeats."""
         return deliveries(self.raw(name).drop(*unused))
 
+    def with_copies(self) -> Feeds:
+        """The feeds as delivered, repeats included, for work that settles repeats on its own, narrower rows."""
+        return DeliveredFeeds(self)
+
     def arrived_before(self, cut: dt.datetime) -> Feeds:
         """The feeds as they stood at ``cut``: only what had been delivered before it."""
         early = Feeds(self.spark, self.feed_dir, self.check)
@@ -143,6 +147,20 @@ class Feeds:
         return feed.filter(F.col("code_type") == F.lit(code_type))
 
 
+class DeliveredFeeds(Feeds):
+    """Feeds whose repeated deliveries are left in."""
+
+    def __init__(self, feeds: Feeds):
+        super().__init__(feeds.spark, feeds.feed_dir, feeds.check)
+        self._raw = feeds._raw
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.raw(name)
+
+    def without(self, name: str, *unused: str) -> DataFrame:
+        return self.raw(name).drop(*unused)
+
+
 def feeds_from_frames(spark: SparkSession, frames: dict[str, DataFrame]) -> Feeds:
     """Feeds given as DataFrames (tests, staged inputs) instead of a folder."""
     feeds = Feeds(spark, "", check=False)

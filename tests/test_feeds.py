@@ -1,8 +1,12 @@
 """Feeds are read under their declared schemas; a missing or mistyped column fails the read."""
 
+import datetime as dt
+
 import pandas as pd
 import pytest
 
+from helpers import make_feeds, warehouse
+from staffline.plans.loads import companies_rows, load_table
 from staffline.sources.feeds import FeedSchemaError, read_feed
 
 
@@ -22,3 +26,13 @@ def test_declared_schema_is_enforced(spark, tmp_path):
     missing.to_parquet(tmp_path / "place_feed.parquet", index=False, coerce_timestamps="us")
     with pytest.raises(FeedSchemaError, match="country"):
         read_feed(spark, str(tmp_path), "place_feed")
+
+
+def test_repeated_deliveries_are_stored_and_quarantined_once(spark):
+    company = {"company_name": "Alder Soft", "feed_row_id": 1, "received_at": dt.datetime(2024, 1, 1)}  # made-up company for the test
+    nameless = company | {"company_name": None, "feed_row_id": 2}
+    feeds = make_feeds(spark, company_feed=[company, company, nameless, nameless]).with_copies()
+    wh = warehouse(spark)
+    stored = load_table(wh, "companies", companies_rows(feeds, None), dt.date(2025, 7, 1))
+    assert (stored.rows_inserted, stored.kept.count()) == (1, 1)
+    assert wh.read("companies_quarantine").count() == 1

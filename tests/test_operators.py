@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
@@ -142,3 +143,10 @@ def test_hot_key_of_a_lookup_is_split(spark):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("keys", [[["a"]], [["a"], ["b"]]])
+def test_copies_of_a_row_are_kept_once(spark, keys):
+    rows = [(1, "x", "p"), (1, "x", "p"), (2, "x", "q"), (3, "y", "r"), (3, "y", "r"), (3, "y", "r")]
+    df = spark.createDataFrame(rows, "feed_row_id bigint, a string, b string")
+    assert sorted(r.feed_row_id for r in skip_conflicts(df, None, keys, ["feed_row_id"]).collect()) == [1, 3]
