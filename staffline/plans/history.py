@@ -19,8 +19,8 @@ Tables = Callable[[str], DataFrame]
 
 
 def resolved_status_events(feeds: Feeds, tables: Tables) -> DataFrame:
-    """Application events whose candidate, job and status each resolve to one stored row."""
-    events = application_lookups(feeds["application_feed"], tables)
+    """Application events whose candidate, job and status each resolve to one stored row; repeated deliveries stay in."""
+    events = application_lookups(feeds.raw("application_feed"), tables)
     ok = F.col("candidate_status").isNull() & F.col("job_status").isNull() & F.col("status_status").isNull()
     return events.filter(ok).select(
         "feed_row_id", "received_at", "candidate_id", "job_id", F.col("status_id").alias("application_status"))
