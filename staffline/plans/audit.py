@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffline.functions.text import person_key, stored_person_birth_key
+from staffline.operators.materialize import materialize
 from staffline.plans import loads
 from staffline.plans.schema import LOAD_ORDER, SPECS, TableSpec
 from staffline.sources.feeds import Feeds
@@ -49,7 +50,10 @@ def _row_rules(spec: TableSpec, df: DataFrame) -> DataFrame:
 
 
 def _duplicate_keys(spec: TableSpec, df: DataFrame) -> DataFrame:
-    """Values of the primary key, unique keys and one-to-one columns held by several rows: one aggregation."""
+    """Values of the primary key, unique keys and one-to-one columns held by several rows.
+
+    Counting hashes of the values finds the few that may repeat; only those are compared whole.
+    """
     pk = list(spec.primary_key)
     groups = [("primary_key_unique", pk)]
     groups += [("unique_" + "_".join(k), list(k)) for k in spec.keys if list(k) != pk]
