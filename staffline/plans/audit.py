@@ -63,8 +63,9 @@ def _duplicate_keys(spec: TableSpec, df: DataFrame) -> DataFrame:
                                             F.to_json(F.array(*[F.col(c).cast("string") for c in cols])).alias("exact")))
         for rule, cols in groups
     ]))
-    exploded = df.select(F.explode(keyed).alias("_k")).select("_k.*")
-    return exploded.groupBy("rule", "row_key", "exact").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(
+    exploded = df.select(F.explode(keyed).alias("_k")).select("_k.*", F.xxhash64("_k.rule", "_k.exact").alias("_hash"))
+    repeated = materialize(exploded.groupBy("_hash").count().filter(F.col("count") > 1).select("_hash"))
+    return exploded.join(repeated, "_hash", "left_semi").groupBy("rule", "row_key", "exact").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(
         F.lit(spec.name).alias("table_name"), "rule", "row_key")
 
 
@@ -189,9 +190,9 @@ def unresolved_references(feeds: Feeds, tables: Tables) -> DataFrame:
 
 def quarantine_applications(feeds: Feeds, tables: Tables) -> DataFrame:
     """Application feed rows the load rejects, with every rule they break (sorted)."""
-    rows = loads.applications_rows(feeds, tables)
+    rows = loads.applications_rows(feeds.with_copies(), tables)
     _, bad = loads.accepted_and_rejected(rows)
-    return bad.select("feed_row_id", F.col(loads.REASONS).alias("reasons"))
+    return bad.select("feed_row_id", F.col(loads.REASONS).alias("reasons")).distinct()
 
 
 def rejection_summary(wh: Warehouse) -> DataFrame:
