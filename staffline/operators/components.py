@@ -17,10 +17,14 @@ def connected_groups(edges: DataFrame, node: str = "node", key: str = "key") ->
     Each round also lets a node take its label's own label (pointer jumping), so long
     chains of links settle in far fewer rounds than their length.  Labels are always node
     ids of the same component, so the fixed point is the component's smallest id.
+    Keys are first renamed to the smallest node that has them.  This links the same nodes, with one
+    short value where there was a text, and leaves one link for all keys that a node shares with nobody.
     Lineage is cut every round; the loop ends when no label changes.
     """
     edges = materialize(edges.select(node, key).distinct())
     labels = materialize(edges.select(node).distinct().withColumn("label", F.col(node)))
+    first = one_row_per_key(edges, [key], F.min(node).alias("_first"))
+    edges = materialize(edges.join(first, key).select(node, F.col("_first").alias(key)).distinct())
     while True:
         key_label = one_row_per_key(edges.join(labels, node), [key], F.min("label").alias("klabel"))
         proposed = edges.join(key_label, key).groupBy(node).agg(F.min("klabel").alias("proposed"))

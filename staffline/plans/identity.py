@@ -21,7 +21,7 @@ Tables = Callable[[str], DataFrame]
 
 def candidate_identity_groups(feeds: Feeds) -> DataFrame:
     """Group registrations linked by phone (trailing spaces dropped), e-mail or name with birth date (any case)."""
-    f = feeds["candidate_feed"]
+    f = feeds.raw("candidate_feed")  # repeated deliveries give equal links, which count once
     keys = F.array_compact(F.array(
         F.when(F.col("phone").isNotNull(), F.concat(F.lit("p:"), F.rtrim("phone"))),
         F.when(F.col("email").isNotNull(), F.concat(F.lit("e:"), F.upper("email"))),
