@@ -23,22 +23,26 @@ APPLICATION_CONTEXT_COLUMNS = [
 ]
 
 
-def application_context(tables: Tables) -> DataFrame:
-    """One row per stored application whose job, recruiter, company, seniority and candidate exist."""
-    apps = tables("applications").select("application_id", "candidate_id", "job_id")
+def _job_names(tables: Tables) -> DataFrame:
+    """Stored jobs with the names of their recruiter, company and seniority."""
     jobs = tables("jobs").select("job_id", "company_id", "recruiter_id", "job_name", "job_seniority_id")
     recruiters = tables("recruiters").select(
         "recruiter_id", F.col("first_name").alias("recruiter_first_name"), F.col("last_name").alias("recruiter_last_name")
     )
     companies = tables("companies").select("company_id", "company_name")
     seniority = tables("seniority_level").select("job_seniority_id", "seniority_level")
+    return jobs.join(recruiters, "recruiter_id").join(companies, "company_id").join(seniority, "job_seniority_id")
+
+
+def application_context(tables: Tables) -> DataFrame:
+    """One row per stored application whose job, recruiter, company, seniority and candidate exist."""
+    apps = tables("applications").select("application_id", "candidate_id", "job_id")
     candidates = tables("candidates").select(
         "candidate_id", F.col("first_name").alias("candidate_first_name"),
         F.col("last_name").alias("candidate_last_name"), F.col("birth_date").alias("candidate_birth_date"),
     )
     # The small dimensions join to jobs first, so the application-sized joins happen twice only.
-    job_names = jobs.join(recruiters, "recruiter_id").join(companies, "company_id").join(seniority, "job_seniority_id")
-    return apps.join(job_names, "job_id").join(candidates, "candidate_id").select(*APPLICATION_CONTEXT_COLUMNS)
+    return apps.join(_job_names(tables), "job_id").join(candidates, "candidate_id").select(*APPLICATION_CONTEXT_COLUMNS)
 
 
 def interview_context(tables: Tables) -> DataFrame:
@@ -86,3 +90,24 @@ def match_to_context(feed: DataFrame, context: DataFrame, keep: list[str]) -> Da
     ctx = context.select(*keep, *[c.alias(n) for c, n in zip(match_key_from_context(), MATCH_COLUMNS)])
     ctx = ctx.toDF(*[f"ctx_{c}" if c in keep else c for c in ctx.columns])
     return f.join(ctx, MATCH_COLUMNS, "inner").drop(*MATCH_COLUMNS)
+
+
+def match_to_applications(feed: DataFrame, tables: Tables) -> DataFrame:
+    """What :func:`match_to_context` finds in the application context, as ``ctx_application_id`` and ``ctx_recruiter_id``.
+
+    The feed rows look up the stored candidates and jobs by name first.  Applications, by far the largest
+    table, are then joined by these ids and never carry names.
+    """
+    *job_keys, candidate_key = MATCH_COLUMNS
+    f = feed.select("*", *[c.alias(n) for c, n in zip(match_key_from_feed(), MATCH_COLUMNS)])
+    candidates = tables("candidates").select(
+        F.col("candidate_id").alias("_candidate_id"),
+        stored_person_birth_key("first_name", "last_name", "birth_date").alias(candidate_key))
+    jobs = _job_names(tables).select(
+        F.col("job_id").alias("_job_id"), F.col("recruiter_id").alias("ctx_recruiter_id"),
+        *[c.alias(n) for c, n in zip(match_key_from_context()[:-1], job_keys)])
+    applications = tables("applications").select(
+        F.col("application_id").alias("ctx_application_id"), F.col("candidate_id").alias("_candidate_id"),
+        F.col("job_id").alias("_job_id"))
+    return (f.join(candidates, candidate_key).join(jobs, job_keys).join(applications, ["_candidate_id", "_job_id"])
+            .drop(*MATCH_COLUMNS, "_candidate_id", "_job_id"))

@@ -36,7 +36,7 @@ from staffline.operators.ids import assign_ids_counted
 from staffline.operators.lookups import chain_status, lookup
 from staffline.operators.materialize import materialize, stage_scope
 from staffline.operators.rules import REASONS, holds, real_date, reasons, required, resolved, within_limit
-from staffline.plans.context import application_context, interview_context, match_to_context
+from staffline.plans.context import match_to_applications
 from staffline.plans.schema import ALLOWED_SENIORITY, LOAD_ORDER, SPECS, TableSpec
 from staffline.sources.feeds import FEED_ORDER, Feeds
 from staffline.sources.warehouse import TableChanged, Warehouse
@@ -268,8 +268,7 @@ def applications_rows(feeds: Feeds, tables: Tables, feed: DataFrame | None = Non
 
 
 def interviews_rows(feeds: Feeds, tables: Tables, **_) -> DataFrame:
-    ctx = application_context(tables)
-    f = match_to_context(feeds["interview_feed"], ctx, ["application_id", "recruiter_id"])
+    f = match_to_applications(feeds["interview_feed"], tables)
     return _rows(f, SPECS["interviews"], {
         "recruiter_id": F.col("ctx_recruiter_id").cast("int"), "application_id": "ctx_application_id",
         "interview_date": strict_date("interview_date"), "results": "results",
@@ -278,8 +277,8 @@ def interviews_rows(feeds: Feeds, tables: Tables, **_) -> DataFrame:
 
 
 def offers_rows(feeds: Feeds, tables: Tables, **_) -> DataFrame:
-    ctx = interview_context(tables)
-    f = match_to_context(feeds["offer_feed"], ctx, ["interview_id"])
+    interviews = tables("interviews").select(F.col("interview_id").alias("ctx_interview_id"), F.col("application_id").alias("ctx_application_id"))
+    f = match_to_applications(feeds["offer_feed"], tables).join(interviews, "ctx_application_id")
     pay = F.col("final_compensation")
     return _rows(f, SPECS["offers"], {
         "interview_id": "ctx_interview_id", "final_compensation": F.when(pay.between(-32768, 32767), pay).cast("smallint"),

@@ -13,6 +13,8 @@ from staffline.operators.conflicts import skip_conflicts
 from staffline.operators.ids import assign_ids
 from staffline.operators.lookups import lookup
 from staffline.operators.topk import top_k_per_group
+from staffline.plans.context import application_context, match_to_applications, match_to_context
+from staffline.sources.feeds import Feeds
 
 
 def sequential_keep(rows, key_fns, stored=()):
@@ -150,3 +152,11 @@ def test_copies_of_a_row_are_kept_once(spark, keys):
     rows = [(1, "x", "p"), (1, "x", "p"), (2, "x", "q"), (3, "y", "r"), (3, "y", "r"), (3, "y", "r")]
     df = spark.createDataFrame(rows, "feed_row_id bigint, a string, b string")
     assert sorted(r.feed_row_id for r in skip_conflicts(df, None, keys, ["feed_row_id"]).collect()) == [1, 3]
+
+
+def test_applications_are_matched_by_ids_as_by_names(spark, stored, small_dir):
+    feed = Feeds(spark, small_dir)["interview_feed"]
+    by_names = match_to_context(feed, application_context(stored), ["application_id", "recruiter_id"])
+    by_ids = match_to_applications(feed, stored).select(*by_names.columns)
+    assert by_ids.count() > 0
+    assert by_ids.exceptAll(by_names).isEmpty() and by_names.exceptAll(by_ids).isEmpty()
