@@ -28,7 +28,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +39,8 @@ from staffline.operators.materialize import materialize
 ROUNDS = 4
 #: The largest group that one task decides; only keys and order are held.
 GROUP_ROWS = 200_000
+#: Types whose minimum by order would take a sort instead of a hash aggregation.
+VARIABLE_WIDTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 
 
 def first_on_key(rows: DataFrame, key: Sequence[str], order_cols: Sequence[str]) -> DataFrame:
@@ -75,6 +77,16 @@ def with_order(rows: DataFrame, order_cols: Sequence[str]) -> DataFrame:
     return rows.withColumn(ORDER, F.struct(*order_cols))
 
 
+def _from_order(order_cols: Sequence[str]) -> list[Column]:
+    """The order columns back from the ``decimal(38,0)`` that :func:`with_order` makes of them."""
+    step = F.lit(_SCALE).cast("decimal(38,0)")
+    shifted = F.pmod(F.col(ORDER), step).cast("decimal(38,0)")
+    micros = ((F.col(ORDER) - shifted).cast("decimal(38,0)") / step).cast("long")
+    received, delivery = order_cols
+    return [F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).alias(received),
+            (shifted - F.lit(_SHIFT).cast("decimal(38,0)")).cast("long").alias(delivery)]
+
+
 def first_order_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The order value of the first row per key (rows carry the order column)."""
     return rows.groupBy(*key).agg(F.min(ORDER).alias(ORDER))
@@ -96,6 +108,12 @@ def skip_conflicts(
     keys = [list(k) for k in keys]
     ordered = with_order(rows, list(order_cols))
     if len(keys) == 1:
+        others = [c for c in rows.columns if c not in [*keys[0], *order_cols]]
+        if isinstance(ordered.schema[ORDER].dataType, T.DecimalType) and not any(
+                isinstance(rows.schema[c].dataType, VARIABLE_WIDTH) for c in others):
+            # The aggregation carries the first row's other values along, so rows need not be looked up again.
+            firsts = ordered.groupBy(*keys[0]).agg(F.min(ORDER).alias(ORDER), *[F.min_by(c, ORDER).alias(c) for c in others])
+            return _not_stored(firsts, stored, keys[0]).select(*keys[0], *others, *_from_order(order_cols)).select(*rows.columns)
         winners = _not_stored(first_order_per_key(ordered, keys[0]), stored, keys[0])
         return ordered.join(winners.select(ORDER), ORDER, "left_semi").distinct().drop(ORDER)
     return _skip_conflicts_multi(ordered, stored, keys).drop(ORDER)

@@ -1,5 +1,6 @@
 """Generic operators against brute-force versions on random small inputs."""
 
+import datetime as dt
 import random
 
 import pytest
@@ -154,6 +155,21 @@ def test_copies_of_a_row_are_kept_once(spark, keys):
     assert sorted(r.feed_row_id for r in skip_conflicts(df, None, keys, ["feed_row_id"]).collect()) == [1, 3]
 
 
+def test_first_rows_keep_their_values_without_being_joined_again(spark):
+    start = dt.datetime(1969, 12, 31, 23, 59, 59, 999_998)  # arrival times before and after 1970
+    data = [(start + dt.timedelta(microseconds=random.randint(0, 4)), i - 150, random.choice([None, *range(40)]),
+             random.choice([None, i]), i % 7) for i in range(300)]
+    df = spark.createDataFrame(data + data[:50], "received_at timestamp_ntz, feed_row_id bigint, k int, a bigint, b int")
+    stored = spark.createDataFrame([(3,), (7,)], "k int")
+    first = {}
+    for row in sorted(data, key=lambda r: r[:2]):
+        first.setdefault(row[2], row)
+    kept = skip_conflicts(df, stored, [["k"]], ["received_at", "feed_row_id"])
+    assert kept.schema == df.schema
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted((r for k, r in first.items() if k not in (3, 7)), key=repr)
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1  # with the stored keys only
+
+
 def test_applications_are_matched_by_ids_as_by_names(spark, stored, small_dir):
     feed = Feeds(spark, small_dir)["interview_feed"]
     by_names = match_to_context(feed, application_context(stored), ["application_id", "recruiter_id"])
