@@ -247,11 +247,11 @@ def job_details_rows(feeds: Feeds, tables: Tables, **_) -> DataFrame:
 
 def application_lookups(feed: DataFrame, tables: Tables) -> DataFrame:
     """Candidate, job and status of each application event, with their lookup outcomes."""
-    # Small tables come first: their ids are narrower to shuffle for the large ones than the names are.
+    # Names of people are the widest to shuffle, so the candidates' ids replace them before jobs are looked up.
     f = lookup(feed, tables("application_status"), [(F.upper(F.col("status_name")), F.upper(F.col("status_name")))],
                "application_status_id", "status")
-    f = with_job(f, tables)
-    return with_candidate(f, tables, "candidate_first_name", "candidate_last_name", "candidate_birth_date")
+    f = with_candidate(f, tables, "candidate_first_name", "candidate_last_name", "candidate_birth_date")
+    return with_job(f, tables)
 
 
 def applications_rows(feeds: Feeds, tables: Tables, feed: DataFrame | None = None,
