@@ -170,9 +170,11 @@ def _skip_conflicts_multi(rows, stored, keys):
             keys[1:],
             first_order_per_key(undecided, keys[0]).select(ORDER),
         )
-        accepted = materialize(undecided.join(first_everywhere, ORDER, "left_semi").distinct())
+        # Rows are matched once, and only those that were not accepted are compared with the accepted keys.
+        marked = materialize(undecided.join(first_everywhere.withColumn("_accepted", F.lit(True)), ORDER, "left").distinct())
+        accepted = marked.filter("_accepted").drop("_accepted")
         accepted_parts.append(accepted)
-        remaining = undecided
+        remaining = marked.filter(F.col("_accepted").isNull()).drop("_accepted")
         for key in keys:
             remaining = remaining.join(accepted.select(*key), key, "left_anti")
         undecided = materialize(remaining)
