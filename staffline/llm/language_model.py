@@ -1,14 +1,12 @@
-"""Scoring texts with a small causal self-attention model on subword ids.
+"""Scoring texts with a small attention model on subword ids, learned from all training texts.
 
-The model predicts each subword from up to ``WINDOW`` subwords before it.  It first predicts
-the next subword's class, from the last subword's usual followers and an attention layer over
-the window; within a class subwords follow their share of the training texts.  Long texts
-are scored in overlapping windows: each one scores only its second half, so every subword is
-scored once with at least half a window before it.
+The model predicts each subword's class; within a class subwords follow their share of the training
+texts.  Three predictions are mixed: what usually follows the last subword, what usually follows its
+class after subwords like the one before it, and what followed the same subword earlier in the window,
+to which the model attends.  The window reaches back between ``HALF`` and ``WINDOW`` - 1 places.
 
-Classes, shares and followers are counted over all training texts.  The attention weights start
-from a fit to a sample; every group of training texts then refines a copy, and the copies are
-averaged, so they learn from more texts the more there are.
+Everything is counted over all training texts, with no sample.  The weights of the three predictions are those under
+which the training texts are likeliest when each place is predicted from the counts of all others.
 
 A word's probability is a fixed blend of its spelling's and its share of the whole training
 corpus, so the small model need not spell the words it has seen.  A spelling ends where the next word or
@@ -20,9 +18,9 @@ frequent words are at hand where the texts are; only the others are joined with
 
 from __future__ import annotations
 
-import copy
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,19 +34,17 @@ from staffline.operators.materialize import materialize
 
 WINDOW = 32
 HALF = WINDOW // 2
-OWN_ENTRY = 4095      # subwords with an embedding and a row of followers of their own
-OWN_CLASS = 208       # subwords that are a class by themselves
-CLASSES = 256
-WIDTH = 24
-#: Windows scored together; their tables fit a processor's cache.
-BATCH = 96
+OWN_ENTRY = 4095      # subwords with a row of followers of their own
+OWN_CLASS = 464       # subwords that are a class by themselves
+CLASSES = 512
+GROUPS = 16           # kinds of classes, told apart by what follows them
+#: Earlier places with the same subword that are told apart by number; more count as so many.
+MATCHES = 3
+#: Steps in which the three predictions are compared: two for each doubling.
+STEPS = 32
 FREQUENT_WORDS = 200_000
 #: Numbers in a subword's profile, by which rare subwords are put in classes.
 PROFILE = 16
-#: Every training text gives one window for each so many of its subwords to refine the attention.
-SUBWORDS_PER_WINDOW = 1024
-#: Windows from which one copy of the attention weights learns.
-WINDOWS_PER_COPY = 8192
 #: The part of a word's probability that comes from its share of the corpus.
 BLEND = 0.4
 #: The hash that stands for the end of a text among the words.
@@ -62,64 +58,62 @@ def spaced_words(text: str | None) -> str:
     return (b" " + b" ".join(words)).decode() if words else ""
 
 
-def _times(rows: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """``rows @ table`` as one product of two matrices, which is faster than one for each window."""
-    return (rows.reshape(-1, rows.shape[-1]) @ table).reshape(*rows.shape[:-1], table.shape[1])
-
-
 @dataclass
 class AttentionModel:
-    entry: np.ndarray         # subword id -> row of the tables below; the last id is the end of a text
+    entry: np.ndarray         # subword id -> row of ``pairs``; the last id is the end of a text
     cls: np.ndarray           # subword id -> class
     within: np.ndarray        # log of a subword's share of its class
-    followers: np.ndarray     # entry x class: logits from the last subword alone
-    embedding: np.ndarray
-    query: np.ndarray
-    key: np.ndarray
-    value: np.ndarray
-    distance: np.ndarray      # attention bias by distance
-    output: np.ndarray
-
-    def trained(self) -> list[np.ndarray]:
-        return [self.embedding, self.query, self.key, self.value, self.distance, self.output]
-
-    def _mask(self, queries: int) -> np.ndarray:
-        """Attention bias of the last ``queries`` positions of a window toward all of it; none toward later ones."""
-        gap = np.arange(WINDOW - queries, WINDOW)[:, None] - np.arange(WINDOW)[None]
-        return np.where(gap >= 0, self.distance[np.maximum(gap, 0)], np.float32(-1e9))
-
-    def forward(self, entries: np.ndarray, queries: int) -> tuple[np.ndarray, tuple]:
-        """Class logits after each of the last ``queries`` positions of windows of entries (-1: nothing there)."""
-        there = entries >= 0
-        x = self.embedding[np.where(there, entries, 0)]
-        q, k, v = _times(x[:, -queries:], self.query), _times(x, self.key), _times(x, self.value)
-        scores = q @ k.transpose(0, 2, 1) + self._mask(queries)
-        scores[np.broadcast_to(~there[:, None], scores.shape)] = -1e9
-        scores -= scores.max(axis=2, keepdims=True)
-        attention = np.exp(scores, out=scores)
-        attention /= attention.sum(axis=2, keepdims=True)
-        seen = attention @ v
-        logits = _times(seen, self.output)
-        logits += self.followers[np.where(there, entries, 0)[:, -queries:]]
-        return logits, (there, x, q, k, v, attention, seen)
-
-    def scoring_tables(self) -> tuple[np.ndarray, ...]:
-        """Query, key and value of every entry and its followers' logits, for windows of the trained model.
-
-        The last row stands for no entry: an extra number in queries and keys rules it out.
-        An extra 1 in the values adds up the attention, which saves dividing every weight.
+    entry_class: np.ndarray   # row of ``pairs`` -> class
+    group: np.ndarray         # class -> kind of class; one more row for no class
+    pairs: np.ndarray         # entry x class: chance of the class after the entry
+    triples: np.ndarray       # (class, kind of the class before it) x class: chance of the class after both
+    weights: np.ndarray       # matches x last class x prediction: the parts that are mixed
+
+    def forward(self, entries: np.ndarray, queries: int) -> tuple[np.ndarray, np.ndarray]:
+        """Log chances of all classes after each of the last ``queries`` positions of windows of entries (-1: nothing there).
+
+        The second result says how many earlier places each position attends to.
+        """
+        at, places = np.arange(WINDOW - queries, WINDOW), np.arange(WINDOW)
+        last, before = np.maximum(entries[:, at], 0), np.where(at > 0, entries[:, at - 1], -1)
+        cls = self.entry_class[last]
+        same = (entries[:, at, None] == entries[:, None]) & (entries >= 0)[:, None] & (places < at[:, None])
+        matches = same.sum(axis=2)
+        followed = np.eye(CLASSES)[self.entry_class[np.maximum(np.roll(entries, -1, axis=1), 0)]]
+        copied = same @ followed / np.maximum(matches, 1)[:, :, None]
+        kind = self.group[np.where(before < 0, CLASSES, self.entry_class[before])]
+        weights = self.weights[np.minimum(matches, MATCHES), cls][..., None]
+        chances = weights[:, :, 0] * self.pairs[last] + weights[:, :, 1] * self.triples[cls * (GROUPS + 1) + kind] + weights[:, :, 2] * copied
+        with np.errstate(divide="ignore"):  # classes without subwords have no chance
+            return np.log(chances), matches
+
+    def predictions(self, stream: np.ndarray, place: np.ndarray, masses: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+        """The three predictions of each next subword's class, with the number of matches and the last class.
+
+        ``stream`` has all texts in a row, as :func:`_stream` gives them, and ``place`` each position's place in its text.
+        With ``masses``, a share of each class, the fourth to sixth row predict that any of these shares comes next.
         """
-        def table(projection: np.ndarray, extra: float, nothing: float) -> np.ndarray:
-            rows = np.vstack([self.embedding @ projection, np.zeros((1, WIDTH), np.float32)])
-            last = np.full((len(rows), 1), extra, np.float32)
-            last[-1] = nothing
-            return np.hstack([rows, last])
-
-        value = table(self.value, 1, 1)
-        # What is seen lies between the values, so logits lowered by this much never overflow.
-        excess = max(0.0, float((value[:-1, :-1] @ self.output).max()) - 80)
-        followers = np.vstack([self.followers - np.float32(excess), np.zeros((1, CLASSES), np.float32)])
-        return table(self.query, 1, 1), table(self.key, 0, -1e9), value, followers
+        entry, cls = self.entry[stream].astype(np.int16), self.cls[stream].astype(np.int16)
+        reach = np.minimum(place, place % HALF + HALF).astype(np.int8)
+        last, after = cls[:-1].astype(np.int64), cls[1:].astype(np.int64)
+        found = np.zeros((3 if masses is None else 6, len(last)), np.float32)
+        context = last * (GROUPS + 1) + self.group[np.where(place > 0, np.roll(last, 1), CLASSES)]
+        row = entry[:-1].astype(np.int64)
+        found[0] = self.pairs.ravel().take(row * CLASSES + after)
+        found[1] = self.triples.ravel().take(context * CLASSES + after)
+        matches = np.zeros(len(last), np.int8)
+        for gap in range(1, min(WINDOW, len(last))):
+            at = np.flatnonzero(entry[gap:-1] == entry[:-1 - gap]) + gap
+            at = at[reach[at] >= gap]
+            followed = cls[at - gap + 1]
+            matches[at] += 1
+            found[2, at] += followed == cls[at + 1]
+            if masses is not None:
+                found[5, at] += masses[followed]
+        found[2::3] /= np.maximum(matches, 1)
+        if masses is not None:
+            found[3], found[4] = (self.pairs @ masses)[row], (self.triples @ masses)[context]
+        return found, np.minimum(matches, MATCHES), last
 
     def log_probabilities(self, ids: np.ndarray, bounds: np.ndarray, begins: np.ndarray | None = None) -> np.ndarray:
         """Natural log of the probability of every id and, after each text's ids, of its end.
@@ -127,45 +121,24 @@ class AttentionModel:
         With ``begins``, which marks the ids that begin a word, there is a second row: the log of the chance
         that a word or an end comes at that place.
         """
-        end = len(self.entry) - 1
-        lengths = np.diff(bounds)
-        # Every text starts after an end, which is also what it is scored to reach.
-        first = np.concatenate([[0], np.cumsum(lengths + 1)])
-        stream = np.full(first[-1] + 1, end)
-        text = np.repeat(np.arange(len(lengths)), lengths)
-        stream[1 + np.arange(len(ids)) + text] = ids
-        result = np.zeros((1 if begins is None else 2, len(stream) - 1))
-        halves = -(-(lengths + 1) // HALF)
-        owner = np.repeat(np.arange(len(lengths)), halves)
-        start = first[owner] + HALF * (np.arange(len(owner)) - np.repeat(np.cumsum(halves) - halves, halves))
-        query, key, value, followers = self.scoring_tables()
-        masses = np.ones((CLASSES, len(result)), np.float32)
+        stream, masses = _stream(ids, bounds, len(self.entry) - 1), None
         if begins is not None:
             marked = np.append(begins, True)
-            masses[:, 1] = np.bincount(self.cls[marked], np.exp(self.within[marked].astype(np.float64)), minlength=CLASSES)
-        mask = self._mask(HALF)
-        entry, cls = np.append(self.entry[stream], len(followers) - 1), self.cls[stream]
-        steps = np.arange(WINDOW) - HALF
-        for at in range(0, len(start), BATCH):
-            part, own = start[at:at + BATCH], owner[at:at + BATCH]
-            place = part[:, None] + steps
-            known = (place >= first[own][:, None]) & (place < first[own + 1][:, None])
-            entries = entry[np.where(known, place, -1)]
-            last, scored = entries[:, HALF:].ravel(), known[:, HALF:].ravel()
-            attention = query[entries[:, HALF:]] @ key[entries].transpose(0, 2, 1)
-            attention += mask
-            np.exp(np.minimum(attention, 80, out=attention), out=attention)
-            seen = (attention @ value[entries]).reshape(-1, WIDTH + 1)
-            logits = (seen[:, :-1] / seen[:, -1:]) @ self.output
-            logits += followers[last]
-            after = np.minimum(place[:, HALF:].ravel() + 1, len(stream) - 1)
-            chosen = logits[np.arange(len(last)), cls[after]]
-            spread = np.log(np.exp(logits, out=logits) @ masses)
-            at_place = place[:, HALF:].ravel()[scored]
-            result[0, at_place] = (chosen - spread[:, 0] + self.within[stream[after]])[scored]
-            if begins is not None:
-                result[1, at_place] = np.minimum(spread[:, 1] - spread[:, 0], 0)[scored]
-        return result if begins is not None else result[0]
+            masses = np.bincount(self.cls[marked], np.exp(self.within[marked].astype(np.float64)), minlength=CLASSES).astype(np.float32)
+        found, matches, last = self.predictions(stream, _places(bounds), masses)
+        weights = self.weights.reshape(-1, 3).take(matches * np.int64(CLASSES) + last, axis=0).T
+        result = np.log((found.reshape(-1, 3, len(last)) * weights).sum(axis=1), dtype=np.float64)
+        result[0] += self.within[stream[1:]]
+        if begins is None:
+            return result[0]
+        result[1] = np.minimum(result[1], 0)
+        return result
+
+
+def _places(bounds: np.ndarray) -> np.ndarray:
+    """The place in its text of every subword and of the end before it, which has place 0."""
+    lengths = np.diff(bounds) + 1
+    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
 def _profiles(ids: np.ndarray, bounds: np.ndarray, vocabulary: int) -> np.ndarray:
@@ -184,7 +157,7 @@ def _profiles(ids: np.ndarray, bounds: np.ndarray, vocabulary: int) -> np.ndarra
     result[:-1, 0] = np.bincount(ids, minlength=vocabulary)
     result[-1, 0] = len(lengths)
     for k in range(PROFILE):
-        result[:-1, 1 + k] = np.bincount(ids, vectors[text, k], minlength=vocabulary)
+        result[:-1, 1 + k] = np.bincount(ids, np.repeat(vectors[:, k].astype(np.float64), lengths), minlength=vocabulary)
     return result
 
 
@@ -200,15 +173,21 @@ def _classes(counts: np.ndarray, profile: np.ndarray) -> np.ndarray:
     if len(known) < groups:
         cls[rest] = OWN_CLASS + np.arange(len(rest)) % groups
         return cls
-    centres = profile[known[:groups]]
-    for _ in range(8):
-        nearest = (profile[known] @ centres.T).argmax(axis=1)
-        centres = np.stack([np.bincount(nearest, counts[known] * profile[known, k], minlength=groups) for k in range(PROFILE)], axis=1)
-        centres /= np.linalg.norm(centres, axis=1, keepdims=True) + 1e-6
+    centres = _centres(profile[known], counts[known], groups)
     cls[rest] = OWN_CLASS + (profile[rest] @ centres.T).argmax(axis=1)
     return cls
 
 
+def _centres(rows: np.ndarray, counts: np.ndarray, groups: int) -> np.ndarray:
+    """Directions around which rows of length 1 gather; they start from the first rows."""
+    centres = rows[:groups]
+    for _ in range(8):
+        nearest = (rows @ centres.T).argmax(axis=1)
+        centres = np.stack([np.bincount(nearest, counts * column, minlength=len(centres)) for column in rows.T], axis=1)
+        centres /= np.linalg.norm(centres, axis=1, keepdims=True) + 1e-6
+    return centres
+
+
 def _entries(counts: np.ndarray, cls: np.ndarray) -> np.ndarray:
     """The row of every subword in the model's tables: frequent ones have their own, others their class's."""
     order = np.argsort(-counts, kind="stable")
@@ -222,75 +201,111 @@ def _stream(ids: np.ndarray, bounds: np.ndarray, vocabulary: int) -> np.ndarray:
     return np.insert(ids.astype(np.int64), bounds, vocabulary)
 
 
-def _followers(stream: np.ndarray, entry: np.ndarray, cls: np.ndarray) -> np.ndarray:
-    """How often each class follows each entry."""
-    size = OWN_ENTRY + CLASSES
-    return np.bincount(entry[stream[:-1]] * CLASSES + cls[stream[1:]], minlength=size * CLASSES).reshape(size, CLASSES)
+def _followers(ids: np.ndarray, bounds: np.ndarray, entry: np.ndarray, cls: np.ndarray) -> np.ndarray:
+    """For every place, the cell of its entry and the class that follows."""
+    stream = _stream(ids, bounds, len(cls) - 1)
+    return entry[stream[:-1]] * CLASSES + cls[stream[1:]]
 
 
-def _untrained(counts: np.ndarray, cls: np.ndarray, entry: np.ndarray, pairs: np.ndarray, seed: int) -> AttentionModel:
-    """The model with what is counted in the corpus and attention weights that have learned nothing."""
-    rng = np.random.default_rng(seed)
+def _kinds(pairs: np.ndarray, entry_class: np.ndarray) -> np.ndarray:
+    """The kind of every class by what follows it; no class is a kind of its own."""
+    followers = np.zeros((CLASSES, CLASSES))
+    np.add.at(followers, entry_class, pairs)
+    counts = followers.sum(axis=1)
+    # Roots of shares have length 1.
+    shares = np.sqrt(followers / np.maximum(counts, 1)[:, None])
+    order = np.argsort(-counts, kind="stable")
+    return np.append((shares @ _centres(shares[order], counts[order], GROUPS).T).argmax(axis=1), GROUPS)
+
+
+def _triples(ids: np.ndarray, bounds: np.ndarray, cls: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """For every place, the cell of its class with the kind of the one before it, and the class that follows."""
+    stream, place = _stream(ids, bounds, len(cls) - 1), _places(bounds)
+    last = cls[stream[:-1]]
+    context = last * (GROUPS + 1) + group[np.where(place > 0, np.roll(last, 1), CLASSES)]
+    return context * CLASSES + cls[stream[1:]]
+
+
+def _chances(counts: np.ndarray, usual: np.ndarray, weight: float, own: int = 0) -> np.ndarray:
+    """Shares of each row's counts, drawn to the usual ones; ``own`` occurrences of each cell are left out."""
+    total = np.maximum(counts.sum(axis=1, keepdims=True) - own, 0)
+    chances = np.maximum(counts - own, 0).astype(np.float32)
+    chances += (weight * usual).astype(np.float32)
+    chances /= (total + weight).astype(np.float32)
+    return chances
+
+
+def _compared(ids: np.ndarray, bounds: np.ndarray, model: AttentionModel) -> np.ndarray:
+    """For every place, the cell of its matches and last class, and of how many times the first prediction the others are."""
+    (first, second, third), matches, last = model.predictions(_stream(ids, bounds, len(model.cls) - 1), _places(bounds))
+    seconds = np.clip(np.rint(2 * np.log2(second / first)) + STEPS // 2, 0, STEPS - 1)
+    thirds = np.where(third > 0, np.clip(np.rint(2 * np.log2(np.maximum(third, 1e-9) / first)) + STEPS // 4, 1, STEPS - 1), 0)
+    return ((matches * np.int64(CLASSES) + last) * STEPS + seconds.astype(np.int64)) * STEPS + thirds.astype(np.int64)
+
+
+def _weights(compared: np.ndarray, steps: int) -> np.ndarray:
+    """The parts of the three predictions under which the compared places are likeliest, by expectation maximisation."""
+    usual = np.full((len(compared), 3), 1 / 3)
+    usual[:CLASSES] = [0.5, 0.5, 0]  # without matches there is no third prediction
+    context, cell = np.nonzero(compared)
+    times, seconds, thirds = compared[context, cell], cell // STEPS, cell % STEPS
+    chances = np.stack([np.ones(len(cell)), 2.0 ** ((seconds - STEPS // 2) / 2), np.where(thirds > 0, 2.0 ** ((thirds - STEPS // 4) / 2), 0)])
+    weights = usual
+    for _ in range(steps):
+        parts = weights[context].T * chances
+        parts *= times / parts.sum(axis=0)
+        weights = np.stack([np.bincount(context, part, minlength=len(compared)) for part in parts], axis=1) + usual
+        weights /= weights.sum(axis=1, keepdims=True)
+    return weights.reshape(MATCHES + 1, CLASSES, 3).astype(np.float32)
+
+
+def _add(total: np.ndarray, found: np.ndarray) -> None:
+    """Add a table to the total, or 1 for each cell in a row of cells."""
+    if found.ndim > 1:
+        total += found
+    else:
+        np.add.at(total.reshape(-1), found, 1)
+
+
+#: Adds up over all training texts what a function finds in texts, given as ids and bounds, in a table of whole numbers.
+Summed = Callable[[Callable[[np.ndarray, np.ndarray], np.ndarray], tuple[int, int]], np.ndarray]
+
+
+def _fitted(summed: Summed, vocabulary: int, steps: int) -> AttentionModel:
+    found = summed(partial(_profiles, vocabulary=vocabulary), (vocabulary + 1, 1 + PROFILE))
+    counts, cls = found[:, 0], _classes(found[:, 0], found[:, 1:])
+    entry = _entries(counts, cls)
+    entry_class = np.append(np.zeros(OWN_ENTRY, np.int64), np.arange(CLASSES))
+    entry_class[entry] = cls
+    pairs = summed(partial(_followers, entry=entry, cls=cls), (OWN_ENTRY + CLASSES, CLASSES))
+    group = _kinds(pairs, entry_class)
+    triples = summed(partial(_triples, cls=cls, group=group), (CLASSES * (GROUPS + 1), CLASSES))
     mass = np.bincount(cls, counts + 0.1, minlength=CLASSES)
     usual = (mass / mass.sum())[None]
-    followers = np.log((pairs + 30 * usual) / (pairs.sum(axis=1, keepdims=True) + 30)).astype(np.float32)
-
-    def normal(*shape: int, scale: float) -> np.ndarray:
-        return (rng.standard_normal(shape) * scale).astype(np.float32)
+    after_class = _chances(triples.reshape(CLASSES, -1, CLASSES).sum(axis=1), usual, 30)
+    after_class = np.repeat(after_class, GROUPS + 1, axis=0)
 
-    return AttentionModel(entry, cls, np.log((counts + 0.1) / mass[cls]).astype(np.float32), followers,
-                          normal(len(pairs), WIDTH, scale=0.3), normal(WIDTH, WIDTH, scale=0.1), normal(WIDTH, WIDTH, scale=0.1),
-                          normal(WIDTH, WIDTH, scale=0.2), np.zeros(WINDOW, np.float32), np.zeros((WIDTH, CLASSES), np.float32))
-
-
-def _learn(model: AttentionModel, batches: Iterator[np.ndarray], steps: int, fastest: float) -> None:
-    """Improve the attention weights by one step for each batch of windows of ``WINDOW`` + 1 subwords."""
-    moments = [(np.zeros_like(p), np.zeros_like(p)) for p in model.trained()]
-    for step, windows in enumerate(batches, 1):
-        gradients = _gradients(model, model.entry[windows[:, :-1]], model.cls[windows[:, 1:]])
-        rate = fastest * min(1.0, 2 * (1 - step / (steps + 1)))
-        for value, slope, (first, second) in zip(model.trained(), gradients, moments):
-            first += 0.1 * (slope - first)
-            second += 0.01 * (slope * slope - second)
-            value -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-7)
+    def model(weights: np.ndarray, own: int) -> AttentionModel:
+        return AttentionModel(entry, cls, np.log((counts + 0.1) / mass[cls]).astype(np.float32), entry_class, group,
+                              _chances(pairs, usual, 30, own), _chances(triples, after_class, 10, own), weights)
 
+    shape = ((MATCHES + 1) * CLASSES, STEPS**2)
+    weights = _weights(np.zeros((shape[0], 1)), 0)
+    if steps:
+        # Each place is predicted from the counts of all others.
+        weights = _weights(summed(partial(_compared, model=model(weights, 1)), shape), steps)
+    return model(weights, 0)
 
-def _learn_from_stream(model: AttentionModel, stream: np.ndarray, steps: int, seed: int) -> None:
-    rng = np.random.default_rng(seed)
-    if len(stream) > WINDOW + 1:
-        _learn(model, (stream[rng.integers(0, len(stream) - WINDOW, 64)[:, None] + np.arange(WINDOW + 1)] for _ in range(steps)), steps, 0.01)
 
 
-def fit_attention(ids: np.ndarray, bounds: np.ndarray, vocabulary: int, steps: int = 1500, seed: int = 5) -> AttentionModel:
+def fit_attention(ids: np.ndarray, bounds: np.ndarray, vocabulary: int, steps: int = 50) -> AttentionModel:
     """Fit the model to texts given as ids; ``vocabulary`` is one more than the largest possible id."""
-    found = _profiles(ids, bounds, vocabulary)
-    cls = _classes(found[:, 0], found[:, 1:])
-    entry, stream = _entries(found[:, 0], cls), _stream(ids, bounds, vocabulary)
-    model = _untrained(found[:, 0], cls, entry, _followers(stream, entry, cls), seed)
-    _learn_from_stream(model, stream, steps, seed)
-    return model
-
-
-def _gradients(model: AttentionModel, entries: np.ndarray, targets: np.ndarray) -> list[np.ndarray]:
-    """Gradients of the mean loss by each trained table."""
-    logits, (_, x, q, k, v, attention, seen) = model.forward(entries, WINDOW)
-    error = np.exp(logits - logits.max(axis=2, keepdims=True))
-    error /= error.sum(axis=2, keepdims=True)
-    np.put_along_axis(error, targets[:, :, None], np.take_along_axis(error, targets[:, :, None], axis=2) - 1, axis=2)
-    error /= targets.size
-    flat = lambda a: a.reshape(-1, a.shape[-1])
-    d_output = flat(seen).T @ flat(error)
-    d_seen = error @ model.output.T
-    d_attention = d_seen @ v.transpose(0, 2, 1)
-    d_scores = attention * (d_attention - (d_attention * attention).sum(axis=2, keepdims=True))
-    d_q, d_k, d_v = d_scores @ k, d_scores.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ d_seen
-    d_x = d_q @ model.query.T + d_k @ model.key.T + d_v @ model.value.T
-    d_embedding = np.zeros_like(model.embedding)
-    np.add.at(d_embedding, entries.ravel(), flat(d_x))
-    gap = np.arange(WINDOW)[:, None] - np.arange(WINDOW)[None]
-    by_gap = d_scores.sum(axis=0)
-    d_distance = np.bincount(gap[gap >= 0], by_gap[gap >= 0], minlength=WINDOW).astype(np.float32)
-    return [d_embedding, flat(x).T @ flat(d_q), flat(x).T @ flat(d_k), flat(x).T @ flat(d_v), d_distance, d_output]
+    def summed(table: Callable[[np.ndarray, np.ndarray], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+        total = np.zeros(shape, np.int64)
+        _add(total, table(ids, bounds))
+        return total
+
+    return _fitted(summed, vocabulary, steps)
 
 
 def blended_scores(subwords: np.ndarray, parted: np.ndarray, begins: np.ndarray, first: np.ndarray, shares: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -348,72 +363,29 @@ def _with_subwords(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
 def _summed(training: DataFrame, table: Callable[[np.ndarray, np.ndarray], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
     """The sum of a table of whole numbers over all training texts; its size does not depend on theirs."""
+    shared = training.sparkSession.sparkContext.broadcast(table)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape, np.int64)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                total += table(*_flat(batch.column(0).slice(at, 500)))
+            for at in range(0, batch.num_rows, 200):
+                _add(total, shared.value(*_flat(batch.column(0).slice(at, 200))))
         cells = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total.ravel()[cells])], names=["cell", "n"])
 
     cells = training.select("subwords").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    shared.destroy()
     result = np.zeros(shape, np.int64)
     result.ravel()[cells["cell"].to_numpy(np.int64)] = cells["n"]
     return result
 
 
-def _refined(training: DataFrame, model: AttentionModel, vocabulary: int) -> None:
-    """Average the attention weights that copies of the model learn from windows of all training texts."""
-    size = F.size("subwords")
-    # A window begins anywhere in its text, with the end before it counted in; short texts are repeated to fill it.
-    place = F.pmod(F.xxhash64("doc_id", "subwords", "k"), F.greatest(size - WINDOW + 2, F.lit(1))).cast("int")
-    ends = F.array(F.lit(vocabulary))
-    windows = (training.filter(size > 0).withColumn("k", F.explode(F.sequence(F.lit(0), F.floor((size - 1) / SUBWORDS_PER_WINDOW))))
-               .select(F.xxhash64("k", "doc_id", "subwords").alias("key"),
-                       F.slice(F.concat(ends, "subwords", F.when(size >= WINDOW, ends).otherwise(F.array().cast("array<int>"))),
-                               place + 1, WINDOW + 1).alias("window")))
-    windows = materialize(windows)
-    copies = -(-windows.count() // WINDOWS_PER_COPY)
-    shared = training.sparkSession.sparkContext.broadcast(model)
-    sizes = [p.size for p in model.trained()]
-
-    def run(group: pa.Table) -> pa.Table:
-        own = copy.deepcopy(shared.value)
-        rows = group.sort_by("key").column("window").to_pylist()
-        learned = np.array([np.resize(w, WINDOW + 1) for w in rows])
-        steps = -(-len(learned) // 64)
-        _learn(own, (learned[at:at + 64] for at in range(0, len(learned), 64)), steps, 0.001)
-        change = np.concatenate([(a - b).ravel() for a, b in zip(own.trained(), shared.value.trained())]).astype(np.float64)
-        # Whole numbers add up to the same sum in any order.
-        return pa.table({"cell": np.arange(len(change)), "n": np.rint(change * len(rows) * 2**24).astype(np.int64),
-                         "windows": np.full(len(change), len(rows))})
-
-    found = (windows.groupBy(F.pmod("key", F.lit(max(copies, 1))).alias("copy")).applyInArrow(run, "cell long, n long, windows long")
-             .groupBy("cell").agg((F.sum("n") / F.sum("windows") / 2**24).alias("change")).toPandas())
-    change = np.zeros(sum(sizes), np.float32)
-    change[found["cell"].to_numpy(np.int64)] = found["change"]
-    for value, part in zip(model.trained(), np.split(change, np.cumsum(sizes)[:-1])):
-        value += part.reshape(value.shape)
-
-
-def train_attention(training: DataFrame, vocabulary: int, sample_docs: int = 3000, steps: int = 1500, seed: int = 5) -> AttentionModel:
-    """Fit the model to all rows of ``training`` (doc_id, subwords).
-
-    The attention weights start from ``steps`` steps on at most ``sample_docs`` documents, those with
-    the least hash of their id, and are refined on windows of all of them; without steps they stay unused.
+def train_attention(training: DataFrame, vocabulary: int, steps: int = 50) -> AttentionModel:
+    """Fit the model to all subwords of all rows of ``training`` (subwords).
+
+    ``steps`` rounds improve the weights of its predictions; without them all weigh the same.
     """
-    found = _summed(training, lambda ids, bounds: _profiles(ids, bounds, vocabulary), (vocabulary + 1, 1 + PROFILE))
-    cls = _classes(found[:, 0], found[:, 1:])
-    entry = _entries(found[:, 0], cls)
-    pairs = _summed(training, lambda ids, bounds: _followers(_stream(ids, bounds, vocabulary), entry, cls), (OWN_ENTRY + CLASSES, CLASSES))
-    model = _untrained(found[:, 0], cls, entry, pairs, seed)
-    if steps:
-        key = F.xxhash64("doc_id")
-        sample = training.dropna(subset=["doc_id"]).select(key.alias("key"), "doc_id", "subwords").orderBy("key", "doc_id", "subwords").limit(sample_docs)
-        ids, bounds = _flat(sample.select("subwords").toArrow().column(0).combine_chunks())
-        _learn_from_stream(model, _stream(ids, bounds, vocabulary), steps, seed)
-        _refined(training, model, vocabulary)
-    return model
+    return _fitted(lambda table, shape: _summed(training, table, shape), vocabulary, steps)
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -441,8 +413,8 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield result(*added())
 
 
-def score_texts(docs: DataFrame, tokenizer_file: str, learn: Column | None = None, sample_docs: int = 3000,
-                steps: int = 1500, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, tokenizer_file: str, learn: Column | None = None, sample_docs: int | None = None,
+                steps: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probabilities of every whole text under the attention model and the word baseline.
 
     Words are lower-cased (A-Z) runs without ASCII white space, and a text's end counts as a
@@ -450,6 +422,7 @@ def score_texts(docs: DataFrame, tokenizer_file: str, learn: Column | None = Non
     per row of ``docs``: doc_id, n_tokens, n_known (tokens seen in training), train_tokens,
     base_score (unigram with one added to every count and one unseen word) and score.  A
     null text counts as empty.  Null ids and repeated rows are kept; other columns are ignored.
+    ``sample_docs`` is accepted for older callers and changes nothing: the model learns from all training texts.
     """
     spark = docs.sparkSession
     encoder = TextEncoder(tokenizer_file)
@@ -461,7 +434,7 @@ def score_texts(docs: DataFrame, tokenizer_file: str, learn: Column | None = Non
             F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), learned.alias("learn")), tokenizer_file))
         training = texts.filter("learn")
         model = spark.sparkContext.broadcast(train_attention(
-            training.filter("text is not null").select("doc_id", "subwords"), vocabulary, sample_docs, steps))
+            training.filter("text is not null").select("subwords"), vocabulary, steps))
         counts = materialize(training.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
         tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas().sort_values("word")

@@ -98,6 +98,17 @@ def test_counts_come_from_all_training_texts_however_few_are_sampled(spark):
     assert all(abs(few[i] - all_of_them[i]) < 1e-6 for i in few)
 
 
+def test_the_model_learns_from_every_training_text(spark):
+    # Made-up texts: only the last few say what follows "amber".
+    rows = [(i, "river stone garden paper " * 8) for i in range(60)] + [(i, "amber wheel amber wheel") for i in range(60, 66)]
+    rows += [(100, "river amber wheel"), (101, "river amber paper")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    few, all_of_them = ({r.doc_id: r.score for r in score_texts(docs, tokenizer_path("byte_bpe_50k.json"), F.col("doc_id") < 100,
+                                                                sample_docs=n, steps=20).collect()} for n in (2, 66))
+    assert all(abs(few[i] - all_of_them[i]) < 1e-6 for i in few)
+    assert few[100] > few[101]
+
+
 def test_score_does_not_depend_on_which_words_are_frequent(spark, monkeypatch):
     docs = spark.createDataFrame([(i, f"river stone garden{i % 9} river paper{i % 5}") for i in range(60)], "doc_id long, text string")
 
