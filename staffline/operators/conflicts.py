@@ -92,12 +92,49 @@ def first_order_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(F.min(ORDER).alias(ORDER))
 
 
-def _not_stored(firsts: DataFrame, stored: DataFrame | None, key: Sequence[str]) -> DataFrame:
+def not_stored(firsts: DataFrame, stored: DataFrame | None, key: Sequence[str]) -> DataFrame:
+    """The rows whose key no stored row has."""
     if stored is None:
         return firsts
     return firsts.join(stored.select(*key), list(key), "left_anti")
 
 
+def _long_values(rows: DataFrame, others: Sequence[str]) -> bool:
+    return any(isinstance(rows.schema[c].dataType, VARIABLE_WIDTH) for c in others)
+
+
+def settles_early(rows: DataFrame, keys: Sequence[Sequence[str]], order_cols: Sequence[str], apart: str,
+                  lies_by: Sequence[str] = ()) -> bool:
+    """Whether :func:`first_rows` takes rows at little cost: one key, and rows that lie together or hold short values only."""
+    others = [c for c in rows.columns if c not in [*keys[0], *order_cols, *lies_by, apart]]
+    short = isinstance(with_order(rows, order_cols).schema[ORDER].dataType, T.DecimalType) and not _long_values(rows, others)
+    return len(keys) == 1 and (bool(lies_by) or short)
+
+
+def first_rows(rows: DataFrame, key: Sequence[str], order_cols: Sequence[str], apart: str,
+               lies_by: Sequence[str] = ()) -> DataFrame:
+    """The first row of each key; rows whose array ``apart`` is not empty are all kept, copies once.
+
+    Rows that were joined on ``lies_by`` already lie together by it.  If each key has one value of it, grouping by
+    it as well gives the same groups without another shuffle.  These columns are dropped.
+    """
+    others = [c for c in rows.columns if c not in [*key, *order_cols, *lies_by, apart]]
+    whole = F.when(F.size(apart) > 0, F.struct(*order_cols, *others))
+    ordered = with_order(rows, order_cols)
+    groups = ordered.withColumn("_whole", whole).groupBy(*lies_by, *key, apart, "_whole")
+    if _long_values(rows, others):
+        firsts = groups.agg(F.min(ORDER).alias(ORDER), F.min_by(F.struct(*others), ORDER).alias("_first")).filter(
+            F.col(ORDER).isNotNull() | F.col("_whole").isNotNull())
+        values = {c: F.col(f"_first.{c}") for c in others}
+    else:
+        firsts = groups.agg(F.min(ORDER).alias(ORDER), *[F.min_by(c, ORDER).alias(c) for c in others])
+        values = {c: F.col(c) for c in others}
+    coded = isinstance(ordered.schema[ORDER].dataType, T.DecimalType)
+    values |= zip(order_cols, _from_order(order_cols) if coded else [F.col(f"{ORDER}.{c}") for c in order_cols])
+    chosen = {c: F.when(F.col("_whole").isNotNull(), F.col(f"_whole.{c}")).otherwise(v).alias(c) for c, v in values.items()}
+    return firsts.select(*[chosen.get(c, F.col(c)) for c in rows.columns if c not in lies_by])
+
+
 def skip_conflicts(
     rows: DataFrame,
     stored: DataFrame | None,
@@ -113,8 +150,8 @@ def skip_conflicts(
                 isinstance(rows.schema[c].dataType, VARIABLE_WIDTH) for c in others):
             # The aggregation carries the first row's other values along, so rows need not be looked up again.
             firsts = ordered.groupBy(*keys[0]).agg(F.min(ORDER).alias(ORDER), *[F.min_by(c, ORDER).alias(c) for c in others])
-            return _not_stored(firsts, stored, keys[0]).select(*keys[0], *others, *_from_order(order_cols)).select(*rows.columns)
-        winners = _not_stored(first_order_per_key(ordered, keys[0]), stored, keys[0])
+            return not_stored(firsts, stored, keys[0]).select(*keys[0], *others, *_from_order(order_cols)).select(*rows.columns)
+        winners = not_stored(first_order_per_key(ordered, keys[0]), stored, keys[0])
         return ordered.join(winners.select(ORDER), ORDER, "left_semi").distinct().drop(ORDER)
     return _skip_conflicts_multi(ordered, stored, keys).drop(ORDER)
 

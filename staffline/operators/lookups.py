@@ -28,11 +28,12 @@ def lookup(
     pairs: Sequence[tuple[Column, Column]],
     dim_id: str,
     name: str,
+    key_as: str | None = None,
 ) -> DataFrame:
     """Add ``<name>_id`` and ``<name>_status`` (NULL when exactly one stored row matches).
 
     ``pairs`` holds (feed expression, dimension expression) for each part of the key.
-    A NULL key part never matches.
+    A NULL key part never matches.  ``key_as`` keeps the first part of the feed's key under that name.
     """
     keys = [f"_{name}_k{i}" for i in range(len(pairs))]
     count = f"_{name}_n"
@@ -40,6 +41,8 @@ def lookup(
     agg = one_row_per_key(named, keys, F.min(f"{name}_id").alias(f"{name}_id"), F.count(F.lit(1)).alias(count))
     joined = feed.select("*", *[f.alias(k) for (f, _), k in zip(pairs, keys)]).join(agg, keys, "left")
     n = F.col(count)
+    if key_as:
+        joined = joined.withColumn(key_as, F.col(keys[0]))
     return (
         joined.withColumn(f"{name}_status", F.when(n.isNull(), F.lit(NOT_FOUND)).when(n > 1, F.lit(AMBIGUOUS)))
         .withColumn(f"{name}_id", F.when(n == 1, F.col(f"{name}_id")))

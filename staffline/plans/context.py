@@ -17,6 +17,9 @@ from staffline.functions.text import person_birth_key, person_key, stored_person
 
 Tables = Callable[[str], DataFrame]
 
+#: Begins the names of columns that rows were joined on last.
+LIES_BY = "_lies_by"
+
 APPLICATION_CONTEXT_COLUMNS = [
     "application_id", "recruiter_id", "recruiter_first_name", "recruiter_last_name", "job_name", "company_name",
     "seniority_level", "candidate_first_name", "candidate_last_name", "candidate_birth_date",
@@ -96,7 +99,7 @@ def match_to_applications(feed: DataFrame, tables: Tables) -> DataFrame:
     """What :func:`match_to_context` finds in the application context, as ``ctx_application_id`` and ``ctx_recruiter_id``.
 
     The feed rows look up the stored candidates and jobs by name first.  Applications, by far the largest
-    table, are then joined by these ids and never carry names.
+    table, are then joined by these ids and never carry names.  The ids stay, as columns that the rows lie together by.
     """
     *job_keys, candidate_key = MATCH_COLUMNS
     f = feed.select("*", *[c.alias(n) for c, n in zip(match_key_from_feed(), MATCH_COLUMNS)])
@@ -110,4 +113,4 @@ def match_to_applications(feed: DataFrame, tables: Tables) -> DataFrame:
         F.col("application_id").alias("ctx_application_id"), F.col("candidate_id").alias("_candidate_id"),
         F.col("job_id").alias("_job_id"))
     return (f.join(candidates, candidate_key).join(jobs, job_keys).join(applications, ["_candidate_id", "_job_id"])
-            .drop(*MATCH_COLUMNS, "_candidate_id", "_job_id"))
+            .drop(*MATCH_COLUMNS).withColumnsRenamed({"_candidate_id": f"{LIES_BY}_candidate", "_job_id": f"{LIES_BY}_job"}))

@@ -30,13 +30,13 @@ from staffline.functions.text import (
     stored_text,
     strict_date,
 )
-from staffline.operators.conflicts import skip_conflicts
+from staffline.operators.conflicts import first_rows, not_stored, settles_early, skip_conflicts
 from staffline.operators.defaults import with_defaults
 from staffline.operators.ids import assign_ids_counted
 from staffline.operators.lookups import chain_status, lookup
 from staffline.operators.materialize import materialize, stage_scope
 from staffline.operators.rules import REASONS, holds, real_date, reasons, required, resolved, within_limit
-from staffline.plans.context import match_to_applications
+from staffline.plans.context import LIES_BY, match_to_applications
 from staffline.plans.schema import ALLOWED_SENIORITY, LOAD_ORDER, SPECS, TableSpec
 from staffline.sources.feeds import FEED_ORDER, Feeds
 from staffline.sources.warehouse import TableChanged, Warehouse
@@ -46,6 +46,11 @@ DEFAULT_DOMAIN = "example.com"
 QUARANTINE_SUFFIX = "_quarantine"
 
 
+def lies_together_by(rows: DataFrame) -> list[str]:
+    """The columns that rows were joined on last, so that rows equal in them lie together; they are never stored."""
+    return [c for c in rows.columns if c.startswith(LIES_BY)]
+
+
 def _rows(feed: DataFrame, spec: TableSpec, values: dict[str, object], rules: list, extra_order: tuple = ()) -> DataFrame:
     """Select the stored columns (cut to their limits), the order columns and the broken rules."""
     cols = []
@@ -55,7 +60,7 @@ def _rows(feed: DataFrame, spec: TableSpec, values: dict[str, object], rules: li
         value = values[name]
         value = F.col(value) if isinstance(value, str) else value
         cols.append(stored_text(value, spec.limits.get(name)).alias(name) if name in spec.limits else value.alias(name))
-    order = [F.col(c) for c in FEED_ORDER + list(extra_order)]
+    order = [F.col(c) for c in FEED_ORDER + list(extra_order) + lies_together_by(feed)]
     return feed.select(*order, *cols, reasons(*rules).alias(REASONS))
 
 
@@ -80,12 +85,12 @@ def with_recruiter(feed: DataFrame, tables: Tables, first: str, last: str) -> Da
                   "recruiter_id", "recruiter")
 
 
-def with_candidate(feed: DataFrame, tables: Tables, first: str, last: str, birth: str) -> DataFrame:
+def with_candidate(feed: DataFrame, tables: Tables, first: str, last: str, birth: str, key_as: str | None = None) -> DataFrame:
     """The stored candidate whose upper-cased 'first last yyyy-MM-dd' equals the feed's."""
     return lookup(
         feed, tables("candidates"),
         [(person_birth_key(first, last, birth), stored_person_birth_key("first_name", "last_name", "birth_date"))],
-        "candidate_id", "candidate",
+        "candidate_id", "candidate", key_as,
     )
 
 
@@ -167,7 +172,7 @@ def candidates_rows(feeds: Feeds, tables: Tables, **_) -> DataFrame:
 
 
 def candidate_details_rows(feeds: Feeds, tables: Tables, **_) -> DataFrame:
-    f = with_candidate(feeds["candidate_feed"], tables, "first_name", "last_name", "birth_date")
+    f = with_candidate(feeds["candidate_feed"], tables, "first_name", "last_name", "birth_date", LIES_BY)
     return _rows(f, SPECS["candidate_details"], {
         "candidate_id": "candidate_id", "education": "education", "skills": "skills", "experience": "experience",
     }, [
@@ -180,7 +185,7 @@ def candidate_service_recruiter_rows(feeds: Feeds, tables: Tables, **_) -> DataF
     f = lookup(feeds["service_orders"], tables("additional_services"),
                [(F.upper(F.col("service_name")), F.upper(F.col("service_name")))], "service_id", "service")
     f = with_recruiter(f, tables, "recruiter_first_name", "recruiter_last_name")
-    f = with_candidate(f, tables, "candidate_first_name", "candidate_last_name", "candidate_birth_date")
+    f = with_candidate(f, tables, "candidate_first_name", "candidate_last_name", "candidate_birth_date", LIES_BY)
     return _rows(f, SPECS["candidate_service_recruiter"], {
         "service_id": "service_id", "recruiter_id": "recruiter_id", "candidate_id": "candidate_id",
     }, [resolved("service"), resolved("recruiter"), resolved("candidate")])
@@ -247,11 +252,10 @@ def job_details_rows(feeds: Feeds, tables: Tables, **_) -> DataFrame:
 
 def application_lookups(feed: DataFrame, tables: Tables) -> DataFrame:
     """Candidate, job and status of each application event, with their lookup outcomes."""
-    # Names of people are the widest to shuffle, so the candidates' ids replace them before jobs are looked up.
+    # Candidates come last: an application's events then lie together, and its first one is found without another shuffle.
     f = lookup(feed, tables("application_status"), [(F.upper(F.col("status_name")), F.upper(F.col("status_name")))],
                "application_status_id", "status")
-    f = with_candidate(f, tables, "candidate_first_name", "candidate_last_name", "candidate_birth_date")
-    return with_job(f, tables)
+    return with_candidate(with_job(f, tables), tables, "candidate_first_name", "candidate_last_name", "candidate_birth_date", LIES_BY)
 
 
 def applications_rows(feeds: Feeds, tables: Tables, feed: DataFrame | None = None,
@@ -278,7 +282,8 @@ def interviews_rows(feeds: Feeds, tables: Tables, **_) -> DataFrame:
 
 def offers_rows(feeds: Feeds, tables: Tables, **_) -> DataFrame:
     interviews = tables("interviews").select(F.col("interview_id").alias("ctx_interview_id"), F.col("application_id").alias("ctx_application_id"))
-    f = match_to_applications(feeds["offer_feed"], tables).join(interviews, "ctx_application_id")
+    f = match_to_applications(feeds["offer_feed"], tables)
+    f = f.drop(*lies_together_by(f)).join(interviews, "ctx_application_id").withColumn(LIES_BY, F.col("ctx_application_id"))
     pay = F.col("final_compensation")
     return _rows(f, SPECS["offers"], {
         "interview_id": "ctx_interview_id", "final_compensation": F.when(pay.between(-32768, 32767), pay).cast("smallint"),
@@ -355,11 +360,14 @@ def accepted_and_rejected(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def new_rows(spec: TableSpec, rows: DataFrame, stored: DataFrame | None, load_date: dt.date | None,
-             after: int = 0) -> tuple[DataFrame, int]:
-    """The kept rows of a candidate batch, numbered and stamped, checkpointed; and their count."""
+             after: int = 0, settled: bool = False) -> tuple[DataFrame, int]:
+    """The kept rows of a candidate batch, numbered and stamped, checkpointed; and their count.
+
+    ``settled`` rows clash with stored rows only, no longer with each other.
+    """
     order = order_columns(rows)
     ok, _ = accepted_and_rejected(rows)
-    kept = skip_conflicts(ok, stored, spec.keys, order)
+    kept = not_stored(ok, stored, spec.keys[0]) if settled else skip_conflicts(ok, stored, spec.keys, order)
     if spec.id_col:
         kept, count = assign_ids_counted(kept, order, spec.id_col, spec.id_type(), after)
     else:
@@ -383,7 +391,8 @@ def load_table(wh: Warehouse, table: str, rows: DataFrame, load_date: dt.date |
 
     ``rows`` may hold repeated deliveries; each is stored, or quarantined, once.
     The candidate rows feed both the kept rows and the quarantine, so their lookups are
-    computed once into a staging folder.  The rejected rows (with every rule they break)
+    computed once into a staging folder.  Where a table has one key, only the first
+    of the rows with the same key is staged, unless finding it so early would shuffle long texts.  The rejected rows (with every rule they break)
     are appended to the table's quarantine; the staging folder and the intermediate stages
     of conflict skipping are removed once the kept rows are committed.  The committed batch
     carries the name of its ``run`` and its number of rows.  If another load adds to the table
@@ -393,17 +402,21 @@ def load_table(wh: Warehouse, table: str, rows: DataFrame, load_date: dt.date |
     schema = spec.schema(with_record_ts=load_date is not None)
     wh.create(table, schema)
     qname = table + QUARANTINE_SUFFIX
+    lies_by = lies_together_by(rows)
+    order = order_columns(rows)
+    settled = settles_early(rows, spec.keys, order, REASONS, lies_by)
+    rows = first_rows(rows, spec.keys[0], order, REASONS, lies_by) if settled else rows.drop(*lies_by)
     wh.create(qname, rows.schema)
     with stage_scope(wh.spark):
         staged = materialize(rows)
         _, bad = accepted_and_rejected(staged)
-        rejected_batch = wh.append(qname, bad.distinct())
+        rejected_batch = wh.append(qname, bad if settled else bad.distinct())
         batch = None
         while batch is None:
             seen = wh.batches(table)
             stored = wh.read(table, seen) if seen else None
             after = max_id(stored, spec.id_col) if spec.id_col and seen else 0
-            kept, count = new_rows(spec, staged, stored, load_date, after)
+            kept, count = new_rows(spec, staged, stored, load_date, after, settled)
             if not count:
                 break
             try:

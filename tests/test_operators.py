@@ -10,13 +10,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from staffline.operators import conflicts
-from staffline.operators.conflicts import skip_conflicts
+from staffline.operators.conflicts import first_rows, skip_conflicts
 from staffline.operators.ids import assign_ids
 from staffline.operators.lookups import lookup
 from staffline.operators.topk import top_k_per_group
+from staffline.plans import loads
 from staffline.plans.context import application_context, match_to_applications, match_to_context
 from staffline.sources.feeds import Feeds
 
+from helpers import warehouse
+
 
 def sequential_keep(rows, key_fns, stored=()):
     used = [set() for _ in key_fns]
@@ -176,3 +179,37 @@ def test_applications_are_matched_by_ids_as_by_names(spark, stored, small_dir):
     by_ids = match_to_applications(feed, stored).select(*by_names.columns)
     assert by_ids.count() > 0
     assert by_ids.exceptAll(by_names).isEmpty() and by_names.exceptAll(by_ids).isEmpty()
+
+
+@pytest.mark.parametrize("value", ["int", "string"])
+def test_first_rows_keep_one_row_a_key_and_every_rejected_row(spark, value):
+    at = [dt.datetime(2024, 1, d) for d in range(1, 6)]
+    data = [(at[1], 2, 7, 20, []), (at[0], 3, 7, 30, []), (at[0], 3, 7, 30, []), (at[2], 1, 8, None, []),
+            (at[0], 4, 7, 40, ["bad"]), (at[0], 4, 7, 40, ["bad"]), (at[3], 5, 7, None, ["bad"]), (at[4], 6, None, 60, ["worse"])]
+    df = spark.createDataFrame(data, "received_at timestamp_ntz, feed_row_id long, k int, v int, broken array<string>").withColumn(
+        "v", F.col("v").cast(value))
+    got = first_rows(df, ["k"], ["received_at", "feed_row_id"], "broken")
+    assert got.columns == df.columns
+    own = [(i, at, k, None if v is None else int(v)) for at, i, k, v, _ in got.collect()]
+    assert sorted(own, key=lambda r: r[0]) == [(1, at[2], 8, None), (3, at[0], 7, 30), (4, at[0], 7, 40), (5, at[3], 7, None), (6, at[4], None, 60)]
+
+
+@pytest.mark.parametrize("table", ["applications", "interviews", "offers", "candidate_details", "candidate_service_recruiter"])
+def test_only_the_first_row_of_a_key_is_staged(spark, stored, small_dir, monkeypatch, table):
+    staged = []
+    keep = loads.materialize
+    monkeypatch.setattr(loads, "materialize", lambda df: staged.append((keep(df), df)) or staged[-1][0])
+    counted = []
+    count = loads.accepted_and_rejected
+    monkeypatch.setattr(loads, "accepted_and_rejected", lambda rows: counted.append(rows.count()) or count(rows))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = loads.ROW_BUILDERS[table](Feeds(spark, small_dir).with_copies(), stored)
+        result = loads.load_table(warehouse(spark), table, rows, dt.date(2025, 7, 1))
+        shuffles = [df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") for df in (rows, staged[0][1])]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert result.rows_inserted == stored(table).count()
+    assert counted[0] == result.rows_inserted + result.rejected.count()
+    assert shuffles[0] == shuffles[1]
